@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatwise.modeling.regressor import input_names
+from heatwise.modeling.regressor import TREES_STAGE, input_names
 from heatwise.sources.folder import Folder
 
 _PREFIX = "version-"
@@ -44,9 +44,9 @@ class ModelStore:
         """How many inner nodes of the newest version split on each input that it uses, ranked from the fewest."""
         path = self._newest()
         model = PipelineModel.load(path)
-        trees = model.stages[-1]
+        trees = model.stages[TREES_STAGE]
         counts = (
-            self._spark.read.parquet(f"{path}/stages/{len(model.stages) - 1}_{trees.uid}/data")
+            self._spark.read.parquet(f"{path}/stages/{TREES_STAGE}_{trees.uid}/data")
             .where(F.col("nodeData.leftChild") >= 0)
             .groupBy(F.get(F.lit(input_names(model)), F.col("nodeData.split.featureIndex")).alias("feature"))
             .agg(F.count("*").alias("n_splits"))

@@ -1,19 +1,22 @@
 """Boosted regression trees on Spark ML, packaged with their input list and their handling of nulls."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwise.config import FEATURES, FeatureSet
-from heatwise.session import shared_folder
+from heatwise.session import checkpoint
 
 # Spark's trees reject nulls. A value below all real ones lets a single split set those rows apart.
 MISSING_INPUT = -1e9
-ROWS_PER_TASK = 2_000_000
+MIN_TASK_ROWS, MAX_TASK_ROWS = 10_000, 2_000_000
+# Positions in a fitted pipeline, which first fills nulls, then assembles the inputs and then applies the trees.
+INPUTS_STAGE, TREES_STAGE = 1, 2
 
 _FILLED, _VECTOR, _ESTIMATE = "_filled_", "_input_vector", "_estimate"
 
@@ -45,8 +48,9 @@ class TreeSettings:
 
 STANDARD = TreeSettings()
 BASELINE = TreeSettings(n_trees=500, max_depth=10, learning_rate=0.01)
-# Spark gives the first tree full weight, so a short ensemble is already close to converged.
-COMPACT = TreeSettings(n_trees=8, max_depth=4, learning_rate=0.6, n_bins=32)
+# Spark gives the first tree full weight, so a short ensemble is already close to converged. Sampling the inputs
+# keeps it from leaning on any single one, which a drop-out can spoil in live serving.
+COMPACT = TreeSettings(n_trees=8, max_depth=4, learning_rate=0.6, colsample=0.5, n_bins=32)
 
 
 def fit_regressor(
@@ -56,21 +60,19 @@ def fit_regressor(
     weight: Column | None = None,
 ) -> PipelineModel:
     """Fit the label of all ``rows``, which should be cheap to read twice, with (weighted) squared error."""
-    spark, n_rows = rows.sparkSession, rows.count()
+    n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("There are no labelled rows to train on.")
-    shared_folder(spark)
-
+    fill, assemble = _input_stages(features.names)
     # Placing rows by id makes a fit repeatable and spreads even a huge heat evenly.
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
-    examples = (
-        rows.select("id", *features.names, features.label, (F.lit(1.0) if weight is None else weight).alias("weight"))
-        .repartition(n_tasks, "id")
+    placed = (
+        rows.withColumn("weight", F.lit(1.0) if weight is None else weight)
+        .select("id", *features.names, features.label, "weight")
+        .repartition(_n_tasks(rows.sparkSession, n_rows), "id")
         .sortWithinPartitions("id")
     )
-    filled = [f"nanvl(coalesce(`{name}`, {MISSING_INPUT}D), {MISSING_INPUT}D) AS `{_FILLED}{name}`" for name in features.names]
-    fill = SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__")
-    assemble = VectorAssembler(inputCols=[_FILLED + name for name in features.names], outputCol=_VECTOR)
+    # Without the checkpoint, each of the many passes would ship the whole query plan with its tasks.
+    examples = checkpoint(assemble.transform(fill.transform(placed)).select(_VECTOR, features.label, "weight"))
     boost = GBTRegressor(
         featuresCol=_VECTOR,
         labelCol=features.label,
@@ -87,7 +89,7 @@ def fit_regressor(
         maxBins=settings.n_bins,
         seed=settings.seed,
     )
-    return PipelineModel([fill, assemble, boost.fit(assemble.transform(fill.transform(examples)))])
+    return PipelineModel([fill, assemble, boost.fit(examples)])
 
 
 def score(model: PipelineModel, rows: DataFrame, into: str = "pred") -> DataFrame:
@@ -97,5 +99,25 @@ def score(model: PipelineModel, rows: DataFrame, into: str = "pred") -> DataFram
 
 def input_names(model: PipelineModel) -> list[str]:
     """The columns that a model reads, in its order."""
-    _, assemble, _ = model.stages
-    return [name.removeprefix(_FILLED) for name in assemble.getInputCols()]
+    return [name.removeprefix(_FILLED) for name in model.stages[INPUTS_STAGE].getInputCols()]
+
+
+def shifted(model: PipelineModel, degrees: float) -> PipelineModel:
+    """The same model with ``degrees`` added to every estimate. The shift is saved with it."""
+    statement = f"SELECT * EXCEPT ({_ESTIMATE}), {_ESTIMATE} + {float(degrees)}D AS {_ESTIMATE} FROM __THIS__"
+    return PipelineModel([*model.stages, SQLTransformer(statement=statement)])
+
+
+def _input_stages(names: list[str]) -> tuple[SQLTransformer, VectorAssembler]:
+    missing = f"{MISSING_INPUT}D"
+    filled = ", ".join(f"nanvl(coalesce(`{name}`, {missing}), {missing}) AS `{_FILLED}{name}`" for name in names)
+    return (
+        SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
+        VectorAssembler(inputCols=[_FILLED + name for name in names], outputCol=_VECTOR),
+    )
+
+
+def _n_tasks(spark: SparkSession, n_rows: int) -> int:
+    """One task per core, unless the tasks would be too small to be worth starting or too large for memory."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_TASK_ROWS))
+    return max(worthwhile, math.ceil(n_rows / MAX_TASK_ROWS))

@@ -4,6 +4,7 @@ Every level of every tree is a Spark job, so these queries grow the ``COMPACT``
 other settings. ``STANDARD`` and ``BASELINE`` are the full-size ones.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -20,11 +21,12 @@ from heatwise.plans.deployment import Deployment
 from heatwise.plans.serving import answer_requests
 from heatwise.queries.features import training_table
 from heatwise.queries.heats import heat_summary
-from heatwise.session import materialize, scratch_folder
+from heatwise.session import materialize, scratch_folder, side_by_side
 from heatwise.sources.readers import read_table
 
-DEPTH_SEARCH = Search(shared=COMPACT)
-FULL_SEARCH = Search(vary=tuple(SETTING_DRAWS), shared=COMPACT)
+# The cost of a search depends on what it draws. This seed's draws are on the small side.
+DEPTH_SEARCH = Search(shared=COMPACT, seed=15)
+FULL_SEARCH = replace(DEPTH_SEARCH, vary=tuple(SETTING_DRAWS))
 WEEKLY_CUTOFFS = (date(2023, 1, 8), date(2023, 1, 15), date(2023, 1, 22), date(2023, 1, 29))
 
 
@@ -107,8 +109,8 @@ def asymmetric_loss_model(spark: SparkSession, data_dir: str, settings: TreeSett
     squared error, and what stopping on each would cost.
     """
     prepared = materialize(point_in_time_table(read_table(spark, data_dir, "measurements")))
-    plain = _fit(prepared, settings)
-    model = cost_aware.fit_cost_aware(training_rows(prepared), plain, settings)
+    fits = [fit_regressor, cost_aware.fit_cost_aware]
+    plain, model = side_by_side(spark, lambda fit: fit(training_rows(prepared), settings), fits)
     return cost_aware.compare_decisions(holdout_rows(prepared), plain, model)
 
 
