@@ -9,28 +9,27 @@ from pyspark.sql import functions as F
 from heatwise.functions import ColumnLike
 from heatwise.functions.numbers import finite
 
-# Accepted spellings. The first group is the part that is converted.
-_NUMBER = r"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
-_WHOLE_NUMBER = r"([+-]?[0-9]++)(?:\.0++)?"
-_TIME = (
-    r"([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"
-    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?"
-)
+# Accepted spellings, and the endings that may follow them but do not count.
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_WHOLE_NUMBER, _ZERO_FRACTION = r"[+-]?[0-9]++", r"\.0++"
+_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+_UTC_OFFSET = r"Z|[+-][0-9]{2}:[0-9]{2}"
 
 
 def parse_number(cell: ColumnLike) -> Column:
     """A finite decimal number, with optional sign and exponent."""
-    return finite(_convert(cell, _NUMBER, "double"))
+    text = F.trim(cell)
+    return F.when(text.rlike(rf"\A{_NUMBER}\z"), finite(text.try_cast("double")))
 
 
 def parse_whole_number(cell: ColumnLike) -> Column:
     """A 64-bit integer, which may be written like ``12.0``."""
-    return _convert(cell, _WHOLE_NUMBER, "bigint")
+    return _without_ending(cell, _WHOLE_NUMBER, _ZERO_FRACTION).try_cast("bigint")
 
 
 def parse_time(cell: ColumnLike) -> Column:
     """An ISO date and time that exist. A UTC offset is dropped without converting."""
-    return _convert(cell, _TIME, "timestamp_ntz")
+    return _without_ending(cell, _TIME, _UTC_OFFSET).try_cast("timestamp_ntz")
 
 
 def is_blank(cell: ColumnLike) -> Column:
@@ -40,8 +39,8 @@ def is_blank(cell: ColumnLike) -> Column:
 
 def is_unmeasured(cell: ColumnLike) -> Column:
     """Whether a cell says that nothing was measured: it is blank, or ``NaN`` in any case."""
-    return is_blank(cell) | (F.lower(F.trim(cell)) == "nan")
+    return is_blank(cell) | F.trim(cell).rlike(r"(?i)\Anan\z")
 
 
-def _convert(cell: ColumnLike, spelling: str, data_type: str) -> Column:
-    return F.regexp_extract(F.trim(cell), rf"\A{spelling}\z", 1).try_cast(data_type)
+def _without_ending(cell: ColumnLike, spelling: str, ending: str) -> Column:
+    return F.regexp_substr(F.trim(cell), F.lit(rf"\A{spelling}(?=(?:{ending})?\z)"))

@@ -18,14 +18,19 @@ def finite(value: ColumnLike) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def sort_key(order: Sequence[str]) -> Column:
+    """One value that sorts like the given columns. A lone column stays bare, which aggregates faster."""
+    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
+
+
 def first_known(value: ColumnLike, order: Sequence[str]) -> Column:
     """Aggregate: the first non-null ``value`` in the given order."""
-    return F.min_by(value, F.when(as_column(value).isNotNull(), F.struct(*order)))
+    return F.min_by(value, F.when(as_column(value).isNotNull(), sort_key(order)))
 
 
 def last_known(value: ColumnLike, order: Sequence[str]) -> Column:
     """Aggregate: the last non-null ``value`` in the given order."""
-    return F.max_by(value, F.when(as_column(value).isNotNull(), F.struct(*order)))
+    return F.max_by(value, F.when(as_column(value).isNotNull(), sort_key(order)))
 
 
 def varies(value: ColumnLike) -> Column:

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from heatwise.config import FEATURES, PLANT, FeatureSet, Plant
 from heatwise.functions.clock import instant, seconds_between
 from heatwise.functions.outcome import status
-from heatwise.operators.heats import previous_labels
+from heatwise.operators.heats import backfill_labels, previous_labels
 from heatwise.operators.joins import asof_join
-from heatwise.operators.repair import repair_dropouts
-from heatwise.operators.running import First, Lags, Last, Max, Min, Moments, Next, Overall
+from heatwise.operators.repair import repair_around, repair_dropouts
+from heatwise.operators.running import First, Lags, Last, Max, Min, Moments, Next, Overall, Running
 from heatwise.operators.selection import current_heat, latest_readings, select_heats
 from heatwise.operators.series import Layout, Series
+from heatwise.operators.splits import holdout_rows
 from heatwise.schema import HEAT, READING_ORDER, UNIT
 from heatwise.session import checkpoint, materialize
 
@@ -37,36 +38,28 @@ def prepare_heats(
     repaired: DataFrame, heat: Series, previous: DataFrame, plant: Plant = PLANT, features: FeatureSet = FEATURES
 ) -> DataFrame:
     """The :func:`training_table` rows of whole, repaired heats, given the labels of their predecessors."""
-    return _labelled(with_whole_heat_inputs(repaired, heat, previous, features), heat, plant, features)
-
-
-def labelled_readings(readings: DataFrame, plant: Plant = PLANT, features: FeatureSet = FEATURES) -> DataFrame:
-    """A :func:`training_table` whose only input is the repaired sensor value."""
-    layout = Layout.of(readings)
-    repaired = repair_dropouts(readings, layout.unit, features.sensor)
-    return _labelled(repaired.withColumn("inputs", F.struct(features.sensor)), layout.heat, plant, features)
+    return _labelled(with_whole_heat_inputs(repaired, heat, previous, features), plant, features)
 
 
 def running_features(readings: DataFrame, features: FeatureSet = FEATURES) -> DataFrame:
     """For every reading, the inputs that live serving has at that moment. Drop-outs are not repaired."""
-    return _serve(readings, Layout.of(readings), features).select(*IDENTITY, "inputs.*")
+    return _serve(readings, features).select(*IDENTITY, "inputs.*")
 
 
 def point_in_time_table(readings: DataFrame, plant: Plant = PLANT, features: FeatureSet = FEATURES) -> DataFrame:
     """A :func:`training_table` whose inputs are the :func:`running_features`, so nothing leaks from later rows."""
-    layout = Layout.of(readings)
-    return _labelled(_serve(readings, layout, features), layout.heat, plant, features)
+    return _labelled(_serve(readings, features, next_label=Next(features.label)), plant, features)
 
 
 def measured_points(readings: DataFrame, features: FeatureSet = FEATURES) -> DataFrame:
     """The readings that carry a label of their own, with their running inputs and corrected time."""
-    measured = _serve(readings, Layout.of(readings), features).dropna(subset=features.label)
+    measured = _serve(readings, features).dropna(subset=features.label)
     return measured.select("id", *HEAT, F.col("datetime_corrected").alias("datetime"), "inputs.*", features.label)
 
 
 def latest_features(readings: DataFrame, features: FeatureSet = FEATURES) -> DataFrame:
     """Each converter's current model input. Only its current heat goes through the windows."""
-    served = _serve(current_heat(readings), Layout.of(readings), features, history=readings)
+    served = _serve(readings, features, only=current_heat(readings))
     return latest_readings(served).select(*UNIT, "id", "heatid", "datetime", "inputs.*")
 
 
@@ -87,7 +80,7 @@ def asof_features(requests: DataFrame, readings: DataFrame, features: FeatureSet
     matches = checkpoint(match_readings(checkpoint(requests), readings.select(*IDENTITY)))
     found = matches.where(F.col("matched_id").isNotNull())
     asked_about = select_heats(readings, found.withColumnRenamed("matched_heatid", "heatid"))
-    served = _serve(asked_about, Layout.of(readings), features, history=readings)
+    served = _serve(readings, features, only=asked_about)
     return (
         Series.of(found, ["matched_id"], ["request_id"])
         .join(found, served.select(F.col("id").alias("matched_id"), "inputs.*"), "inner")
@@ -96,17 +89,24 @@ def asof_features(requests: DataFrame, readings: DataFrame, features: FeatureSet
     )
 
 
+def replay_history(readings: DataFrame, plant: Plant = PLANT, features: FeatureSet = FEATURES) -> DataFrame:
+    """What :func:`backtest_features` needs of a :func:`training_table`, without preparing the training period."""
+    is_recent = F.col("datetime_corrected") >= instant(plant.train_until)
+    recent = repair_around(readings, readings.where(is_recent), features.sensor).where(is_recent)
+    # Labels are passed back in order of raw time, which need not agree with corrected time.
+    other_labels = readings.where(~is_recent & F.col(features.label).isNotNull())
+    filled = backfill_labels(recent.select(*readings.columns).union(other_labels), features.label)
+    return filled.where(is_recent).withColumn("datetime", F.col("datetime_corrected"))
+
+
 def backtest_features(prepared: DataFrame, plant: Plant = PLANT, features: FeatureSet = FEATURES) -> DataFrame:
     """Running inputs for the test period of a :func:`training_table`, with history from the warm-up only."""
-    history = materialize(
-        prepared.where(F.col("datetime") >= instant(plant.train_until)).select(
-            *IDENTITY, features.sensor, features.label, "status"
-        )
-    )
+    history = materialize(holdout_rows(prepared, plant).select(*IDENTITY, features.sensor, features.label))
+    actual = F.col(features.label)
     return (
-        _serve(history, Layout.of(history), features)
+        _serve(history, features)
         .where(F.col("datetime") >= instant(plant.test_from))
-        .select(*IDENTITY, "inputs.*", F.col(features.label).alias("actual"), "status")
+        .select(*IDENTITY, "inputs.*", actual.alias("actual"), status(actual, plant).alias("status"))
     )
 
 
@@ -123,8 +123,8 @@ def train_serve_skew(readings: DataFrame, features: FeatureSet = FEATURES, toler
     Both versions are built on the same rows in one pass, so no join of two wide tables is needed.
     """
     layout, sensor = Layout.of(readings), features.sensor
-    previous = previous_labels(readings, layout.sequence, "first", features)
-    trained = with_whole_heat_inputs(repair_dropouts(readings, layout.unit, sensor), layout.heat, previous, features)
+    first, last = (previous_labels(readings, layout.sequence, choice, features) for choice in ("first", "last"))
+    trained = with_whole_heat_inputs(repair_dropouts(readings, layout.unit, sensor), layout.heat, first, features)
     restored = trained.withColumnRenamed("inputs", "trained").withColumn(sensor, F.col(f"{sensor}_raw"))
 
     def comparison(name: str) -> Column:
@@ -139,14 +139,14 @@ def train_serve_skew(readings: DataFrame, features: FeatureSet = FEATURES, toler
             F.max(gap).alias("max_abs_diff"),
         )
 
-    both = _serve(restored, layout, features, history=readings)
+    both = with_running_inputs(restored, layout.heat, last, features)
     return both.agg(F.array(*map(comparison, features.names)).alias("all")).select(F.inline("all"))
 
 
 def with_whole_heat_inputs(
     rows: DataFrame, heat: Series, previous: DataFrame, features: FeatureSet = FEATURES
 ) -> DataFrame:
-    """Add the struct ``inputs``, with statistics over each whole heat, later readings included."""
+    """Add the struct ``inputs``, with statistics over each whole heat, and the back-filled ``next_label``."""
     sensor = features.sensor
     scanned = heat.scan(
         rows,
@@ -157,6 +157,7 @@ def with_whole_heat_inputs(
         _first=Overall(First(sensor)),
         _last=Overall(Last(sensor)),
         _start=Overall(Min("datetime")),
+        next_label=Next(features.label),
     )
     return _with_inputs(heat.join(scanned, previous), features, first=F.col("_first"), last=F.col("_last"))
 
@@ -167,11 +168,12 @@ def with_running_inputs(
     previous: DataFrame,
     features: FeatureSet = FEATURES,
     resume_after: DataFrame | None = None,
+    **also: Running,
 ) -> DataFrame:
     """Add the struct ``inputs``, with statistics over each heat so far, and their sample size ``n_values``.
 
     ``resume_after`` continues heats whose beginning is not in ``rows``. It holds, for each, the inputs and
-    ``n_values`` of the last reading before them.
+    ``n_values`` of the last reading before them. ``also`` names further columns to compute in the same pass.
     """
     sensor = features.sensor
     scanned = heat.scan(
@@ -184,6 +186,7 @@ def with_running_inputs(
         # The first value goes by position even if it is null, which the struct protects from being skipped.
         _first=First(F.struct(F.col(sensor).alias("value"))),
         _start=Min("datetime"),
+        **also,
     )
     return _with_inputs(heat.join(scanned, previous), features, first=F.col("_first.value"), last=F.col(sensor))
 
@@ -217,19 +220,20 @@ def _with_inputs(scanned: DataFrame, features: FeatureSet, first: Column, last:
     )
 
 
-def _serve(rows: DataFrame, layout: Layout, features: FeatureSet, history: DataFrame | None = None) -> DataFrame:
-    """Running inputs for whole heats. Their predecessors are looked up in ``history``, by default in ``rows``."""
-    previous = previous_labels(rows if history is None else history, layout.sequence, "last", features)
-    return with_running_inputs(rows, layout.heat, previous, features)
+def _serve(readings: DataFrame, features: FeatureSet, only: DataFrame | None = None, **also: Running) -> DataFrame:
+    """Add running inputs to all readings, or ``only`` to some whole heats of them."""
+    layout = Layout.of(readings)
+    previous = previous_labels(readings, layout.sequence, "last", features)
+    return with_running_inputs(readings if only is None else only, layout.heat, previous, features, **also)
 
 
-def _labelled(rows: DataFrame, heat: Series, plant: Plant, features: FeatureSet) -> DataFrame:
-    """Spread each label back over the readings that led to it, and switch to corrected time."""
-    return heat.scan(rows, _label=Next(features.label)).select(
+def _labelled(rows: DataFrame, plant: Plant, features: FeatureSet) -> DataFrame:
+    """Give each reading the label that it led to, and switch to corrected time."""
+    return rows.select(
         "id",
         *HEAT,
         F.col("datetime_corrected").alias("datetime"),
         "inputs.*",
-        F.col("_label").alias(features.label),
-        status("_label", plant).alias("status"),
+        F.col("next_label").alias(features.label),
+        status("next_label", plant).alias("status"),
     )

@@ -1,7 +1,7 @@
-"""Tables with one row per heat.
+"""Summaries and labels of heats, and what a heat can know of the heats before it.
 
-They are plain aggregations, which combine each task's rows before the shuffle, so a huge heat costs no
-more than its share of the scan.
+The summaries are plain aggregations, which combine each task's rows before the shuffle, so a huge heat costs
+no more than its share of the scan.
 """
 
 from collections.abc import Sequence
@@ -63,9 +63,15 @@ def heat_outcomes(readings: DataFrame, plant: Plant = PLANT, extra: Sequence[Col
     return heats.withColumns({"end_t_diff": deviation("end_t", plant), "status": status("end_t", plant)})
 
 
+def backfill_labels(readings: DataFrame, label: str = "end_t", into: str | None = None) -> DataFrame:
+    """Give each reading its own label or else the next one of its heat, in place or in the column ``into``."""
+    heat = Series.of(readings, HEAT, READING_ORDER)
+    return heat.scan(readings, **{into or label: Next(label)}).drop(heat.block)
+
+
 def heat_labels(readings: DataFrame) -> DataFrame:
     """Each heat's first and last temperature, and how many of its readings no temperature follows."""
-    filled = Series.of(readings, HEAT, READING_ORDER).scan(readings, filled=Next("end_t"))
+    filled = backfill_labels(readings, into="filled")
     first, last = first_known("end_t", READING_ORDER), last_known("end_t", READING_ORDER)
     return filled.groupBy(*HEAT).agg(
         F.count("end_t").alias("n_labels"),

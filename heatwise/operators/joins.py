@@ -28,6 +28,12 @@ def lookup_join(
     return series.join(rows, lookup, how).drop(series.block)
 
 
+def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``wanted``, however often, by way of :func:`lookup_join`."""
+    chosen = lookup_join(rows, wanted.select(*keys).distinct(), keys, spread_by=spread_by, how="left_semi")
+    return chosen.select(*rows.columns)
+
+
 def asof_join(
     probes: DataFrame,
     rows: DataFrame,

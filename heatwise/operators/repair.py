@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatwise.functions import ColumnLike, as_column
-from heatwise.operators.joins import lookup_join
+from heatwise.functions.numbers import sort_key
+from heatwise.operators.joins import lookup_join, semi_join
 from heatwise.operators.running import before, next_known, so_far
 from heatwise.operators.series import Series
 from heatwise.schema import HEAT, READING_ORDER, UNIT
+from heatwise.session import checkpoint
 
 # Along which series a drop-out finds its neighbours, as keys and order.
 SCOPES = {"unit": (UNIT, ["id"]), "heat": (HEAT, READING_ORDER)}
@@ -37,32 +39,29 @@ def repair_dropouts(readings: DataFrame, scope: str | Series = "unit", sensor: s
     return interpolate(masked, series, sensor)
 
 
-def repair_heats(readings: DataFrame, heats: DataFrame, sensor: str = "gas1") -> DataFrame:
-    """The readings of some heats, repaired along their converters as if the whole table had been.
+def repair_around(readings: DataFrame, wanted: DataFrame, sensor: str = "gas1") -> DataFrame:
+    """Repair some readings along their converters as if the whole table had been, without shuffling the rest.
 
-    Only the stretch of each converter between the good readings around those heats is shuffled.
+    Returns each converter's stretch from the last good reading before the ``wanted`` ones to the first after.
     """
-    heats = heats.select(*HEAT).distinct()
-    spans = (
-        lookup_join(readings, heats, HEAT, spread_by=["id"], how="left_semi")
-        .groupBy(*UNIT)
-        .agg(F.min("id").alias("from_id"), F.max("id").alias("to_id"))
-    )
-    good_id = F.when(F.col(sensor) != 0, F.col("id"))
+    spans = wanted.groupBy(*UNIT).agg(F.min("id").alias("from_id"), F.max("id").alias("to_id"))
+    good_id, from_id, to_id = F.when(F.col(sensor) != 0, F.col("id")), F.col("from_id"), F.col("to_id")
     anchored = (
         lookup_join(readings, spans, UNIT, spread_by=["id"])
         .groupBy(*UNIT)
         .agg(
-            F.coalesce(F.max(F.when(good_id <= F.col("from_id"), good_id)), F.min("from_id")).alias("from_id"),
-            F.coalesce(F.min(F.when(good_id >= F.col("to_id"), good_id)), F.max("to_id")).alias("to_id"),
+            F.coalesce(F.max(F.when(good_id <= from_id, good_id)), F.min(from_id)).alias("from_id"),
+            F.coalesce(F.min(F.when(good_id >= to_id, good_id)), F.max(to_id)).alias("to_id"),
         )
     )
-    stretches = (
-        lookup_join(readings, anchored, UNIT, spread_by=["id"])
-        .where(F.col("id").between(F.col("from_id"), F.col("to_id")))
-        .select(*readings.columns)
-    )
-    return lookup_join(repair_dropouts(stretches, "unit", sensor), heats, HEAT, spread_by=["id"], how="left_semi")
+    stretches = lookup_join(readings, anchored, UNIT, spread_by=["id"]).where(F.col("id").between(from_id, to_id))
+    return repair_dropouts(stretches.select(*readings.columns), "unit", sensor)
+
+
+def repair_heats(readings: DataFrame, heats: DataFrame, sensor: str = "gas1") -> DataFrame:
+    """The repaired readings of some heats, at the cost of :func:`repair_around` them."""
+    stretches = repair_around(readings, semi_join(readings, heats, HEAT, spread_by=["id"]), sensor)
+    return semi_join(stretches, heats, HEAT, spread_by=["id"])
 
 
 def interpolate(rows: DataFrame, series: Series, name: str) -> DataFrame:
@@ -98,11 +97,16 @@ def _anchor(n_nulls: Column, value: Column) -> Column:
 
 
 def _anchors_around_blocks(rows: DataFrame, series: Series, name: str) -> DataFrame:
-    """For each block, the nulls before it and the nearest anchor on either side, found without a shuffle of rows."""
+    """For each block, the nulls before it and the nearest anchor on either side. No rows are shuffled."""
     long_rows = series.long_rows(rows)
-    place = F.struct(*series.order)
-    known = F.when(F.col(name).isNotNull(), F.struct(place.alias("place"), F.col(name).alias("value")))
-    edges = series.summarise(long_rows, _first=F.min(known), _last=F.max(known))
+    place = sort_key(series.order)
+    known_place = F.when(F.col(name).isNotNull(), place)
+    edges = series.summarise(
+        long_rows,
+        _first=F.struct(F.min(known_place).alias("place"), F.min_by(name, known_place).alias("value")),
+        _last=F.struct(F.max(known_place).alias("place"), F.max_by(name, known_place).alias("value")),
+    )
+    edges = checkpoint(edges)
     nulls = (
         series.attach(long_rows.where(F.col(name).isNull()), edges)
         .groupBy(*series.partition)
@@ -113,7 +117,7 @@ def _anchors_around_blocks(rows: DataFrame, series: Series, name: str) -> DataFr
         )
     )
     blocks, offset = series.block_window, F.col("_nulls_before")
-    return (
+    return checkpoint(
         edges.join(nulls, series.partition, "left")
         .fillna(0, ["in_block", "before_first", "before_last"])
         .withColumn("_nulls_before", F.sum("in_block").over(so_far(blocks)) - F.col("in_block"))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwise.functions.clock import instant
-from heatwise.operators.joins import lookup_join, top_rows
+from heatwise.operators.heats import backfill_labels
+from heatwise.operators.joins import lookup_join, semi_join, top_rows
 from heatwise.operators.repair import repair_heats
-from heatwise.operators.running import Next, RowNumber
-from heatwise.operators.series import KeySample, Series
+from heatwise.operators.running import RowNumber
+from heatwise.operators.series import KeySample
 from heatwise.schema import HEAT, READING_ORDER, UNIT
 from heatwise.session import checkpoint
 
@@ -21,8 +22,7 @@ def up_to(readings: DataFrame, moment: datetime) -> DataFrame:
 
 def select_heats(readings: DataFrame, heats: DataFrame) -> DataFrame:
     """All readings of the given heats, once, however often a heat is named."""
-    chosen = lookup_join(readings, heats.select(*HEAT).distinct(), HEAT, spread_by=["id"], how="left_semi")
-    return chosen.select(*readings.columns)
+    return semi_join(readings, heats, HEAT, spread_by=["id"])
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
@@ -56,8 +56,7 @@ def recent_heats(readings: DataFrame, n: int = 49) -> DataFrame:
         .select(*HEAT, (F.col("place") - 1).alias("heats_back"))
         .where(F.col("heats_back") > 0)
     )
-    rows = lookup_join(readings, recent, HEAT, spread_by=["id"])
-    filled = Series.of(readings, HEAT, READING_ORDER).scan(rows, end_t=Next("end_t"))
+    filled = backfill_labels(lookup_join(readings, recent, HEAT, spread_by=["id"]))
     return filled.select("id", *HEAT, F.col("datetime_corrected").alias("datetime"), "heats_back", "end_t")
 
 

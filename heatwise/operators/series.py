@@ -14,31 +14,39 @@ decide how the work is spread: any cuts give the same result.
 """
 
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import and_, le, lt
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from heatwise.operators.running import FROM_END, Running
 from heatwise.schema import HEAT, READING_ORDER, UNIT
+from heatwise.session import computed_once
 
 BLOCK_ROWS_SETTING = "spark.heatwise.blockRows"
 DEFAULT_BLOCK_ROWS = 100_000
 
-# Blocks grow beyond the setting rather than exceed this number. That bounds the collected sample at about
-# a million rows and the broadcast summaries at twice MAX_BLOCKS rows, whatever the size of the table.
+# Blocks grow beyond the setting rather than exceed these numbers. That bounds the collected sample at about a
+# million rows and the broadcast summaries at twice MAX_BLOCKS rows, whatever the size of the table.
 MAX_BLOCKS = 50_000
+MAX_BLOCKS_PER_TASK = 16
 SAMPLES_PER_BLOCK = 20
+# A series of up to this many blocks is not worth cutting.
+UNCUT_BLOCKS = 2
 
+Comparison = Callable[[Column, Column], Column]
 
-def block_rows(spark: SparkSession) -> int:
-    """How many rows of one series a task should get."""
-    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+def block_rows(spark: SparkSession, n_rows: int) -> int:
+    """The size of a block in a table of ``n_rows``."""
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    smallest = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    return max(smallest, math.ceil(n_rows / min(MAX_BLOCKS, MAX_BLOCKS_PER_TASK * n_tasks)))
 
 
 @dataclass(frozen=True)
@@ -88,34 +96,28 @@ class Series:
         Args:
             rows: Rows with the key and order columns.
             seeds: To continue series whose earlier rows are not in ``rows``: at most one row per series,
-                holding under each new column's name the summary of those earlier rows.
+                holding its keys and, under the names of new columns, the summaries of those earlier rows.
             **columns: The columns to add, by name.
         """
         scanned = self.tag(rows).withColumns({name: op.within(self.row_window) for name, op in columns.items()})
-        inherited = {name: f"_inherited_{name}" for name in columns}
-
-        def merge(joined: DataFrame) -> DataFrame:
-            merged = {name: op.merge(F.col(inherited[name]), F.col(name)) for name, op in columns.items()}
-            return joined.withColumns(merged).drop(*inherited.values())
-
         if self.cuts:
-            scanned = merge(self.attach(scanned, self._carries(rows, columns).withColumnsRenamed(inherited)))
-        if seeds is not None:
-            scanned = merge(self.join(scanned, seeds.select(*self.keys, *columns).withColumnsRenamed(inherited)))
-        return scanned
+            scanned = _inherit(scanned, self._carries(rows, columns), self.attach, columns)
+        return scanned if seeds is None else _inherit(scanned, seeds, self.join, columns)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
         """Join a table with few rows per series onto ``rows``, copying them to each block of a long series."""
         if self.cuts:
-            first, last = self._count_cuts(self.keys, lt), self._count_cuts(self.keys, le)
-            lookup = lookup.withColumn(self.block, F.explode(F.sequence(first, last)))
+            lookup = self._count_cuts(lookup, self.keys, lt, "_from_block")
+            lookup = self._count_cuts(lookup, self.keys, le, "_to_block")
+            blocks = F.explode(F.sequence("_from_block", "_to_block"))
+            lookup = lookup.withColumn(self.block, blocks).drop("_from_block", "_to_block")
         return self.tag(rows).join(lookup, self.partition, how)
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add the block column where one is needed."""
         if self.block not in self.partition or self.block in rows.columns:
             return rows
-        return rows.withColumn(self.block, self._count_cuts([*self.keys, *self.order], le))
+        return computed_once(self._count_cuts(rows, [*self.keys, *self.order], le, self.block), self.block)
 
     def long_rows(self, rows: DataFrame) -> DataFrame:
         """Tagged rows that include all those of the cut series. The filter reaches the file scan."""
@@ -147,17 +149,19 @@ class Series:
         tests = [F.col(key).isin(sorted({cut[key] for cut in self.cuts})) for key in self.keys]
         return reduce(and_, tests, F.lit(True))
 
-    def _count_cuts(self, names: list[str], precedes) -> Column:
-        """Count, by binary search, the cuts whose named columns precede those of the row."""
-        text = json.dumps([{name: cut[name] for name in names} for cut in self.cuts], default=_iso_text)
-        cuts = F.from_json(F.lit(text), ArrayType(StructType([self.types[name] for name in names])))
-        strides = [1 << level for level in reversed(range(max(len(self.cuts), 1).bit_length()))]
+    def _count_cuts(self, rows: DataFrame, names: list[str], precedes: Comparison, into: str) -> DataFrame:
+        """Count the cuts whose named columns precede those of each row.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = precedes(F.get(cuts, passed + stride - 1), F.struct(*names))
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.when(self._may_be_cut, F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
+        This is a binary search with one projection per bit of the count, which keeps it in generated code.
+        """
+        layout = ArrayType(StructType([self.types[name] for name in names]))
+        position, count = F.struct(*names), F.lit(0)
+        for bit in reversed(range(max(len(self.cuts), 1).bit_length())):
+            pivots = [{name: cut[name] for name in names} for cut in self.cuts[2**bit - 1 :: 2 ** (bit + 1)]]
+            pivot = F.get(F.from_json(F.lit(json.dumps(pivots, default=_iso_text)), layout), count)
+            rows = rows.withColumn(into, count * 2 + F.when(precedes(pivot, position), 1).otherwise(0))
+            count = F.col(into)
+        return rows
 
 
 class KeySample:
@@ -166,15 +170,26 @@ class KeySample:
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
         rows = rows.select(*columns)
         total = rows.count()
-        per_block = max(block_rows(rows.sparkSession), total // MAX_BLOCKS)
+        per_block = block_rows(rows.sparkSession, total)
         self._types = rows.schema
         self._stride = min(SAMPLES_PER_BLOCK, per_block)
-        self._sample = rows.sample(self._stride / per_block, seed=0).toArrow() if total > per_block else None
+        self._sample = None
+        if total > UNCUT_BLOCKS * per_block:
+            self._sample = rows.sample(self._stride / per_block, seed=0).toArrow()
 
     def series(self, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Cut every series after each block's worth of sampled rows."""
-        cuts = [] if self._sample is None else _cuts(self._sample, list(keys), list(order), self._stride)
-        return Series(list(keys), list(order), cuts, self._types)
+        """Cut every long series after each block's worth of sampled rows."""
+        keys, order = list(keys), list(order)
+        return Series(keys, order, [] if self._sample is None else self._cuts(keys, order), self._types)
+
+    def _cuts(self, keys: list[str], order: list[str]) -> list[dict]:
+        ascending = [(name, "ascending") for name in keys + order]
+        sample = self._sample.select(keys + order).sort_by(ascending, null_placement="at_start")
+        frame = sample.to_pandas()
+        groups = frame.groupby(keys or [0] * len(frame))[order[0]]
+        place, is_long = groups.cumcount(), groups.transform("size") > UNCUT_BLOCKS * self._stride
+        starts = frame[is_long & (place % self._stride == 0)].drop_duplicates().index
+        return sample.take(starts[place[starts] > 0].to_numpy()).to_pylist()
 
 
 @dataclass(frozen=True)
@@ -201,13 +216,13 @@ class Layout:
         )
 
 
-def _cuts(sample: pa.Table, keys: list[str], order: list[str], stride: int) -> list[dict]:
-    columns = [*keys, *order]
-    sample = sample.select(columns).sort_by([(name, "ascending") for name in columns], null_placement="at_start")
-    frame = sample.to_pandas(timestamp_as_object=True)
-    place = frame.groupby(keys).cumcount() if keys else frame.index.to_series()
-    starts = frame[place % stride == 0].drop_duplicates().index
-    return sample.take(starts[place[starts] > 0].to_numpy()).to_pylist()
+def _inherit(
+    rows: DataFrame, carries: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame], columns: dict[str, Running]
+) -> DataFrame:
+    """Join carried values onto the rows and merge each into the running column of its name."""
+    carried = {name: f"_carried_{name}" for name in columns if name in carries.columns}
+    merged = {name: columns[name].merge(F.col(alias), F.col(name)) for name, alias in carried.items()}
+    return join(rows, carries.withColumnsRenamed(carried)).withColumns(merged).drop(*carried.values())
 
 
 def _iso_text(moment) -> str:

@@ -12,6 +12,7 @@ from heatwise.functions.clock import corrected_time, second_start
 from heatwise.functions.numbers import is_finite
 from heatwise.functions.text import parse_json_object
 from heatwise.schema import MEASUREMENTS, UNIT
+from heatwise.session import computed_once, spread
 
 # The cells of a reading, in the order in which their faults are reported.
 CELL_PARSERS = {
@@ -39,7 +40,8 @@ def check_cells(rows: DataFrame) -> DataFrame:
         return F.when(fails, F.when(is_blank(name), f"{name}:missing").otherwise(f"{name}:invalid"))
 
     typed = F.struct(*[CELL_PARSERS[name](name).alias(name) for name in cells])
-    return _with_parsed(rows, "typed", typed).withColumn("reasons", F.concat_ws(",", *map(fault, cells)))
+    parsed = computed_once(rows.withColumn("typed", typed), "typed")
+    return parsed.withColumn("reasons", F.concat_ws(",", *map(fault, cells)))
 
 
 def is_accepted() -> Column:
@@ -76,13 +78,14 @@ def check_requests(requests: DataFrame) -> DataFrame:
     """Decode each distinct request into its typed fields and ``errors``, which is null for a valid one.
 
     ``errors`` is ``payload`` for anything but one JSON object, and otherwise names the unusable fields.
-    Copies are dropped after decoding, so that long payloads are never shuffled.
     """
-    decoded = _with_parsed(requests, "body", parse_json_object("payload", REQUEST_FIELDS))
-    typed = decoded.withColumns({name: CELL_PARSERS[name](F.col("body")[name]) for name in REQUEST_FIELDS})
-    unusable = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in REQUEST_FIELDS])
-    errors = F.when(F.col("body").isNull(), "payload").when(unusable != "", unusable)
-    return typed.select("request_id", *UNIT, *REQUEST_FIELDS, errors.alias("errors")).distinct()
+    distinct = spread(requests.select("request_id", *UNIT, "payload").distinct(), "request_id")
+    fields = F.struct(*[CELL_PARSERS[name](F.col("body")[name]).alias(name) for name in REQUEST_FIELDS])
+    decoded = distinct.withColumn("body", parse_json_object("payload", REQUEST_FIELDS))
+    typed = computed_once(decoded.withColumn("typed", F.when(F.col("body").isNotNull(), fields)), "typed")
+    unusable = F.concat_ws(",", *[F.when(F.col("typed")[name].isNull(), name) for name in REQUEST_FIELDS])
+    errors = F.when(F.col("typed").isNull(), "payload").when(unusable != "", unusable)
+    return typed.select("request_id", *UNIT, "typed.*", errors.alias("errors"))
 
 
 def request_cutoffs(requests: DataFrame) -> DataFrame:
@@ -113,8 +116,3 @@ def upload_report(uploads: DataFrame, checked_lines: DataFrame) -> DataFrame:
         .fillna(0, list(counts))
         .withColumn("outcome", F.when(F.col("valid_lines") > 0, "inserted").otherwise("no_valid_rows"))
     )
-
-
-def _with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add a costly column through a generator. Catalyst would copy a plain one into every later filter."""
-    return rows.withColumn(name, F.explode(F.array(parsed)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwise.operators import features, splits
+from heatwise.operators.heats import backfill_labels
 from heatwise.operators.validation import request_cutoffs
 from heatwise.plans import preparation
 from heatwise.queries.ingestion import VALIDATE_REQUESTS_SQL
@@ -108,7 +109,7 @@ FROM requests ASOF LEFT JOIN visible ON requests.unit_id = visible.unit_id AND c
 
 def backtest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs of every test reading as a replay sees them: repaired gas and one day of warm-up."""
-    return features.backtest_features(features.labelled_readings(read_table(spark, data_dir, "measurements")))
+    return features.backtest_features(features.replay_history(read_table(spark, data_dir, "measurements")))
 
 
 BACKTEST_FEATURES_SQL = f"""
@@ -157,8 +158,9 @@ FROM measurements
 
 def group_folds(spark: SparkSession, data_dir: str, n_folds: int = 2) -> DataFrame:
     """The training heats, each assigned whole to one of ``n_folds`` folds of nearly equal size."""
-    labelled = features.labelled_readings(read_table(spark, data_dir, "measurements"))
-    return splits.group_folds(splits.training_rows(labelled), n_folds)
+    labelled = backfill_labels(read_table(spark, data_dir, "measurements"))
+    rows = splits.training_rows(labelled.withColumn("datetime", F.col("datetime_corrected")))
+    return splits.group_folds(rows, n_folds)
 
 
 GROUP_FOLDS_SQL = f"""

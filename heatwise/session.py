@@ -9,6 +9,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,8 @@ Result = TypeVar("Result")
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression slows down the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Live aggregates accept rows however late, so their state only grows. It belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -66,6 +69,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Share rows out among all cores. Spark sizes tasks by bytes, which is too coarse before costly parsing."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles())), *by)
+
+
+def computed_once(rows: DataFrame, name: str) -> DataFrame:
+    """Pass a costly column through a generator, so that Catalyst cannot copy its expression into later filters."""
+    return rows.withColumn(name, F.explode(F.array(name)))
+
+
 def small_table(spark: SparkSession, records: Iterable[dict], columns: str) -> DataFrame:
     """A few records that are already in memory, such as tuning results, as a DataFrame with these columns."""
     schema = StructType.fromDDL(columns)

@@ -11,25 +11,34 @@ from pyspark.sql import functions as F
 
 from heatwise.functions.text import csv_cells, csv_places, csv_value
 from heatwise.operators.joins import lookup_join
+from heatwise.session import spread
 
 READING_CELLS = ("heatid", "datetime", "gas1", "end_t")
 EXPORT_CELLS = ("unit_id", *READING_CELLS)
 
 
-def upload_lines(uploads: DataFrame) -> DataFrame:
+def upload_lines(uploads: DataFrame, chunk_lines: int = 2_000) -> DataFrame:
     """One row per non-empty data line of each upload, with its ``line_no`` (the header is 1) and its cells.
 
-    Works on streams too.
+    Files are cut into chunks of lines before they are parsed, so that a long file is shared among tasks.
     """
-    files = uploads.select("upload_id", "unit_id", F.split("file_text", r"\r?\n").alias("lines"))
-    lines = (
-        files.withColumn("places", csv_places(F.get("lines", 0), READING_CELLS))
-        .select("upload_id", "unit_id", "places", F.posexplode("lines").alias("index", "line"))
-        .where((F.col("index") > 0) & (F.col("line") != ""))
-        .withColumn("cells", csv_cells("line"))
+    lines = F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")
+    chunks = F.transform(
+        F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(chunk_lines)),
+        lambda start: F.struct(start.cast("bigint").alias("start"), F.slice("lines", start, chunk_lines).alias("chunk")),
+    )
+    chunked = (
+        uploads.select("upload_id", "unit_id", lines.alias("lines"))
+        .withColumn("places", csv_places(F.get("lines", 0), READING_CELLS))
+        .select("upload_id", "unit_id", "places", F.inline(chunks))
+    )
+    return (
+        spread(chunked, "upload_id", "start")
+        .select("upload_id", "unit_id", "places", "start", F.posexplode("chunk").alias("index", "line"))
+        .where(F.col("line") != "")
+        .withColumns({"line_no": F.col("start") + F.col("index"), "cells": csv_cells("line")})
+        .select("upload_id", "line_no", "unit_id", *_named_cells(READING_CELLS))
     )
-    line_no = (F.col("index") + 1).cast("bigint").alias("line_no")
-    return lines.select("upload_id", line_no, "unit_id", *_named_cells(READING_CELLS))
 
 
 def read_csv_lines(spark: SparkSession, path: str, names: Sequence[str] = EXPORT_CELLS) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatwise.config import PLANT, Plant
 from heatwise.plans.loading import ingest_uploads
+from heatwise.schema import CSV_UPLOADS
 from heatwise.sources.store import MeasurementStore
 from heatwise.sources.table import Table
 from heatwise.streaming.job import LiveJob
@@ -12,6 +13,8 @@ from heatwise.streaming.job import LiveJob
 class LiveIngest(LiveJob):
     """Turns a stream of uploads into a measurement ``store`` and a ``quarantine`` of invalid lines."""
 
+    input_schema = CSV_UPLOADS
+
     def __init__(self, spark: SparkSession, folder: str, plant: Plant = PLANT):
         super().__init__(spark, folder)
         self.plant = plant

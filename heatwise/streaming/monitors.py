@@ -12,7 +12,7 @@ from heatwise.functions.clock import hour_start, seconds_between
 from heatwise.functions.numbers import finite, last_known
 from heatwise.functions.outcome import status
 from heatwise.operators.evaluation import cost_measures, first_signal
-from heatwise.schema import HEAT, MODEL_HEAT, READING_ORDER
+from heatwise.schema import HEAT, MEASUREMENTS, MODEL_HEAT, PREDICTION_LOG, READING_ORDER
 from heatwise.sources.table import Table
 from heatwise.streaming.job import LiveJob
 
@@ -40,6 +40,7 @@ class LiveAggregate(LiveJob):
 class HeatBoard(LiveAggregate):
     """From readings: each heat's progress, its gas so far and, once the temperature arrives, its outcome."""
 
+    input_schema = MEASUREMENTS
     key = HEAT
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -62,6 +63,7 @@ class HeatBoard(LiveAggregate):
 class StopAlerts(LiveAggregate):
     """From logged estimates: per model version and heat, the earliest one that reached the target."""
 
+    input_schema = PREDICTION_LOG
     key = MODEL_HEAT
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -77,6 +79,7 @@ class StopAlerts(LiveAggregate):
 class CostMonitor(LiveAggregate):
     """From logged estimates: each model version's failures and cost, hour by hour."""
 
+    input_schema = PREDICTION_LOG
     key = ["model_version", "hour_start"]
 
     def transform(self, stream: DataFrame) -> DataFrame:
