@@ -48,6 +48,12 @@ def steady_std(value: ColumnLike) -> Column:
     return F.when(varies(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
 
 
+def correlation(x: str, y: str) -> Column:
+    """Aggregate over rows that have both values: Pearson's coefficient, or null unless both vary."""
+    pearson = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    return F.when(varies(x) & varies(y), F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson))
+
+
 def error_measures(pred: ColumnLike, actual: ColumnLike) -> list[Column]:
     """Aggregates ``mse`` and ``mae`` over the rows that have both values."""
     error = as_column(pred) - as_column(actual)

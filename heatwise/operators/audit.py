@@ -8,7 +8,7 @@ from heatwise.functions.clock import instant, seconds_between
 from heatwise.functions.numbers import first_known, last_known, steady_mean, steady_std
 from heatwise.operators.heats import with_predecessors
 from heatwise.operators.repair import mask_dropouts
-from heatwise.operators.running import Lags, Last, Max, Next
+from heatwise.operators.running import Lags, Last, Max, Next, Sum
 from heatwise.operators.series import KeySample, Series
 from heatwise.schema import HEAT, READING_ORDER, UNIT
 
@@ -40,6 +40,56 @@ def dropout_runs(readings: DataFrame) -> DataFrame:
     )
 
 
+def frozen_runs(readings: DataFrame, min_readings: int = 5) -> DataFrame:
+    """Every stretch of a heat in which the sensor repeats one non-zero value at ``min_readings`` or more times.
+
+    Repair leaves such stretches alone, so they flatten a heat's statistics unnoticed. Copies of a reading
+    share its time and count once.
+    """
+    heat = Series.of(readings, HEAT, READING_ORDER)
+    lagged = heat.scan(readings, earlier=Lags(F.struct("gas1", "datetime"), 1))
+    previous = F.get("earlier", 0)
+    begins = ~previous["gas1"].eqNullSafe(F.col("gas1"))
+    return (
+        heat.scan(lagged, first_id=Last(F.when(begins, F.col("id"))))
+        .where(F.col("gas1") != 0)
+        .where(~begins & (F.col("datetime") > previous["datetime"]))
+        .groupBy("first_id", *HEAT, "gas1")
+        .agg(
+            F.min(previous["datetime"]).alias("start_time"),
+            F.max("datetime").alias("end_time"),
+            (F.count("*") + 1).alias("n_readings"),
+        )
+        .where(F.col("n_readings") >= min_readings)
+    )
+
+
+def recover_heats(readings: DataFrame, max_pause: float = 300.0) -> DataFrame:
+    """Add ``part_no``, which counts from 1 the real heats that were recorded under one heat number.
+
+    A stuck counter files many heats under one number. The converter is emptied and charged in between, so a
+    new part begins after a pause of more than ``max_pause`` seconds.
+    """
+    heat = Series.of(readings, HEAT, READING_ORDER)
+    lagged = heat.scan(readings, _earlier=Lags("datetime", 1))
+    continues = seconds_between(F.get("_earlier", 0), "datetime") <= max_pause
+    return heat.scan(lagged, part_no=Sum(F.when(continues, 0).otherwise(1))).select(*readings.columns, "part_no")
+
+
+def heat_parts(readings: DataFrame, max_pause: float = 300.0) -> DataFrame:
+    """The times, size and first temperature of each part that :func:`recover_heats` finds."""
+    return (
+        recover_heats(readings, max_pause)
+        .groupBy(*HEAT, "part_no")
+        .agg(
+            F.min("datetime").alias("start_time"),
+            F.max("datetime").alias("end_time"),
+            F.count("*").alias("n_readings"),
+            first_known("end_t", READING_ORDER).alias("end_t"),
+        )
+    )
+
+
 def heat_sequence_audit(readings: DataFrame) -> DataFrame:
     """Whether each heat follows the one numbered before it: ``first``, ``ok``, ``overlap`` or ``out_of_order``."""
     heats = readings.groupBy(*HEAT).agg(F.min("datetime").alias("start_time"), F.max("datetime").alias("end_time"))

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatwise.config import PLANT, Plant
-from heatwise.functions.clock import epoch_seconds
-from heatwise.functions.numbers import varies
+from heatwise.functions.clock import epoch_seconds, seconds_between
+from heatwise.functions.numbers import correlation, steady_mean, steady_std, varies
 from heatwise.functions.outcome import DEVIATION_LABELS, deviation_bin, stop_cost
 from heatwise.operators.distribution import Distribution
-from heatwise.schema import UNIT
+from heatwise.operators.heats import with_predecessors
+from heatwise.operators.joins import lookup_join
+from heatwise.operators.series import Series
+from heatwise.schema import HEAT, UNIT
 from heatwise.session import checkpoint, small_table
 
 # The timing, gas and outcome columns that are correlated with one another.
@@ -87,14 +90,12 @@ def correlation_matrix(heats: DataFrame, columns: Sequence[str] = CORRELATED_COL
     )
     cells = list(combinations_with_replacement(columns, 2))
     points = F.array(*[F.struct(F.col(a).alias("x"), F.col(b).alias("y")) for a, b in cells])
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y")))
-    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
     half = (
         numeric.select(F.posexplode(points).alias("cell", "point"))
         .select("cell", "point.*")
         .where("x IS NOT NULL AND y IS NOT NULL")
         .groupBy("cell")
-        .agg(F.count("*").alias("n_heats"), F.when(varies("x") & varies("y"), bounded).alias("correlation"))
+        .agg(F.count("*").alias("n_heats"), correlation("x", "y").alias("correlation"))
     )
     cell_of = {frozenset(pair): cell for cell, pair in enumerate(cells)}
     grid = [{"column_a": a, "column_b": b, "cell": cell_of[frozenset((a, b))]} for a, b in product(columns, columns)]
@@ -102,6 +103,39 @@ def correlation_matrix(heats: DataFrame, columns: Sequence[str] = CORRELATED_COL
     return matrix.join(half, "cell", "left").drop("cell").fillna(0, ["n_heats"])
 
 
+def carry_over(heats: DataFrame, depth: int = 5) -> DataFrame:
+    """How strongly a heat's end temperature follows that of each of the ``depth`` heats before it.
+
+    This shows how many previous heats are worth having as model inputs.
+    """
+    labels = checkpoint(heats.select(*HEAT, "end_t"))
+    return (
+        with_predecessors(labels, Series.of(labels, UNIT, ["heatid"]), ["end_t"], depth)
+        .select("end_t", F.posexplode("predecessors.end_t").alias("index", "earlier"))
+        .dropna()
+        .groupBy((F.col("index") + 1).alias("heats_back"))
+        .agg(F.count("*").alias("n_heats"), correlation("earlier", "end_t").alias("correlation"))
+    )
+
+
+def gas_curves(readings: DataFrame, heats: DataFrame, max_minutes: int = 20) -> DataFrame:
+    """The good gas readings by minute of the heat, for heats that ended cold, on target and hot.
+
+    Where the curves part, an early warning becomes possible. ``max_minutes`` stands for that many or more.
+    """
+    starts = _labelled(heats).select(*HEAT, "min_time", "status")
+    minute = F.least(F.floor(seconds_between("min_time", "datetime_corrected") / 60), F.lit(max_minutes))
+    return (
+        lookup_join(readings.where(F.col("gas1") != 0), starts, HEAT, spread_by=["id"])
+        .groupBy("status", minute.cast("int").alias("minute"))
+        .agg(
+            F.count("*").alias("n_values"),
+            steady_mean("gas1").alias("mean_gas1"),
+            steady_std("gas1").alias("std_gas1"),
+        )
+    )
+
+
 def linear_trend(heats: DataFrame, x: str = "end_t", y: str = "mean_gas1") -> DataFrame:
     """The least-squares line of ``y`` against ``x`` and its R squared; null unless ``x`` varies."""
     slope = F.when(varies(y), F.regr_slope(y, x)).otherwise(0.0)

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwise.functions.clock import instant
@@ -20,6 +20,12 @@ def up_to(readings: DataFrame, moment: datetime) -> DataFrame:
     return readings.where(F.col("datetime") <= instant(moment.replace(microsecond=0)))
 
 
+def within_days_of(rows: DataFrame, time: str, day: str) -> Column:
+    """Measure which days ``rows`` span, and give a filter on a column ``day`` that prunes partitions to them."""
+    numbers = rows.select(F.unix_date(F.to_date(time)).alias("day")).agg(F.min("day"), F.max("day")).first()
+    return F.col(day).between(*[F.date_from_unix_date(F.lit(number)) for number in numbers])
+
+
 def select_heats(readings: DataFrame, heats: DataFrame) -> DataFrame:
     """All readings of the given heats, once, however often a heat is named."""
     return semi_join(readings, heats, HEAT, spread_by=["id"])

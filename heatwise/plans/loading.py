@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from heatwise.config import PLANT, Plant
 from heatwise.functions.numbers import last_known
+from heatwise.operators.selection import within_days_of
 from heatwise.operators.validation import accepted, check_cells, is_accepted, rejected
 from heatwise.schema import HEAT
 from heatwise.session import checkpoint, materialize
@@ -95,9 +96,8 @@ class KeyedStore:
     def _changes(self, batch: DataFrame) -> DataFrame:
         if not self.table.exists():
             return batch.withColumn("origin", F.lit("inserted"))
-        days = batch.agg(F.min("reading_date"), F.max("reading_date")).first()
         content = F.struct(*READING_VALUES, "origin")
-        stored = self.table.read().where(F.col("reading_date").between(*days))
+        stored = self.table.read().where(within_days_of(batch, "datetime", day="reading_date"))
         origin = F.when(F.col("old.origin") != "inserted", "matched").otherwise("inserted")
         return (
             batch.join(stored.select(*READING_KEY, content.alias("old")), READING_KEY, "left")

@@ -23,6 +23,42 @@ FROM neighbours WHERE gas1 = 0 GROUP BY unit_id, heatid, run
 """
 
 
+def frozen_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch in which the sensor reported one non-zero value five or more times in a row."""
+    return audit.frozen_runs(read_table(spark, data_dir, "measurements"))
+
+
+FROZEN_SENSOR_RUNS_SQL = """
+WITH runs AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY unit_id, heatid ORDER BY datetime, id)
+        - row_number() OVER (PARTITION BY unit_id, heatid, gas1 ORDER BY datetime, id) AS run
+    FROM measurements
+)
+SELECT first(id ORDER BY datetime, id) AS first_id, unit_id, heatid, gas1,
+    min(datetime) AS start_time, max(datetime) AS end_time, count(DISTINCT datetime) AS n_readings
+FROM runs WHERE gas1 <> 0 GROUP BY unit_id, heatid, gas1, run HAVING n_readings >= 5
+"""
+
+
+def recovered_heats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heats that really ran, told apart by the pauses between them even where the heat counter is stuck."""
+    return audit.heat_parts(read_table(spark, data_dir, "measurements"))
+
+
+RECOVERED_HEATS_SQL = """
+WITH paused AS (
+    SELECT *, coalesce(epoch(datetime - lag(datetime) OVER heat) > 300, true) AS begins
+    FROM measurements WINDOW heat AS (PARTITION BY unit_id, heatid ORDER BY datetime, id)
+), parts AS (
+    SELECT *, count(*) FILTER (begins) OVER (PARTITION BY unit_id, heatid ORDER BY datetime, id) AS part_no FROM paused
+)
+SELECT unit_id, heatid, part_no, min(datetime) AS start_time, max(datetime) AS end_time, count(*) AS n_readings,
+    first(end_t ORDER BY datetime, id) FILTER (end_t IS NOT NULL) AS end_t
+FROM parts GROUP BY unit_id, heatid, part_no
+"""
+
+
 def heat_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each converter's heats follow one another in the order of their numbers, without overlap."""
     return audit.heat_sequence_audit(read_table(spark, data_dir, "measurements"))

@@ -91,6 +91,32 @@ FROM ({HEAT_SUMMARY_SQL})
 """
 
 
+def temperature_carry_over(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly a heat's end temperature follows that of each of the five heats before it."""
+    return outcomes.carry_over(_heats(spark, data_dir))
+
+
+TEMPERATURE_CARRY_OVER_SQL = f"""
+WITH heats AS (SELECT *, row_number() OVER (PARTITION BY unit_id ORDER BY heatid) AS place FROM ({HEAT_SUMMARY_SQL}))
+SELECT (heat.place - earlier.place)::INT AS heats_back, count(*) AS n_heats,
+    nullif(corr(heat.end_t, earlier.end_t), 'NaN'::DOUBLE) AS correlation
+FROM heats heat JOIN heats earlier USING (unit_id)
+WHERE heats_back BETWEEN 1 AND 5 AND heat.end_t IS NOT NULL AND earlier.end_t IS NOT NULL GROUP BY ALL
+"""
+
+
+def gas_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the gas develops, minute by minute, in heats that end cold, on target and hot."""
+    return outcomes.gas_curves(read_table(spark, data_dir, "measurements"), _heats(spark, data_dir))
+
+
+GAS_CURVES_SQL = f"""
+SELECT status, least(floor(epoch(datetime_corrected - min_time) / 60), 20)::INT AS minute,
+    count(*) AS n_values, avg(gas1) AS mean_gas1, stddev_samp(gas1) AS std_gas1
+FROM measurements JOIN ({HEAT_SUMMARY_SQL}) USING (unit_id, heatid) WHERE gas1 <> 0 AND status IS NOT NULL GROUP BY ALL
+"""
+
+
 def operating_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price of the restarts and overheating that actually happened, per converter and day."""
     return outcomes.operating_losses(_heats(spark, data_dir))

@@ -11,6 +11,7 @@ from heatwise.operators.running import RowNumber
 from heatwise.operators.selection import up_to
 from heatwise.operators.series import Series
 from heatwise.schema import MEASUREMENTS
+from heatwise.session import small_table
 from heatwise.sources.table import Table
 
 # Where a reading came from. Null unless it was loaded from an uploaded file.
@@ -31,19 +32,22 @@ class MeasurementStore:
         self.table = Table(spark, path, STORED, partition_by=["reading_date"])
 
     def append(self, readings: DataFrame, label: str | None = None) -> None:
-        """Add readings that already have their ids."""
-        unknown = {name: F.lit(None).cast("bigint") for name in PROVENANCE if name not in readings.columns}
-        dated = readings.withColumns({**unknown, "reading_date": F.to_date("datetime")})
-        self.table.append(dated.select(*STORED.names), label)
+        """Add readings that already have their ids, which must lie above all stored ones."""
+        if label not in self.table.labels():
+            if self.table.exists() and not readings.where(F.col("id") <= self.last_id()).isEmpty():
+                raise ValueError("Ids are the order of arrival, so appended ids must exceed the stored ones.")
+            self._write(readings, label)
 
     def insert(self, readings: DataFrame, arrival_order: Sequence[str], label: str | None = None) -> None:
         """Add readings, numbering them on from the greatest stored id in an order that is free of ties."""
-        numbered = Series.of(readings, [], arrival_order).scan(readings, id=RowNumber())
-        self.append(numbered.withColumn("id", F.col("id") + self.last_id()), label)
+        if label not in self.table.labels():
+            numbered = Series.of(readings, [], arrival_order).scan(readings, id=RowNumber())
+            self._write(numbered.withColumn("id", F.col("id") + self.last_id()), label)
 
     def last_id(self) -> int:
-        """The greatest stored id; 0 in an empty store."""
-        return (self.table.read().agg(F.max("id")).first()[0] or 0) if self.table.exists() else 0
+        """The greatest stored id; 0 in an empty store. Ids only rise, so older batches are not read."""
+        greatest = (batch.agg(F.max("id")).first()[0] for batch in self.table.read_newest_first())
+        return next((found for found in greatest if found is not None), 0)
 
     def read(self) -> DataFrame:
         """All readings. A store that was never written is an error."""
@@ -51,9 +55,14 @@ class MeasurementStore:
 
     def read_stored(self) -> DataFrame:
         """All readings with their provenance and day; none if nothing was loaded yet."""
-        return self.table.read() if self.table.exists() else self.table.spark.createDataFrame([], STORED)
+        return self.table.read() if self.table.exists() else small_table(self.table.spark, [], STORED.toDDL())
 
     def read_up_to(self, moment: datetime) -> DataFrame:
         """The history known at ``moment``. The folders of later days are not opened."""
         days = self.table.read().where(F.col("reading_date") <= moment.date())
         return up_to(days, moment).select(*MEASUREMENTS.names)
+
+    def _write(self, readings: DataFrame, label: str | None) -> None:
+        unknown = {name: F.lit(None).cast("bigint") for name in PROVENANCE if name not in readings.columns}
+        dated = readings.withColumns({**unknown, "reading_date": F.to_date("datetime")})
+        self.table.append(dated.select(*STORED.names), label)

@@ -10,7 +10,7 @@ A table has one writer at a time and any number of readers.
 import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -110,6 +110,10 @@ class Table:
         """The rows that were written under ``label``."""
         return self._combine([self._batches()[self.labels().index(label)]])
 
+    def read_newest_first(self) -> Iterator[DataFrame]:
+        """The batches that make up the current content, one by one."""
+        return (self._combine([batch]) for batch in reversed(_live(self._batches())))
+
     def compact(self) -> None:
         """Merge runs of recent batches, so that after n writes a read opens O(log n) of them."""
         while True:
