@@ -20,7 +20,7 @@ from heatwise.operators.features import replay_history
 from heatwise.plans import backtesting, exploration, loading, preparation, serving, training
 from heatwise.plans.deployment import Deployment
 from heatwise.plans.refresh import refresh_heat_summary, refresh_training_table
-from heatwise.session import build_session, scratch_folder
+from heatwise.session import build_session, materialize, scratch_folder
 from heatwise.sources.readers import read_parquet, read_readings
 from heatwise.sources.store import MeasurementStore
 from heatwise.sources.table import Table
@@ -227,6 +227,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     given.spark = spark or build_session(f"heatwise {given.command}")
     if "readings" in given:
         given.readings = read_readings(given.spark, given.source, given.readings, given.plant)
+        if given.source == "database":
+            # Jobs read their input several times, and a live table would change in between.
+            given.readings = materialize(given.readings)
     if "trials" in given:
         shared = TREES[given.trees]
         given.search = Search(tuple(given.vary), shared, given.trials, given.folds, given.objective, given.seed)

@@ -12,7 +12,7 @@ from heatwise.functions.numbers import finite
 # Accepted spellings, and the endings that may follow them but do not count.
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _WHOLE_NUMBER, _ZERO_FRACTION = r"[+-]?[0-9]++", r"\.0++"
-_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 _UTC_OFFSET = r"Z|[+-][0-9]{2}:[0-9]{2}"
 
 

@@ -9,7 +9,7 @@ from heatwise.functions.outcome import status
 from heatwise.operators.heats import backfill_labels, previous_labels
 from heatwise.operators.joins import asof_join
 from heatwise.operators.repair import repair_around, repair_dropouts
-from heatwise.operators.running import First, Lags, Last, Max, Min, Moments, Next, Overall, Running
+from heatwise.operators.running import First, Lags, Last, Max, Min, Moments, Next, Opening, Overall, Running
 from heatwise.operators.selection import current_heat, latest_readings, select_heats
 from heatwise.operators.series import Layout, Series
 from heatwise.operators.splits import holdout_rows
@@ -43,7 +43,7 @@ def prepare_heats(
 
 def running_features(readings: DataFrame, features: FeatureSet = FEATURES) -> DataFrame:
     """For every reading, the inputs that live serving has at that moment. Drop-outs are not repaired."""
-    return _serve(readings, features).select(*IDENTITY, "inputs.*")
+    return _serve(readings, features).select(*IDENTITY, *features.names)
 
 
 def point_in_time_table(readings: DataFrame, plant: Plant = PLANT, features: FeatureSet = FEATURES) -> DataFrame:
@@ -54,13 +54,13 @@ def point_in_time_table(readings: DataFrame, plant: Plant = PLANT, features: Fea
 def measured_points(readings: DataFrame, features: FeatureSet = FEATURES) -> DataFrame:
     """The readings that carry a label of their own, with their running inputs and corrected time."""
     measured = _serve(readings, features).dropna(subset=features.label)
-    return measured.select("id", *HEAT, F.col("datetime_corrected").alias("datetime"), "inputs.*", features.label)
+    return measured.select("id", *HEAT, F.col("datetime_corrected").alias("datetime"), *features.names, features.label)
 
 
 def latest_features(readings: DataFrame, features: FeatureSet = FEATURES) -> DataFrame:
     """Each converter's current model input. Only its current heat goes through the windows."""
     served = _serve(readings, features, only=current_heat(readings))
-    return latest_readings(served).select(*UNIT, "id", "heatid", "datetime", "inputs.*")
+    return latest_readings(served).select(*UNIT, "id", "heatid", "datetime", *features.names)
 
 
 def match_readings(requests: DataFrame, readings: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def asof_features(requests: DataFrame, readings: DataFrame, features: FeatureSet
     served = _serve(readings, features, only=asked_about)
     return (
         Series.of(found, ["matched_id"], ["request_id"])
-        .join(found, served.select(F.col("id").alias("matched_id"), "inputs.*"), "inner")
+        .join(found, served.select(F.col("id").alias("matched_id"), *features.names), "inner")
         .unionByName(matches.where(F.col("matched_id").isNull()), allowMissingColumns=True)
         .select(*matches.columns, *features.names)
     )
@@ -106,7 +106,7 @@ def backtest_features(prepared: DataFrame, plant: Plant = PLANT, features: Featu
     return (
         _serve(history, features)
         .where(F.col("datetime") >= instant(plant.test_from))
-        .select(*IDENTITY, "inputs.*", actual.alias("actual"), status(actual, plant).alias("status"))
+        .select(*IDENTITY, *features.names, actual.alias("actual"), status(actual, plant).alias("status"))
     )
 
 
@@ -125,10 +125,11 @@ def train_serve_skew(readings: DataFrame, features: FeatureSet = FEATURES, toler
     layout, sensor = Layout.of(readings), features.sensor
     first, last = (previous_labels(readings, layout.sequence, choice, features) for choice in ("first", "last"))
     trained = with_whole_heat_inputs(repair_dropouts(readings, layout.unit, sensor), layout.heat, first, features)
-    restored = trained.withColumnRenamed("inputs", "trained").withColumn(sensor, F.col(f"{sensor}_raw"))
+    set_aside = trained.withColumn("trained", F.struct(*features.names)).drop(*features.names)
+    both = with_running_inputs(set_aside.withColumnRenamed(f"{sensor}_raw", sensor), layout.heat, last, features)
 
     def comparison(name: str) -> Column:
-        in_training, live = F.col("trained")[name], F.col("inputs")[name]
+        in_training, live = F.col("trained")[name], F.col(name)
         gap = F.abs(in_training - live)
         return F.struct(
             F.lit(name).alias("feature"),
@@ -139,14 +140,13 @@ def train_serve_skew(readings: DataFrame, features: FeatureSet = FEATURES, toler
             F.max(gap).alias("max_abs_diff"),
         )
 
-    both = with_running_inputs(restored, layout.heat, last, features)
     return both.agg(F.array(*map(comparison, features.names)).alias("all")).select(F.inline("all"))
 
 
 def with_whole_heat_inputs(
     rows: DataFrame, heat: Series, previous: DataFrame, features: FeatureSet = FEATURES
 ) -> DataFrame:
-    """Add the struct ``inputs``, with statistics over each whole heat, and the back-filled ``next_label``."""
+    """Add the model inputs, with statistics over each whole heat, and the back-filled ``next_label``."""
     sensor = features.sensor
     scanned = heat.scan(
         rows,
@@ -170,7 +170,7 @@ def with_running_inputs(
     resume_after: DataFrame | None = None,
     **also: Running,
 ) -> DataFrame:
-    """Add the struct ``inputs``, with statistics over each heat so far, and their sample size ``n_values``.
+    """Add the model inputs, with statistics over each heat so far, and their sample size ``n_values``.
 
     ``resume_after`` continues heats whose beginning is not in ``rows``. It holds, for each, the inputs and
     ``n_values`` of the last reading before them. ``also`` names further columns to compute in the same pass.
@@ -183,8 +183,7 @@ def with_running_inputs(
         _moments=Moments(sensor),
         _max=Max(sensor),
         _min=Min(sensor),
-        # The first value goes by position even if it is null, which the struct protects from being skipped.
-        _first=First(F.struct(F.col(sensor).alias("value"))),
+        _first=Opening(sensor),
         _start=Min("datetime"),
         **also,
     )
@@ -214,9 +213,9 @@ def _with_inputs(scanned: DataFrame, features: FeatureSet, first: Column, last:
         *map(F.col, features.previous),
         seconds_between("_start", "datetime"),
     ]
-    inputs = F.struct(*[value.alias(name) for name, value in zip(features.names, values, strict=True)])
-    return scanned.withColumns({"inputs": inputs, "n_values": moments["n"]}).drop(
-        *features.previous, "_lags", "_moments", "_max", "_min", "_first", "_last", "_start"
+    inputs = dict(zip(features.names, values, strict=True))
+    return scanned.withColumns({**inputs, "n_values": moments["n"]}).drop(
+        "_lags", "_moments", "_max", "_min", "_first", "_last", "_start"
     )
 
 
@@ -233,7 +232,7 @@ def _labelled(rows: DataFrame, plant: Plant, features: FeatureSet) -> DataFrame:
         "id",
         *HEAT,
         F.col("datetime_corrected").alias("datetime"),
-        "inputs.*",
+        *features.names,
         F.col("next_label").alias(features.label),
         status("next_label", plant).alias("status"),
     )

@@ -1,22 +1,16 @@
-"""Summaries and labels of heats, and what a heat can know of the heats before it.
-
-The summaries are plain aggregations, which combine each task's rows before the shuffle, so a huge heat costs
-no more than its share of the scan.
-"""
+"""The labels of heats, their order, and what a heat can know of the heats before it."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatwise.config import FEATURES, PLANT, FeatureSet, Plant
-from heatwise.functions.clock import is_weekend, seconds_between
-from heatwise.functions.numbers import first_known, last_known, steady_mean, steady_std
-from heatwise.functions.outcome import deviation, status
+from heatwise.config import FEATURES, FeatureSet
+from heatwise.functions.numbers import first_known, last_known
 from heatwise.operators.joins import lookup_join, top_rows
-from heatwise.operators.repair import repair_dropouts
 from heatwise.operators.running import Lags, Next, RowNumber
-from heatwise.operators.series import Layout, Series
+from heatwise.operators.series import Series
+from heatwise.operators.summary import heat_summary
 from heatwise.schema import HEAT, READING_ORDER, UNIT
 from heatwise.session import checkpoint
 
@@ -24,45 +18,6 @@ from heatwise.session import checkpoint
 LABEL_CHOICES = {"first": first_known, "last": last_known}
 
 
-def heat_summary(readings: DataFrame, plant: Plant = PLANT) -> DataFrame:
-    """When and how long each heat ran, how its repaired gas behaved and how it ended."""
-    return summarise_repaired(repair_dropouts(readings), plant)
-
-
-def summarise_repaired(repaired: DataFrame, plant: Plant = PLANT, extra: Sequence[Column] = ()) -> DataFrame:
-    """:func:`heat_summary` of readings that are already repaired, with optional further aggregates."""
-    first, last = first_known("gas1", READING_ORDER), last_known("gas1", READING_ORDER)
-    gas = [
-        steady_mean("gas1").alias("mean_gas1"),
-        steady_std("gas1").alias("std_gas1"),
-        F.min("gas1").alias("min_gas1"),
-        F.max("gas1").alias("max_gas1"),
-        first.alias("first_gas1"),
-        last.alias("last_gas1"),
-        # Successive differences telescope, so their mean needs no window.
-        F.try_divide(last - first, F.count("gas1") - 1).alias("mean_diff_gas1"),
-    ]
-    return heat_outcomes(repaired, plant, [*gas, *extra])
-
-
-def heat_outcomes(readings: DataFrame, plant: Plant = PLANT, extra: Sequence[Column] = ()) -> DataFrame:
-    """The timing and outcome columns of :func:`heat_summary`, which need no repair, with further aggregates."""
-    start, end = F.min("datetime_corrected"), F.max("datetime_corrected")
-    heats = readings.groupBy(*HEAT).agg(
-        F.count("*").alias("n_readings"),
-        start.alias("min_time"),
-        end.alias("max_time"),
-        seconds_between(start, end).alias("elapsed"),
-        F.hour(start).alias("start_hour"),
-        F.hour(end).alias("end_hour"),
-        F.dayofmonth(start).alias("day_of_month"),
-        is_weekend(start).alias("is_weekend"),
-        *extra,
-        first_known("end_t", READING_ORDER).alias("end_t"),
-    )
-    return heats.withColumns({"end_t_diff": deviation("end_t", plant), "status": status("end_t", plant)})
-
-
 def backfill_labels(readings: DataFrame, label: str = "end_t", into: str | None = None) -> DataFrame:
     """Give each reading its own label or else the next one of its heat, in place or in the column ``into``."""
     heat = Series.of(readings, HEAT, READING_ORDER)
@@ -116,10 +71,9 @@ def with_previous_labels(heats: DataFrame, sequence: Series, features: FeatureSe
 
 def previous_heats(readings: DataFrame, depth: int = 5) -> DataFrame:
     """For each heat, the end temperature and the first and last gas values of the heats before it."""
-    layout = Layout.of(readings)
-    summary = summarise_repaired(repair_dropouts(readings, layout.unit))
     titles = {"end_t": "previous_end_t", "first_gas1": "previous_first_gas", "last_gas1": "previous_last_gas"}
-    return with_predecessors(summary.select(*HEAT, *titles), layout.sequence, list(titles), depth).select(
+    heats = checkpoint(heat_summary(readings).select(*HEAT, *titles))
+    return with_predecessors(heats, Series.of(heats, UNIT, ["heatid"]), list(titles), depth).select(
         *HEAT,
         *[
             F.get("predecessors", back)[name].alias(f"{title}_{back + 1}")

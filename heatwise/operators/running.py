@@ -10,7 +10,7 @@ from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from heatwise.functions import ColumnLike, as_column
-from heatwise.functions.numbers import first_known, last_known
+from heatwise.functions.numbers import first_known, last_known, sort_key
 
 # Position of a row counted from the end of its block, from 1. Summaries may use this column.
 FROM_END = "_from_end"
@@ -132,6 +132,16 @@ class First(Fold):
         return F.coalesce(carried, own)
 
 
+class Opening(First):
+    """A struct whose ``value`` is that of the series' first row, even if it is null."""
+
+    def over_rows(self, frame: WindowSpec) -> Column:
+        return F.struct(F.first(self.value).over(frame).alias("value"))
+
+    def summary(self, order: Sequence[str]) -> Column:
+        return F.struct(F.min_by(self.value, sort_key(order)).alias("value"))
+
+
 class Last(Fold):
     """The latest non-null value so far: a forward fill."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from heatwise.functions.clock import instant
 from heatwise.operators.heats import backfill_labels
 from heatwise.operators.joins import lookup_join, semi_join, top_rows
-from heatwise.operators.repair import repair_heats
+from heatwise.operators.repair import repair_around
 from heatwise.operators.running import RowNumber
 from heatwise.operators.series import KeySample
 from heatwise.schema import HEAT, READING_ORDER, UNIT
@@ -79,7 +79,8 @@ def draw_heats(rows: DataFrame, n: int, seed: int) -> DataFrame:
 def sample_heats(readings: DataFrame, n: int = 3, seed: int = 2) -> DataFrame:
     """The readings of ``n`` drawn heats, with their gas before and after repair."""
     drawn = checkpoint(draw_heats(readings, n, seed))
-    numbered = lookup_join(repair_heats(readings, drawn), drawn, HEAT, spread_by=["id"])
+    repaired = repair_around(readings, select_heats(readings, drawn))
+    numbered = lookup_join(repaired, drawn, HEAT, spread_by=["id"])
     return numbered.select("id", *HEAT, "datetime", "draw_no", "gas1_raw", "gas1")
 
 

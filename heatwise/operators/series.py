@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import and_, le, lt
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -186,7 +187,7 @@ class KeySample:
         ascending = [(name, "ascending") for name in keys + order]
         sample = self._sample.select(keys + order).sort_by(ascending, null_placement="at_start")
         frame = sample.to_pandas()
-        groups = frame.groupby(keys or [0] * len(frame))[order[0]]
+        groups = frame.groupby(keys or np.zeros(len(frame)))[order[0]]
         place, is_long = groups.cumcount(), groups.transform("size") > UNCUT_BLOCKS * self._stride
         starts = frame[is_long & (place % self._stride == 0)].drop_duplicates().index
         return sample.take(starts[place[starts] > 0].to_numpy()).to_pylist()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from heatwise.config import PLANT, Plant
 from heatwise.operators import outcomes, profile
-from heatwise.operators.heats import heat_summary
+from heatwise.operators.summary import heat_summary
 from heatwise.schema import UNIT
 from heatwise.session import side_by_side
 from heatwise.sources.table import publish

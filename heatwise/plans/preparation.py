@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from heatwise.config import FEATURES, PLANT, FeatureSet, Plant
 from heatwise.operators.features import point_in_time_table, training_table
 from heatwise.operators.splits import split_name, training_rows
-from heatwise.sources.table import publish
+from heatwise.sources.table import Table, publish
 
 
 def prepare(readings: DataFrame, path: str, plant: Plant = PLANT, features: FeatureSet = FEATURES) -> DataFrame:
@@ -22,4 +22,6 @@ def prepare_point_in_time(
 
 def write_splits(prepared: DataFrame, path: str, plant: Plant = PLANT) -> DataFrame:
     """Write a training table with a folder of its own for each ``split_name``, and return it as written."""
-    return publish(prepared.withColumn("split_name", split_name("datetime", plant)), path, ["split_name"])
+    splits = Table(prepared.sparkSession, path, partition_by=["split_name"], gather=False)
+    splits.replace(prepared.withColumn("split_name", split_name("datetime", plant)))
+    return splits.read()

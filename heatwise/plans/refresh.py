@@ -1,103 +1,150 @@
-"""Keeping derived tables up to date with an append-only store, by recomputing only the heats that change.
+"""Keeping derived tables up to date with an append-only store.
 
-Each write is labelled with the greatest id that it covers. Rows and label become visible together, so a
-refresh that is stopped or repeated picks up exactly where the table stands.
+A reading is *settled* once its repaired gas cannot change any more. That holds for all but the drop-outs at the
+end of a converter's series, which still wait for a good reading. A refresh therefore repairs only those and the
+new readings.
+
+Each write is labelled with the greatest id that it covers. Rows and label become visible together, so a refresh
+that is stopped or repeated picks up exactly where the table stands.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatwise.config import FEATURES, PLANT, FeatureSet, Plant
 from heatwise.functions.numbers import first_known
 from heatwise.operators.features import prepare_heats, training_table
-from heatwise.operators.heats import heat_summary, summarise_repaired, with_predecessors, with_previous_labels
+from heatwise.operators.heats import with_predecessors, with_previous_labels
 from heatwise.operators.joins import lookup_join
-from heatwise.operators.repair import repair_heats
-from heatwise.operators.series import Layout
+from heatwise.operators.repair import repair_dropouts
+from heatwise.operators.series import Series
+from heatwise.operators.summary import merge_tallies, summary_columns, tally
 from heatwise.schema import HEAT, READING_ORDER, UNIT
-from heatwise.session import checkpoint
+from heatwise.session import checkpoint, materialize
 from heatwise.sources.table import Table
 
 _THROUGH = "through_"
+_SUMMARY_STATE = ["settled", "last_good_id"]
 
 
 def refresh_heat_summary(readings: DataFrame, path: str, plant: Plant = PLANT) -> DataFrame:
     """Write or update the heat summary at ``path`` and return it.
 
-    ``n_new`` counts a heat's readings that were appended since the table was first written.
+    Each saved row keeps the tally of its heat's settled readings, so an update never reads those again, however
+    long the heat. ``n_new`` counts a heat's readings that were appended since the table was first written.
     """
     table = Table(readings.sparkSession, path, key=HEAT)
 
-    def revise(covered: int) -> DataFrame:
-        stale = _heat_changes(readings, covered, FEATURES).where("gas_changed")
-        n_appended = F.count_if(F.col("id") > covered).alias("n_appended")
-        return (
-            summarise_repaired(repair_heats(readings, stale), plant, [n_appended])
-            .join(table.read().select(*HEAT, "n_new").where("n_new > 0"), HEAT, "left")
-            .withColumn("n_new", F.coalesce("n_new", F.lit(0)) + F.col("n_appended"))
-            .drop("n_appended")
-        )
+    def saved_rows(tallies: DataFrame, n_new: Column) -> DataFrame:
+        whole = tallies.withColumn("whole", merge_tallies(F.col("settled"), F.col("pending"))).select("*", "whole.*")
+        return whole.select(*HEAT, *summary_columns(plant), n_new.cast("bigint").alias("n_new"), *_SUMMARY_STATE)
 
     def build() -> DataFrame:
-        return heat_summary(readings, plant).withColumn("n_new", F.lit(0).cast("bigint"))
+        return saved_rows(_tallies(readings, repair_dropouts(readings)), n_new=F.lit(0))
+
+    def revise(covered: int) -> DataFrame:
+        saved = table.read()
+        ends = _open_ends(readings, saved, covered)
+        kept = F.struct(*_SUMMARY_STATE, (F.col("n_readings") - F.col("n_new")).alias("n_original"))
+        merged = (
+            _tallies(ends, repair_dropouts(ends).where("NOT is_anchor"))
+            .join(saved.select(*HEAT, kept.alias("old")), HEAT, "left")
+            .withColumn("settled", merge_tallies(F.col("old.settled"), F.col("settled")))
+            .withColumn("last_good_id", F.coalesce("last_good_id", "old.last_good_id"))
+        )
+        return saved_rows(merged, n_new=F.col("n_readings") - F.coalesce("old.n_original", F.lit(0)))
 
-    return _refresh(readings, table, build, revise)
+    return _refresh(readings, table, build, revise).drop(*_SUMMARY_STATE)
 
 
 def refresh_training_table(
     readings: DataFrame, path: str, plant: Plant = PLANT, features: FeatureSet = FEATURES
 ) -> DataFrame:
-    """Write or update the training table at ``path`` and return it."""
+    """Write or update the training table at ``path`` and return it.
+
+    A new reading changes the whole-heat statistics on all rows of its heat, so stale heats are rewritten whole.
+    """
+    table, sensor = Table(readings.sparkSession, path, key=["id"]), features.sensor
 
     def revise(covered: int) -> DataFrame:
-        layout = Layout.of(readings)
-        heats = with_previous_labels(_heat_changes(readings, covered, features), layout.sequence, features)
-        heats = with_predecessors(heats, layout.sequence, ["label_changed"], features.n_previous)
-        stale = checkpoint(
-            heats.where(F.col("gas_changed") | F.array_contains("predecessors.label_changed", True))
-        ).select(*HEAT, *features.previous)
-        return prepare_heats(repair_heats(readings, stale, features.sensor), layout.heat, stale, plant, features)
-
-    table = Table(readings.sparkSession, path, key=["id"])
+        heats = checkpoint(_heat_changes(readings, covered, features))
+        fresh = checkpoint(repair_dropouts(_open_ends(readings, heats, covered), "unit", sensor).where("NOT is_anchor"))
+        stale = checkpoint(_stale_heats(heats, fresh, features))
+        rows = lookup_join(readings, stale.select(*HEAT, "first_fresh_id"), HEAT, spread_by=["id"])
+        settled = rows.where(F.col("first_fresh_id").isNull() | (F.col("id") < F.col("first_fresh_id")))
+        repaired_before = settled.where(F.col(sensor) == 0).drop(sensor).join(table.read().select("id", sensor), "id")
+        parts = [fresh, repaired_before, settled.where(F.col(sensor) != 0)]
+        repaired = materialize(reduce(DataFrame.union, [part.select(*readings.columns) for part in parts]))
+        previous = stale.select(*HEAT, *features.previous)
+        return prepare_heats(repaired, Series.of(repaired, HEAT, READING_ORDER), previous, plant, features)
+
     return _refresh(readings, table, lambda: training_table(readings, plant, features), revise)
 
 
 def _refresh(
     readings: DataFrame, table: Table, build: Callable[[], DataFrame], revise: Callable[[int], DataFrame]
 ) -> DataFrame:
-    newest = readings.agg(F.max("id")).first()[0] or 0
     if not table.exists():
-        table.replace(build(), f"{_THROUGH}{newest}")
-    elif (covered := int(table.labels()[-1].removeprefix(_THROUGH))) < newest:
+        table.replace(build(), f"{_THROUGH}{readings.agg(F.max('id')).first()[0] or 0}")
+        return table.read()
+    covered = int(table.labels()[-1].removeprefix(_THROUGH))
+    newest = readings.where(F.col("id") > covered).agg(F.max("id")).first()[0]
+    if newest is not None:
         table.append(revise(covered), f"{_THROUGH}{newest}")
         table.compact()
     return table.read()
 
 
-def _heat_changes(readings: DataFrame, covered: int, features: FeatureSet) -> DataFrame:
-    """What the readings after id ``covered`` do to each heat of the converters that they belong to.
+def _open_ends(readings: DataFrame, heats: DataFrame, covered: int) -> DataFrame:
+    """Of each converter with new readings: those, its unsettled ones and, as ``is_anchor``, the good one before.
 
-    ``gas_changed`` holds for a heat with new readings, and for one whose drop-outs ended the converter's
-    series and may now have a later neighbour. ``label_changed`` holds for a new or relabelled heat, which
-    changes the inputs of the heats after it.
+    ``heats`` gives each heat's ``last_good_id`` up to the id ``covered``.
     """
-    is_old, label = F.col("id") <= covered, first_known(features.label, READING_ORDER)
-    old_label = first_known(F.when(is_old, F.col(features.label)), READING_ORDER)
-    heats = checkpoint(
-        readings.groupBy(*HEAT).agg(
-            label.alias(features.label),
-            (~F.bool_or(is_old) | ~label.eqNullSafe(old_label)).alias("label_changed"),
-            F.max("id").alias("last_id"),
-            F.max(F.when(is_old & (F.col(features.sensor) != 0), F.col("id"))).alias("last_good_id"),
+    anchors = heats.groupBy(*UNIT).agg(F.max("last_good_id").alias("anchor_id"))
+    units = checkpoint(readings.where(F.col("id") > covered).select(*UNIT).distinct().join(anchors, UNIT, "left"))
+    from_id = F.coalesce("anchor_id", F.lit(covered + 1))
+    recent = readings.where(F.col("id") >= units.agg(F.min(from_id)).first()[0])
+    ends = lookup_join(recent, units, UNIT, spread_by=["id"]).where(F.col("id") >= from_id)
+    return checkpoint(ends.select(*readings.columns, F.col("id").eqNullSafe(F.col("anchor_id")).alias("is_anchor")))
+
+
+def _tallies(raw: DataFrame, repaired: DataFrame) -> DataFrame:
+    """Per heat, the tallies of its ``settled`` and its ``pending`` readings, and its converter's last good id."""
+    last_good = raw.where(F.col("gas1") != 0).groupBy(*UNIT).agg(F.max("id").alias("last_good_id"))
+    marked = lookup_join(repaired, last_good, UNIT, spread_by=["id"], how="left")
+    is_pending = F.coalesce(F.col("id") > F.col("last_good_id"), F.lit(False))
+    return (
+        marked.groupBy(*HEAT, "last_good_id", is_pending.alias("is_pending"))
+        .agg(F.struct(*tally()).alias("tally"))
+        .groupBy(*HEAT, "last_good_id")
+        .agg(
+            F.first(F.when(~F.col("is_pending"), F.col("tally")), ignorenulls=True).alias("settled"),
+            F.first(F.when(F.col("is_pending"), F.col("tally")), ignorenulls=True).alias("pending"),
         )
     )
-    units = (
-        heats.groupBy(*UNIT)
-        .agg(F.coalesce(F.max("last_good_id"), F.lit(covered)).alias("settled_id"), F.max("last_id").alias("newest_id"))
-        .where(F.col("newest_id") > covered)
+
+
+def _heat_changes(readings: DataFrame, covered: int, features: FeatureSet) -> DataFrame:
+    """Each heat's label, whether the readings after id ``covered`` add or relabel it, and its last good id before."""
+    is_old, label = F.col("id") <= covered, first_known(features.label, READING_ORDER)
+    old_label = first_known(F.when(is_old, F.col(features.label)), READING_ORDER)
+    return readings.groupBy(*HEAT).agg(
+        label.alias(features.label),
+        (~F.bool_or(is_old) | ~label.eqNullSafe(old_label)).alias("relabelled"),
+        F.max(F.when(is_old & (F.col(features.sensor) != 0), F.col("id"))).alias("last_good_id"),
     )
-    return lookup_join(heats, units, UNIT, spread_by=["heatid"]).select(
-        *HEAT, features.label, "label_changed", (F.col("last_id") > F.col("settled_id")).alias("gas_changed")
+
+
+def _stale_heats(heats: DataFrame, fresh: DataFrame, features: FeatureSet) -> DataFrame:
+    """The heats that hold freshly repaired readings or follow a relabelled heat, with their previous labels."""
+    sequence = Series.of(heats, UNIT, ["heatid"])
+    labelled = with_previous_labels(heats, sequence, features)
+    return (
+        with_predecessors(labelled, sequence, ["relabelled"], features.n_previous)
+        .join(fresh.groupBy(*HEAT).agg(F.min("id").alias("first_fresh_id")), HEAT, "left")
+        .where(F.col("first_fresh_id").isNotNull() | F.array_contains("predecessors.relabelled", True))
+        .select(*HEAT, *features.previous, "first_fresh_id")
     )

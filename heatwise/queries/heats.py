@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatwise.operators import heats, modes
+from heatwise.operators import heats, modes, summary
 from heatwise.queries.features import STATUS_SQL
 from heatwise.queries.repair import REPAIRED_SQL
 from heatwise.sources.readers import read_table
@@ -10,7 +10,7 @@ from heatwise.sources.readers import read_table
 
 def heat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every heat: how its gas behaved, when and how long it ran, and whether it ended on target."""
-    return heats.heat_summary(read_table(spark, data_dir, "measurements"))
+    return summary.heat_summary(read_table(spark, data_dir, "measurements"))
 
 
 HEAT_SUMMARY_SQL = f"""
@@ -90,4 +90,4 @@ FROM measurements JOIN newest USING (unit_id)
 
 def operating_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every heat's operating mode: one of four clusters of duration."""
-    return modes.operating_modes(heats.heat_outcomes(read_table(spark, data_dir, "measurements")))
+    return modes.operating_modes(summary.heat_outcomes(read_table(spark, data_dir, "measurements")))

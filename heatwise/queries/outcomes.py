@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from heatwise.operators import outcomes
-from heatwise.operators.heats import heat_outcomes
+from heatwise.operators.summary import heat_outcomes
 from heatwise.queries.heats import HEAT_SUMMARY_SQL, heat_summary
 from heatwise.queries.profiling import BINS_SQL, BOX_SQL
 from heatwise.sources.readers import read_table

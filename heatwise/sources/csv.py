@@ -23,9 +23,9 @@ def upload_lines(uploads: DataFrame, chunk_lines: int = 2_000) -> DataFrame:
     Files are cut into chunks of lines before they are parsed, so that a long file is shared among tasks.
     """
     lines = F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")
+    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(chunk_lines))
     chunks = F.transform(
-        F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(chunk_lines)),
-        lambda start: F.struct(start.cast("bigint").alias("start"), F.slice("lines", start, chunk_lines).alias("chunk")),
+        starts, lambda start: F.struct(start.alias("start"), F.slice("lines", start, chunk_lines).alias("chunk"))
     )
     chunked = (
         uploads.select("upload_id", "unit_id", lines.alias("lines"))
@@ -36,7 +36,7 @@ def upload_lines(uploads: DataFrame, chunk_lines: int = 2_000) -> DataFrame:
         spread(chunked, "upload_id", "start")
         .select("upload_id", "unit_id", "places", "start", F.posexplode("chunk").alias("index", "line"))
         .where(F.col("line") != "")
-        .withColumns({"line_no": F.col("start") + F.col("index"), "cells": csv_cells("line")})
+        .withColumns({"line_no": F.col("start").cast("bigint") + F.col("index"), "cells": csv_cells("line")})
         .select("upload_id", "line_no", "unit_id", *_named_cells(READING_CELLS))
     )
 

@@ -62,6 +62,8 @@ class Table:
         schema: The declared columns. Without them the files say what they are.
         key: If given, appending is an upsert: of the rows with one key, only the latest is read.
         partition_by: Columns that become subfolders. In a keyed table they must follow from the key.
+        gather: Whether to shuffle each partition's rows together, which saves many small files where there are
+            many partitions.
     """
 
     def __init__(
@@ -71,12 +73,14 @@ class Table:
         schema: StructType | None = None,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        gather: bool = True,
     ):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
         self._key = list(key)
         self._partition_by = list(partition_by)
+        self._gather = gather
 
     @property
     def path(self) -> str:
@@ -140,7 +144,7 @@ class Table:
             check_label(label) if label else "",
             uuid.uuid4().hex[:8],
         )
-        if self._partition_by:
+        if self._partition_by and self._gather:
             # Unlike a repartition, this splits a large partition among tasks and merges small ones.
             rows = rows.hint("rebalance", *self._partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -13,6 +13,9 @@ from heatwise.session import build_session
 from heatwise.sources.readers import read_table
 from tests.made_up import write_awkward_tables
 
+# Sends small tables down the paths meant for huge ones: series cut into blocks, and no lookup broadcast.
+AS_IF_HUGE = {BLOCK_ROWS_SETTING: 3, BROADCAST_ROWS_SETTING: -1, "spark.sql.optimizer.windowGroupLimitThreshold": -1}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -78,7 +81,5 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_huge(configure):
-    """Take the paths meant for huge tables: series cut into blocks, and no lookup broadcast."""
-    configure(BLOCK_ROWS_SETTING, 3)
-    configure(BROADCAST_ROWS_SETTING, -1)
-    configure("spark.sql.optimizer.windowGroupLimitThreshold", -1)
+    for name, value in AS_IF_HUGE.items():
+        configure(name, value)

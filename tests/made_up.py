@@ -121,7 +121,8 @@ def _uploads() -> list[dict]:
         plain,
         "",
         "heatid,datetime,gas1,end_t",
-        '\ufeff"gas1",,note,datetime,heatid\r\n"7,5",,"a ""b""",2023-01-02 03:04:05,1\r\n\r\n8,,\\,2023-01-02 03:04:06,1',
+        '\ufeff"gas1",,note,datetime,heatid\r\n'
+        '"7,5",,"a ""b""",2023-01-02 03:04:05,1\r\n\r\n8,,\\,2023-01-02 03:04:06,1',
         "heatid,datetime,gas2,end_t\n1,2023-01-02 03:04:05,9,1680\n",
         "end_t,gas1,datetime,heatid\n1680,9,2023-02-30 00:00:00,x\nend_t,gas1,datetime,heatid\n,9,2023-01-0",
     ]

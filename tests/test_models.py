@@ -77,10 +77,10 @@ def test_a_tuned_candidate_is_priced_by_its_final_estimates(spark, month_dir, me
 
 def test_training_refits_the_cheapest_trial(spark, awkward_dir):
     trials = models.train_model(spark, awkward_dir, SHORT_SEARCH).orderBy("cv_cost", "trial_no").collect()
-    sizes = ask(f"SELECT [count(*), count(DISTINCT (unit_id, heatid)), var_pop(end_t)] {TRAINING_ROWS_SQL}", awkward_dir)
+    sizes = f"SELECT [count(*), count(DISTINCT (unit_id, heatid)), var_pop(end_t)] {TRAINING_ROWS_SQL}"
     best, other = trials
     assert (best.is_best, other.is_best, other.train_mse) == (True, False, None)
-    assert [best.train_rows, best.train_heats, best.label_variance] == approx(sizes)
+    assert [best.train_rows, best.train_heats, best.label_variance] == approx(ask(sizes, awkward_dir))
     assert best.train_mse <= best.label_variance
 
 
@@ -196,8 +196,8 @@ def test_weekly_versions_beat_the_mean_on_the_following_week(spark, month_dir):
     weeks = models.weekly_retraining(spark, month_dir).orderBy("cutoff_date").collect()
     assert tuple(week.cutoff_date for week in weeks) == models.WEEKLY_CUTOFFS
     for week in weeks:
-        days_after = f"datetime_corrected::DATE - DATE '{week.cutoff_date}'"
-        assert week.test_rows == ask(f"SELECT count(end_t) FROM measurements WHERE {days_after} BETWEEN 0 AND 6", month_dir)
+        in_week = f"datetime_corrected::DATE - DATE '{week.cutoff_date}' BETWEEN 0 AND 6"
+        assert week.test_rows == ask(f"SELECT count(end_t) FROM measurements WHERE {in_week}", month_dir)
         assert week.mse < week.baseline_mse
 
 

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from heatwise.operators.features import training_table
-from heatwise.operators.heats import heat_summary
+from heatwise.operators.summary import heat_summary
 from heatwise.plans import loading, refresh
 from heatwise.plans.exploration import write_report
 from heatwise.plans.preparation import write_splits
@@ -136,6 +136,17 @@ def test_a_refresh_rewrites_only_the_heats_that_change(spark, tmp_path):
         assert set(column(saved.read_batch("through_26"), "heatid", "heatid")) == changed
 
 
+@pytest.mark.parametrize(
+    ("update", "rebuild"),
+    [(refresh.refresh_heat_summary, heat_summary), (refresh.refresh_training_table, training_table)],
+)
+def test_refreshes_in_the_middle_of_outages_add_up_to_a_rebuild(awkward_readings, tmp_path, update, rebuild):
+    outage = column(awkward_readings.where("unit_id = 1 AND gas1 = 0"), "id")
+    for last_id in (outage[1], outage[15], outage[25], 10**16):
+        result = update(awkward_readings.where(F.col("id") <= last_id), tmp_path)
+    assert_same_rows(result.drop("n_new"), rebuild(awkward_readings))
+
+
 def test_each_split_is_a_folder_of_whole_rows(awkward_readings, tmp_path):
     prepared = training_table(awkward_readings)
     assert_same_rows(write_splits(prepared, tmp_path).drop("split_name"), prepared)

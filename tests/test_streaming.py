@@ -78,7 +78,7 @@ def test_live_estimates_equal_scoring_at_once(spark, tmp_path, awkward_readings,
     assert_same_rows(live, score(month_models.load(), running_features(awkward_readings)).select(live.columns))
 
 
-def test_a_request_is_answered_once_though_it_arrives_again(spark, tmp_path, awkward_dir, awkward_readings, month_models):
+def test_a_request_that_arrives_again_is_answered_once(spark, tmp_path, awkward_dir, awkward_readings, month_models):
     requests = read_table(spark, awkward_dir, "prediction_requests")
     job = LiveAnswers(spark, tmp_path, awkward_readings, month_models)
     deliver(job, requests.where("request_id > 30"))
