@@ -21,12 +21,13 @@ from heatwise.plans import backtesting, exploration, loading, preparation, servi
 from heatwise.plans.deployment import Deployment
 from heatwise.plans.refresh import refresh_heat_summary, refresh_training_table
 from heatwise.session import build_session, materialize, scratch_folder
+from heatwise.sources.database import Database
 from heatwise.sources.readers import read_parquet, read_readings
 from heatwise.sources.store import MeasurementStore
 from heatwise.sources.table import Table
 from heatwise.streaming.answers import LiveAnswers
 from heatwise.streaming.features import LiveFeatures, LivePredictions
-from heatwise.streaming.ingest import LiveIngest
+from heatwise.streaming.ingest import LiveFileIngest, LiveIngest, watch_csv_files
 from heatwise.streaming.job import LiveJob, watch_folder
 from heatwise.streaming.monitors import CostMonitor, HeatBoard, StopAlerts
 
@@ -48,6 +49,9 @@ OPTIONS = {
     "output": {"required": True, "help": "folder to write to"},
     "label": {"help": "name of this load; repeating a named load doubles nothing"},
     "unit": {"type": int, "help": "converter of files that have no unit_id column"},
+    "sender": {"type": int, "required": True, "help": "converter that sends the files"},
+    "database": {"required": True, "help": "JDBC address of the plant's database"},
+    "create": {"action": "store_true", "help": "create the measurements table first"},
     "point_in_time": {"action": "store_true", "help": "use the inputs of live serving"},
     "trees": {"choices": TREES, "default": "standard", "help": "size of the ensemble"},
     "seed": {"type": int, "default": 0, "help": "seed of the draws and of the trees"},
@@ -105,6 +109,14 @@ def merge(spark: SparkSession, plant: Plant, raw: str, store: str, quarantine: s
     return loading.KeyedStore(spark, store).merge(rows, Table(spark, quarantine), label, plant)
 
 
+@command
+def export(spark: SparkSession, readings: DataFrame, database: str, create: bool):
+    """Copy to the plant's database the readings that it does not have yet."""
+    if create:
+        Database(database).create_table(spark)
+    Database(database).append(readings)
+
+
 @command
 def prepare(plant: Plant, readings: DataFrame, output: str, point_in_time: bool):
     """Write the training table."""
@@ -172,6 +184,12 @@ def live_ingest(spark: SparkSession, plant: Plant, inbox: str, output: str, ever
     _follow(LiveIngest(spark, output, plant), inbox, every)
 
 
+@command
+def live_ingest_files(spark: SparkSession, plant: Plant, files: str, sender: int, output: str, every: str | None):
+    """Load one converter's CSV files as they appear in a folder."""
+    LiveFileIngest(spark, output, plant).start(watch_csv_files(spark, files, sender), every).awaitTermination()
+
+
 @command
 def live_features(spark: SparkSession, inbox: str, output: str, every: str | None):
     """Keep the inputs of every reading current as readings arrive."""

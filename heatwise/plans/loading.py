@@ -15,7 +15,7 @@ from heatwise.functions.numbers import last_known
 from heatwise.operators.selection import within_days_of
 from heatwise.operators.validation import accepted, check_cells, is_accepted, rejected
 from heatwise.schema import HEAT
-from heatwise.session import checkpoint, materialize
+from heatwise.session import checkpoint, materialized
 from heatwise.sources.csv import upload_lines
 from heatwise.sources.readers import check_csv_files
 from heatwise.sources.store import PROVENANCE, MeasurementStore
@@ -35,10 +35,15 @@ class LoadReport(NamedTuple):
 
 
 def ingest_uploads(
-    uploads: DataFrame, store: MeasurementStore, quarantine: Table, label: str | None = None, plant: Plant = PLANT
+    uploads: DataFrame,
+    store: MeasurementStore,
+    quarantine: Table,
+    label: str | None = None,
+    plant: Plant = PLANT,
+    arrival_order: Sequence[str] = tuple(PROVENANCE),
 ) -> LoadReport:
-    """Append the valid lines of uploaded CSV files, numbered in order of upload and line."""
-    return _load(check_cells(upload_lines(uploads)), PROVENANCE, store, quarantine, label, plant)
+    """Append the valid lines of uploaded CSV files, by default numbered in order of upload and line."""
+    return _load(check_cells(upload_lines(uploads)), arrival_order, store, quarantine, label, plant)
 
 
 def ingest_files(
@@ -81,23 +86,24 @@ class KeyedStore:
 
     def merge(self, raw: DataFrame, quarantine: Table, label: str | None = None, plant: Plant = PLANT) -> LoadReport:
         """Upsert the valid rows of a batch. Only its days are read, and only rows that change are written."""
-        valid, report = _sort_out(check_cells(raw), quarantine, label, plant)
-        if report.inserted:
-            changes = checkpoint(self._changes(_last_versions(valid, "row_id")))
-            if not changes.isEmpty():
-                self.table.append(changes, label)
-                self.table.compact()
+        with materialized(check_cells(raw)) as checked:
+            report = _quarantine_invalid(checked, quarantine, label)
+            changes = checkpoint(self._changes(accepted(checked, plant)))
+        if not changes.isEmpty():
+            self.table.append(changes, label)
+            self.table.compact()
         log.info("Merged %d rows into %s and rejected %d", report.inserted, self.table.path, report.rejected)
         return report
 
     def read(self) -> DataFrame:
         return self.table.read().select(*READING_KEY, *READING_VALUES, "origin")
 
-    def _changes(self, batch: DataFrame) -> DataFrame:
+    def _changes(self, versions: DataFrame) -> DataFrame:
+        batch = _last_versions(versions, "row_id")
         if not self.table.exists():
             return batch.withColumn("origin", F.lit("inserted"))
         content = F.struct(*READING_VALUES, "origin")
-        stored = self.table.read().where(within_days_of(batch, "datetime", day="reading_date"))
+        stored = self.table.read().where(within_days_of(versions, "datetime", day="reading_date"))
         origin = F.when(F.col("old.origin") != "inserted", "matched").otherwise("inserted")
         return (
             batch.join(stored.select(*READING_KEY, content.alias("old")), READING_KEY, "left")
@@ -115,20 +121,19 @@ def _load(
     label: str | None,
     plant: Plant,
 ) -> LoadReport:
-    valid, report = _sort_out(checked, quarantine, label, plant)
-    if report.inserted:
-        store.insert(valid, arrival_order, label)
+    with materialized(checked) as parsed_once:
+        report = _quarantine_invalid(parsed_once, quarantine, label)
+        if report.inserted:
+            store.insert(accepted(parsed_once, plant), arrival_order, label)
     log.info("Inserted %d rows into %s and rejected %d", report.inserted, store.table.path, report.rejected)
     return report
 
 
-def _sort_out(checked: DataFrame, quarantine: Table, label: str | None, plant: Plant) -> tuple[DataFrame, LoadReport]:
-    """Parse once, quarantine the invalid rows and return the valid ones."""
-    checked = materialize(checked)
+def _quarantine_invalid(checked: DataFrame, quarantine: Table, label: str | None) -> LoadReport:
     report = LoadReport(*checked.agg(F.count_if(is_accepted()), F.count_if(~is_accepted())).first())
     if report.rejected:
         quarantine.append(rejected(checked).drop("copy_no"), label)
-    return accepted(checked, plant), report
+    return report
 
 
 def _told_apart(rows: DataFrame) -> DataFrame:

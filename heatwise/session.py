@@ -1,9 +1,9 @@
-"""The Spark session, its shared working folder and running several Spark jobs side by side."""
+"""The Spark session, its shared working folder, and control over when and where rows are computed."""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from heatwise.sources.folder import Folder
+from heatwise.sources.folder import ScratchFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -51,9 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared one. It lasts until the application ends."""
-    folder = Folder(spark, f"{shared_folder(spark)}/heatwise-{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.path
+    return ScratchFolder(spark, shared_folder(spark), purpose).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -64,9 +62,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that later passes over a large table prune and filter."""
-    path = f"{scratch_folder(rows.sparkSession, 'rows')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _through_parquet(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a ``with`` block, so that a job that runs for months fills no disk."""
+    with closing(ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession), "rows")) as folder:
+        yield _through_parquet(rows, folder.path)
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
@@ -92,3 +95,8 @@ def side_by_side(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -1,5 +1,7 @@
 """The few folder operations that jobs need, on any file system that Spark can write to."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 FINISHED_MARK = "_SUCCESS"
@@ -14,13 +16,6 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._root):
-            raise FileExistsError(self.path)
-        self._files.mkdirs(self._root)
-        self._files.deleteOnExit(self._root)
-
     def mark_finished(self) -> None:
         """Leave the mark that Spark leaves after a complete write."""
         self._files.create(self._hadoop_path(self._root, FINISHED_MARK)).close()
@@ -29,3 +24,16 @@ class Folder:
         """The sorted names of the completely written subfolders that start with ``prefix``."""
         marks = self._files.globStatus(self._hadoop_path(self._root, f"{prefix}*/{FINISHED_MARK}"))
         return sorted(mark.getPath().getParent().getName() for mark in marks or [])
+
+
+class ScratchFolder(Folder):
+    """A new, uniquely named folder inside ``parent``. It is removed on ``close``, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/heatwise-{purpose}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def close(self) -> None:
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

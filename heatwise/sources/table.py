@@ -128,7 +128,7 @@ class Table:
             self._write(self._combine(recent), batches, recent[-1].label, recent[0].replaces_from)
 
     def superseded(self) -> list[str]:
-        """Folders that new readers no longer use, for the site's retention policy to clear away."""
+        """Folders that new readers no longer use. A retention policy may clear them, which frees their labels."""
         batches = self._batches()
         live = set(_live(batches))
         return [f"{self.path}/{batch.folder}" for batch in batches if batch not in live]

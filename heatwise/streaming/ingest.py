@@ -1,19 +1,32 @@
 """Loading CSV exports as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heatwise.config import PLANT, Plant
 from heatwise.plans.loading import ingest_uploads
 from heatwise.schema import CSV_UPLOADS
-from heatwise.sources.store import MeasurementStore
+from heatwise.sources.store import PROVENANCE, MeasurementStore
 from heatwise.sources.table import Table
 from heatwise.streaming.job import LiveJob
 
 
+def watch_csv_files(spark: SparkSession, path: str, unit_id: int) -> DataFrame:
+    """The CSV files that one converter drops into a folder, as a stream of uploads identified by their paths."""
+    return spark.readStream.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("upload_id"),
+        F.lit(unit_id).cast("bigint").alias("unit_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.col("value").alias("file_text"),
+    )
+
+
 class LiveIngest(LiveJob):
     """Turns a stream of uploads into a measurement ``store`` and a ``quarantine`` of invalid lines."""
 
     input_schema = CSV_UPLOADS
+    arrival_order = PROVENANCE
 
     def __init__(self, spark: SparkSession, folder: str, plant: Plant = PLANT):
         super().__init__(spark, folder)
@@ -23,9 +36,15 @@ class LiveIngest(LiveJob):
         self.table = self.store.table
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
-        ingest_uploads(rows, self.store, self.quarantine, label, self.plant)
+        ingest_uploads(rows, self.store, self.quarantine, label, self.plant, self.arrival_order)
         self.table.compact()
         self.quarantine.compact()
 
     def read(self) -> DataFrame:
         return self.store.read_stored()
+
+
+class LiveFileIngest(LiveIngest):
+    """:class:`LiveIngest` for :func:`watch_csv_files`. Its ids say nothing of order, so time orders each batch."""
+
+    arrival_order = ["datetime", *PROVENANCE]

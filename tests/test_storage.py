@@ -16,7 +16,7 @@ from heatwise.plans import loading, refresh
 from heatwise.plans.exploration import write_report
 from heatwise.plans.preparation import write_splits
 from heatwise.queries import heats, outcomes, profiling
-from heatwise.session import scratch_folder
+from heatwise.session import materialized, scratch_folder
 from heatwise.sources.csv import write_csv
 from heatwise.sources.database import Database
 from heatwise.sources.readers import read_readings
@@ -72,7 +72,10 @@ def test_replacing_deletes_nothing(spark, tmp_path):
 def test_scratch_folders_lie_in_the_shared_folder(spark, configure, tmp_path):
     configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     configure("spark.checkpoint.dir", tmp_path)
-    assert Path(scratch_folder(spark, "test")).parent == tmp_path
+    lasting = Path(scratch_folder(spark, "test"))
+    with materialized(spark.range(3)) as rows:
+        assert (rows.count(), len(list(tmp_path.iterdir()))) == (3, 2)
+    assert list(tmp_path.iterdir()) == [lasting]
 
 
 def test_ingest_accounts_for_every_line(spark, store, quarantine):
@@ -97,6 +100,12 @@ def test_appending_leaves_stored_files_alone(spark, store, quarantine):
     assert store.read().orderBy("id").select("id", "gas1").collect() == [(40, 9), (41, 1), (42, 2), (43, 2)]
 
 
+def test_ids_that_are_not_new_are_refused(spark, store):
+    store.append(table(spark, "measurements", [reading(40, 1, at(0), 9)]))
+    with pytest.raises(ValueError, match="exceed"):
+        store.append(table(spark, "measurements", [reading(40, 1, at(1), 9)]))
+
+
 def test_history_is_read_without_opening_later_days(spark, store):
     times = [datetime(2023, 1, 2, 0, 0, 2), datetime(2023, 1, 2, 0, 0, 2, 500), datetime(2023, 1, 3)]
     store.append(table(spark, "measurements", [reading(id, 1, time, 9) for id, time in enumerate(times)]))

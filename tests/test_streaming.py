@@ -14,7 +14,7 @@ from heatwise.sources.readers import read_table
 from heatwise.sources.table import Table
 from heatwise.streaming.answers import LiveAnswers
 from heatwise.streaming.features import LiveFeatures, LivePredictions
-from heatwise.streaming.ingest import LiveIngest
+from heatwise.streaming.ingest import LiveFileIngest, LiveIngest, watch_csv_files
 from heatwise.streaming.job import watch_folder
 from heatwise.streaming.monitors import HeatBoard
 from tests.compare import assert_same_rows, column, run_sql
@@ -56,6 +56,16 @@ def test_a_crash_after_a_write_loses_and_doubles_nothing(
     assert_same_rows(restarted.read().select(expected.column_names), expected)
 
 
+def test_csv_files_load_once_as_they_appear(spark, tmp_path):
+    (drop := tmp_path / "drop").mkdir()
+    job = LiveFileIngest(spark, tmp_path)
+    for seconds in ([3, 1, 2], [0]):
+        for second in seconds:
+            (drop / f"export {second}.csv").write_text(f"gas1,heatid,datetime\r\n{second},1,{at(second)}\r\n")
+        job.start(watch_csv_files(spark, str(drop), unit_id=4)).awaitTermination()
+    assert column(job.read(), "gas1") == [1, 2, 3, 0]
+
+
 def test_a_batch_rewrites_only_the_rows_that_it_changes(spark, tmp_path):
     history = [reading(id, 10 * (id // 3), at(id), 8 + id % 5, 1600 + id if id % 3 == 1 else None) for id in range(24)]
     batches = {
