@@ -44,7 +44,7 @@ def upload_lines(uploads: DataFrame, chunk_lines: int = 2_000) -> DataFrame:
 def read_csv_lines(spark: SparkSession, path: str, names: Sequence[str] = EXPORT_CELLS) -> DataFrame:
     """The named cells of the data lines of headed CSV files, with the ``file`` they came from.
 
-    Each file may order its columns differently. Large files are split among tasks.
+    Each file may order its columns differently and may repeat its header line. Large files are split among tasks.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
