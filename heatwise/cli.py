@@ -32,6 +32,7 @@ from heatwise.streaming.job import LiveJob, watch_folder
 from heatwise.streaming.monitors import CostMonitor, HeatBoard, StopAlerts
 
 TREES = {"standard": STANDARD, "baseline": BASELINE, "compact": COMPACT}
+STAGES = ["load", "train", "serve"]
 MONITORS = {"heats": HeatBoard, "alerts": StopAlerts, "costs": CostMonitor}
 
 # A command takes the options that its function names as parameters.
@@ -59,6 +60,7 @@ OPTIONS = {
     "folds": {"type": int, "default": 2, "help": "number of cross-validation folds"},
     "vary": {"nargs": "+", "choices": SETTING_DRAWS, "default": ["max_depth"], "help": "settings to search"},
     "objective": {"choices": ["cv_cost", "cv_mse"], "default": "cv_cost", "help": "what the search minimises"},
+    "stages": {"nargs": "+", "choices": STAGES, "default": STAGES, "help": "stages to run; by default all"},
     "cutoffs": {"nargs": "+", "type": date.fromisoformat, "required": True, "help": "days on which to retrain"},
     "every": {"help": "keep running at this interval, such as '30 seconds'; by default, catch up and stop"},
     "what": {"choices": MONITORS, "required": True, "help": "which monitor to run"},
@@ -172,10 +174,17 @@ def predict(spark: SparkSession, requests: str, readings: DataFrame, model: str,
 
 
 @command
-def deploy(spark: SparkSession, plant: Plant, uploads: str, requests: str, output: str, search: Search):
-    """Run ingest, train and predict in one folder, resuming after the last finished stage."""
-    inputs = read_parquet(spark, uploads, schema.CSV_UPLOADS), read_parquet(spark, requests, schema.PREDICTION_REQUESTS)
-    return Deployment(spark, output, plant).run(*inputs, search).groupBy("outcome").count()
+def deploy(
+    spark: SparkSession, plant: Plant, uploads: str, requests: str, output: str, stages: list[str], search: Search
+):
+    """Load, train and serve in one folder, resuming after the last finished stage."""
+    deployment = Deployment(spark, output, plant)
+    if "load" in stages:
+        deployment.load(read_parquet(spark, uploads, schema.CSV_UPLOADS))
+    if "train" in stages:
+        deployment.train(search)
+    if "serve" in stages:
+        deployment.serve(read_parquet(spark, requests, schema.PREDICTION_REQUESTS))
 
 
 @command

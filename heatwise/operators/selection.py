@@ -20,10 +20,10 @@ def up_to(readings: DataFrame, moment: datetime) -> DataFrame:
     return readings.where(F.col("datetime") <= instant(moment.replace(microsecond=0)))
 
 
-def within_days_of(rows: DataFrame, time: str, day: str) -> Column:
-    """Measure which days ``rows`` span, and give a filter on a column ``day`` that prunes partitions to them."""
+def day_span(rows: DataFrame, time: str) -> list[Column]:
+    """The first and the last day of ``rows``, as literals with which a filter can skip partitions."""
     numbers = rows.select(F.unix_date(F.to_date(time)).alias("day")).agg(F.min("day"), F.max("day")).first()
-    return F.col(day).between(*[F.date_from_unix_date(F.lit(number)) for number in numbers])
+    return [F.date_from_unix_date(F.lit(number)) for number in numbers]
 
 
 def select_heats(readings: DataFrame, heats: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from heatwise.schema import HEAT, READING_ORDER, UNIT
 from heatwise.session import computed_once
 
 BLOCK_ROWS_SETTING = "spark.heatwise.blockRows"
-DEFAULT_BLOCK_ROWS = 100_000
+DEFAULT_BLOCK_ROWS = 25_000
 
 # Blocks grow beyond the setting rather than exceed these numbers. That bounds the collected sample at about a
 # million rows and the broadcast summaries at twice MAX_BLOCKS rows, whatever the size of the table.

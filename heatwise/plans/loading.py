@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from heatwise.config import PLANT, Plant
 from heatwise.functions.numbers import last_known
-from heatwise.operators.selection import within_days_of
+from heatwise.operators.selection import day_span
 from heatwise.operators.validation import accepted, check_cells, is_accepted, rejected
 from heatwise.schema import HEAT
 from heatwise.session import checkpoint, materialized
@@ -103,7 +103,7 @@ class KeyedStore:
         if not self.table.exists():
             return batch.withColumn("origin", F.lit("inserted"))
         content = F.struct(*READING_VALUES, "origin")
-        stored = self.table.read().where(within_days_of(versions, "datetime", day="reading_date"))
+        stored = self.table.read().where(F.col("reading_date").between(*day_span(versions, "datetime")))
         origin = F.when(F.col("old.origin") != "inserted", "matched").otherwise("inserted")
         return (
             batch.join(stored.select(*READING_KEY, content.alias("old")), READING_KEY, "left")

@@ -13,9 +13,9 @@ from heatwise.schema import TABLES
 def run_sql(sql: str, data_dir: str, **results: DataFrame) -> pa.Table:
     """Run DuckDB SQL over a folder of tables and over the named Spark results."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name, schema in TABLES.items():
             if (path := Path(data_dir, f"{name}.parquet")).exists():
-                connection.read_parquet(str(path)).create_view(name)
+                connection.read_parquet(str(path)).select(*schema.names).create_view(name)
         for name, result in results.items():
             connection.register(name, result.toArrow())
         return connection.sql(sql).to_arrow_table()

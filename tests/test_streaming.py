@@ -1,5 +1,7 @@
 """Live jobs give the batch result, whatever the batches and wherever they are interrupted."""
 
+import json
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -18,7 +20,7 @@ from heatwise.streaming.ingest import LiveFileIngest, LiveIngest, watch_csv_file
 from heatwise.streaming.job import watch_folder
 from heatwise.streaming.monitors import HeatBoard
 from tests.compare import assert_same_rows, column, run_sql
-from tests.made_up import at, reading, table
+from tests.made_up import at, reading, request, table
 
 
 def deliver(job, rows=None) -> None:
@@ -96,6 +98,17 @@ def test_a_request_that_arrives_again_is_answered_once(spark, tmp_path, awkward_
     assert_same_rows(job.read(), answer_requests(requests, awkward_readings, month_models, f"{tmp_path}/at_once"))
 
 
+def test_a_request_finds_a_reading_from_days_before(spark, tmp_path, month_models):
+    hour = 3600
+    times = [0, 5, 3 * hour, 100 * hour + 30, 100 * hour + 90, 200 * hour]
+    history = table(spark, "measurements", [reading(id, 1, at(time), 9) for id, time in enumerate(times)])
+    asked = [json.dumps({"gas1": 1, "heatid": 1, "datetime": str(at(100 * hour + s))}) for s in (0, 60, 2 * hour)]
+    job = LiveAnswers(spark, tmp_path, history, month_models)
+    deliver(job, table(spark, "prediction_requests", [request(-1, "not JSON")]))
+    deliver(job, table(spark, "prediction_requests", [request(*numbered) for numbered in enumerate(asked)]))
+    assert column(job.read(), "matched_id", by="request_id") == [None, 2, 3, 4]
+
+
 def test_live_jobs_refuse_to_start_without_a_model(spark, tmp_path, awkward_readings):
     empty = ModelStore(spark, f"{tmp_path}/model")
     with pytest.raises(ModelNotFoundError):
