@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatwise.functions import ColumnLike, as_column
-from heatwise.functions.numbers import sort_key
 from heatwise.operators.joins import lookup_join
-from heatwise.operators.running import before, next_known, so_far
+from heatwise.operators.running import Last, Next, RowNumber
 from heatwise.operators.series import Series
 from heatwise.schema import HEAT, READING_ORDER, UNIT
 from heatwise.session import checkpoint
@@ -61,66 +60,29 @@ def repair_around(readings: DataFrame, wanted: DataFrame, sensor: str = "gas1")
 def interpolate(rows: DataFrame, series: Series, name: str) -> DataFrame:
     """Fill the nulls of a column linearly, by row position, between the known values around them.
 
-    Each row is given the number of nulls up to it. Between two known values that count rises by one per
-    row, so it measures how far into a gap a row lies and how long the gap is.
+    Where series are long, one light pass over the blocks picks out the gaps and the rows next to them, and only
+    those are interpolated. The known values then come straight from the source, so later steps can read the
+    result several times without repeating the shuffle.
     """
-    value, window = F.col(name), series.row_window
-    n_nulls = F.count_if(value.isNull()).over(so_far(window))
-    left = F.last("_anchor", ignorenulls=True).over(so_far(window))
-    right = next_known("_anchor", window)
-    tagged = series.tag(rows)
-    if series.cuts:
-        tagged = series.attach(tagged, _anchors_around_blocks(rows, series, name))
-        n_nulls = n_nulls + F.coalesce("_nulls_before", F.lit(0))
-        left, right = F.coalesce(left, "_left"), F.coalesce(right, "_right")
-
-    anchored = (
-        tagged.withColumn("_n_nulls", n_nulls)
-        .withColumn("_anchor", _anchor(F.col("_n_nulls"), value))
-        .withColumns({"_left": left, "_right": right})
-    )
-    start, end = F.col("_left.value"), F.col("_right.value")
-    steps_taken = F.col("_n_nulls") - F.col("_left.n_nulls")
-    steps = F.col("_right.n_nulls") - F.col("_left.n_nulls") + 1
-    filled = F.coalesce(value, start + (end - start) * steps_taken / steps, start)
-    return anchored.withColumn(name, filled).select(*rows.columns)
-
-
-def _anchor(n_nulls: Column, value: Column) -> Column:
-    return F.when(value.isNotNull(), F.struct(n_nulls.alias("n_nulls"), value.alias("value")))
-
-
-def _anchors_around_blocks(rows: DataFrame, series: Series, name: str) -> DataFrame:
-    """For each block, the nulls before it and the nearest anchor on either side. No rows are shuffled."""
-    long_rows = series.long_rows(rows)
-    place = sort_key(series.order)
-    known_place = F.when(F.col(name).isNotNull(), place)
-    edges = series.summarise(
-        long_rows,
-        _first=F.struct(F.min(known_place).alias("place"), F.min_by(name, known_place).alias("value")),
-        _last=F.struct(F.max(known_place).alias("place"), F.max_by(name, known_place).alias("value")),
-    )
-    edges = checkpoint(edges)
-    nulls = (
-        series.attach(long_rows.where(F.col(name).isNull()), edges)
-        .groupBy(*series.partition)
-        .agg(
-            F.count("*").alias("in_block"),
-            F.count_if(place < F.col("_first.place")).alias("before_first"),
-            F.count_if(place < F.col("_last.place")).alias("before_last"),
-        )
-    )
-    blocks, offset = series.block_window, F.col("_nulls_before")
-    return checkpoint(
-        edges.join(nulls, series.partition, "left")
-        .fillna(0, ["in_block", "before_first", "before_last"])
-        .withColumn("_nulls_before", F.sum("in_block").over(so_far(blocks)) - F.col("in_block"))
-        .withColumn("_first", _anchor(offset + F.col("before_first"), F.col("_first.value")))
-        .withColumn("_last", _anchor(offset + F.col("before_last"), F.col("_last.value")))
-        .select(
-            *series.partition,
-            offset,
-            F.last("_last", ignorenulls=True).over(before(blocks)).alias("_left"),
-            next_known("_first", blocks).alias("_right"),
-        )
-    )
+    flagged = rows.withColumn("_is_gap", F.col(name).isNull())
+    if not series.cuts:
+        return _fill(flagged, series, name).select(*rows.columns)
+
+    is_gap, window = F.col("_is_gap"), series.row_window
+    payload = [column for column in rows.columns if column not in (*series.keys, *series.order, name)]
+    slim = flagged.withColumns({column: F.when(is_gap, F.col(column)) for column in payload})
+    # The first and last row of a block count too, since a gap may lie just across the border.
+    near_gap = is_gap | F.lag(name).over(window).isNull() | F.lead(name).over(window).isNull()
+    outline = checkpoint(series.tag(slim).withColumn("_near", near_gap).where("_near").select(*flagged.columns))
+    filled = _fill(outline, Series.of(outline, series.keys, series.order), name).where(is_gap)
+    return rows.where(F.col(name).isNotNull()).union(checkpoint(filled.select(*rows.columns)))
+
+
+def _fill(rows: DataFrame, series: Series, name: str) -> DataFrame:
+    value, place = F.col(name), F.col("_place")
+    anchor = F.when(value.isNotNull(), F.struct(place.alias("place"), value.alias("value")))
+    numbered = series.scan(rows, _place=RowNumber()).withColumn("_anchor", anchor)
+    left, right = F.col("_left"), F.col("_right")
+    rise = (right["value"] - left["value"]) * (place - left["place"]) / (right["place"] - left["place"])
+    anchored = series.scan(numbered, _left=Last("_anchor"), _right=Next("_anchor"))
+    return anchored.withColumn(name, F.coalesce(value, left["value"] + rise, left["value"]))

@@ -9,7 +9,7 @@ stuck counter turns a large share of the table into one heat. A :class:`Series`
 3. Each block of a cut series is reduced to one summary row. A window over those few rows gives what each
    block inherits from the others, and that is broadcast back.
 
-Series that fit one block skip the last step, and so does a table without long series. The cuts only
+Short series skip the last step, and so does a table without long series. The cuts only
 decide how the work is spread: any cuts give the same result.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from heatwise.operators.running import FROM_END, Running
+from heatwise.operators.running import FROM_END, Running, whole
 from heatwise.schema import HEAT, READING_ORDER, UNIT
 from heatwise.session import computed_once
 
@@ -86,11 +86,6 @@ class Series:
         """The rows of a block, in order."""
         return Window.partitionBy(*self.partition).orderBy(*self.order)
 
-    @property
-    def block_window(self) -> WindowSpec:
-        """The block summaries of a series, in order."""
-        return Window.partitionBy(*self.keys).orderBy(self.block)
-
     def scan(self, rows: DataFrame, seeds: DataFrame | None = None, **columns: Running) -> DataFrame:
         """Add running columns, as if each series were one window partition.
 
@@ -102,7 +97,7 @@ class Series:
         """
         scanned = self.tag(rows).withColumns({name: op.within(self.row_window) for name, op in columns.items()})
         if self.cuts:
-            scanned = _inherit(scanned, self._carries(rows, columns), self.attach, columns)
+            scanned = _inherit(scanned, self._carries(rows, columns), self._attach, columns)
         return scanned if seeds is None else _inherit(scanned, seeds, self.join, columns)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
@@ -120,30 +115,24 @@ class Series:
             return rows
         return computed_once(self._count_cuts(rows, [*self.keys, *self.order], le, self.block), self.block)
 
-    def long_rows(self, rows: DataFrame) -> DataFrame:
-        """Tagged rows that include all those of the cut series. The filter reaches the file scan."""
-        return self.tag(rows.where(self._may_be_cut))
-
-    def summarise(self, long_rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """One row for each block of the series that have several: at most two rows per cut."""
+    def _carries(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """What each block of a cut series inherits: at most two rows per cut. Other series are not read."""
+        # Catalyst drops this window, and its shuffle, unless a summary uses it.
+        backwards = Window.partitionBy(*self.partition).orderBy(*map(F.desc, self.order))
+        blocks = Window.partitionBy(*self.keys).orderBy(self.block)
         return (
-            long_rows.groupBy(*self.partition)
-            .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
-            .withColumn("_n_blocks", F.count("*").over(Window.partitionBy(*self.keys)))
+            self.tag(rows.where(self._may_be_cut))
+            .withColumn(FROM_END, F.row_number().over(backwards))
+            .groupBy(*self.partition)
+            .agg(*[op.summary(self.order).alias(name) for name, op in columns.items()])
+            .withColumns({name: op.carry(name, blocks) for name, op in columns.items()})
+            .withColumn("_n_blocks", F.count("*").over(whole(blocks)))
             .where(F.col("_n_blocks") > 1)
             .drop("_n_blocks")
         )
 
-    def attach(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
-        """Broadcast columns derived from :meth:`summarise` to the rows of their blocks."""
-        return self.tag(rows).join(F.broadcast(summaries), self.partition, "left")
-
-    def _carries(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        # Catalyst drops this window, and its shuffle, unless a summary uses it.
-        backwards = Window.partitionBy(*self.partition).orderBy(*map(F.desc, self.order))
-        numbered = self.long_rows(rows).withColumn(FROM_END, F.row_number().over(backwards))
-        summaries = self.summarise(numbered, **{name: op.summary(self.order) for name, op in columns.items()})
-        return summaries.withColumns({name: op.carry(name, self.block_window) for name, op in columns.items()})
+    def _attach(self, rows: DataFrame, carries: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(carries), self.partition, "left")
 
     @cached_property
     def _may_be_cut(self) -> Column:
@@ -151,18 +140,19 @@ class Series:
         return reduce(and_, tests, F.lit(True))
 
     def _count_cuts(self, rows: DataFrame, names: list[str], precedes: Comparison, into: str) -> DataFrame:
-        """Count the cuts whose named columns precede those of each row.
+        """Count the cuts whose named columns precede those of each row; 0 where its series is not cut.
 
         This is a binary search with one projection per bit of the count, which keeps it in generated code.
         """
         layout = ArrayType(StructType([self.types[name] for name in names]))
-        position, count = F.struct(*names), F.lit(0)
+        rows = rows.withColumn("_position", F.when(self._may_be_cut, F.struct(*names)))
+        position, count = F.col("_position"), F.lit(0)
         for bit in reversed(range(max(len(self.cuts), 1).bit_length())):
             pivots = [{name: cut[name] for name in names} for cut in self.cuts[2**bit - 1 :: 2 ** (bit + 1)]]
             pivot = F.get(F.from_json(F.lit(json.dumps(pivots, default=_iso_text)), layout), count)
             rows = rows.withColumn(into, count * 2 + F.when(precedes(pivot, position), 1).otherwise(0))
             count = F.col(into)
-        return rows
+        return rows.drop("_position")
 
 
 class KeySample:

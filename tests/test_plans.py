@@ -38,7 +38,9 @@ def test_tails_are_trimmed_before_the_shuffle(spark, small_dir, plan):
 
 
 @pytest.mark.parametrize("query", [features.running_features, heats.heat_summary, audit.late_readings])
-def test_no_window_over_readings_spans_a_whole_long_series(spark, awkward_dir, as_if_huge, plan, query):
+def test_no_window_over_readings_spans_a_whole_long_series(spark, awkward_dir, as_if_huge, plan, monkeypatch, query):
+    # A checkpoint would hide the windows before it from the plan.
+    monkeypatch.setattr("heatwise.operators.repair.checkpoint", lambda rows: rows)
     windows = re.findall(r"windowspecdefinition\(([^()]*\bid#[^()]*)", plan(query(spark, awkward_dir)))
     assert windows and all("_block_" in window for window in windows)
 
