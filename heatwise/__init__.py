@@ -1,4 +1,4 @@
-"""Heatwise: Spark jobs that estimate and audit the end temperature of steel-converter heats."""
+"""Heatwise: Spark jobs that estimate and audit the end temperature of converter heats."""
 
 from heatwise.config import FeatureSet, Plant
 

@@ -1,12 +1,14 @@
 """Boosted regression trees on Spark ML, packaged with their input list and their handling of nulls."""
 
+import json
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatwise.config import FEATURES, FeatureSet
@@ -18,7 +20,11 @@ MIN_TASK_ROWS, MAX_TASK_ROWS = 10_000, 2_000_000
 # Positions in a fitted pipeline, which first fills nulls, then assembles the inputs and then applies the trees.
 INPUTS_STAGE, TREES_STAGE = 1, 2
 
-_FILLED, _VECTOR, _ESTIMATE = "_filled_", "_input_vector", "_estimate"
+INPUT_VECTOR = "_input_vector"
+# From this depth on, shipping the trees grown since the last checkpoint with every task costs more than a checkpoint.
+DEEP_TREES = 8
+
+_FILLED, _ESTIMATE, _SETTINGS_NOTE = "_filled_", "_estimate", " -- settings: "
 
 
 @dataclass(frozen=True)
@@ -34,6 +40,8 @@ class TreeSettings:
         min_leaf_rows: Fewest rows in a leaf.
         n_bins: Number of quantile bins per input.
         seed: Seed of all sampling.
+        n_tasks: Tasks that share the rows, unless each would get under ``MIN_TASK_ROWS`` or over ``MAX_TASK_ROWS``.
+            Spark samples per task, so this changes the trees as the seed does. The size of the cluster does not.
     """
 
     n_trees: int = 100
@@ -44,6 +52,7 @@ class TreeSettings:
     min_leaf_rows: int = 1
     n_bins: int = 64
     seed: int = 0
+    n_tasks: int = 8
 
 
 STANDARD = TreeSettings()
@@ -53,28 +62,35 @@ BASELINE = TreeSettings(n_trees=500, max_depth=10, learning_rate=0.01)
 COMPACT = TreeSettings(n_trees=8, max_depth=4, learning_rate=0.6, colsample=0.5, n_bins=32)
 
 
+def place_examples(
+    rows: DataFrame, n_rows: int, settings: TreeSettings, features: FeatureSet = FEATURES, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Lay out ``n_rows`` rows once for any number of fits on parts of them.
+
+    The result has the id, the inputs, their ``INPUT_VECTOR`` and the columns in ``keep``. Placing rows by id
+    spreads even a huge heat evenly, and gives the same tasks however the rows were stored.
+    """
+    if n_rows == 0:
+        raise ValueError("There are no labelled rows to train on.")
+    n_tasks = max(min(settings.n_tasks, math.ceil(n_rows / MIN_TASK_ROWS)), math.ceil(n_rows / MAX_TASK_ROWS))
+    placed = rows.select("id", *features.names, *keep).repartition(n_tasks, "id").sortWithinPartitions("id")
+    assembled = PipelineModel(_input_stages(features.names, settings)).transform(placed)
+    # Without the checkpoint, each of the many passes would ship the whole query plan with its tasks.
+    return checkpoint(assembled.select(*placed.columns, INPUT_VECTOR))
+
+
 def fit_regressor(
     rows: DataFrame,
     settings: TreeSettings = STANDARD,
     features: FeatureSet = FEATURES,
     weight: Column | None = None,
 ) -> PipelineModel:
-    """Fit the label of all ``rows``, which should be cheap to read twice, with (weighted) squared error."""
-    n_rows = rows.count()
-    if n_rows == 0:
-        raise ValueError("There are no labelled rows to train on.")
-    fill, assemble = _input_stages(features.names)
-    # Placing rows by id makes a fit repeatable and spreads even a huge heat evenly.
-    placed = (
-        rows.withColumn("weight", F.lit(1.0) if weight is None else weight)
-        .select("id", *features.names, features.label, "weight")
-        .repartition(_n_tasks(rows.sparkSession, n_rows), "id")
-        .sortWithinPartitions("id")
-    )
-    # Without the checkpoint, each of the many passes would ship the whole query plan with its tasks.
-    examples = checkpoint(assemble.transform(fill.transform(placed)).select(_VECTOR, features.label, "weight"))
+    """Fit the label of all ``rows`` with (weighted) squared error. Rows from :func:`place_examples` stay in place."""
+    examples = rows.withColumn("weight", F.lit(1.0) if weight is None else weight)
+    if INPUT_VECTOR not in rows.columns:
+        examples = place_examples(examples, rows.count(), settings, features, keep=[features.label, "weight"])
     boost = GBTRegressor(
-        featuresCol=_VECTOR,
+        featuresCol=INPUT_VECTOR,
         labelCol=features.label,
         weightCol="weight",
         predictionCol=_ESTIMATE,
@@ -88,12 +104,14 @@ def fit_regressor(
         minInstancesPerNode=settings.min_leaf_rows,
         maxBins=settings.n_bins,
         seed=settings.seed,
+        checkpointInterval=1 if settings.max_depth >= DEEP_TREES else 10,
     )
-    return PipelineModel([fill, assemble, boost.fit(examples)])
+    return PipelineModel([*_input_stages(features.names, settings), boost.fit(examples)])
 
 
 def score(model: PipelineModel, rows: DataFrame, into: str = "pred") -> DataFrame:
     """Add the model's estimate. Inputs are found by name, so the column order of ``rows`` does not matter."""
+    rows = rows.drop(INPUT_VECTOR)
     return model.transform(rows).select(*rows.columns, F.col(_ESTIMATE).alias(into, metadata={}))
 
 
@@ -102,22 +120,21 @@ def input_names(model: PipelineModel) -> list[str]:
     return [name.removeprefix(_FILLED) for name in model.stages[INPUTS_STAGE].getInputCols()]
 
 
+def fitted_with(model: PipelineModel) -> TreeSettings:
+    """The settings that repeat a model's fit. They are saved with it."""
+    return TreeSettings(**json.loads(model.stages[0].getStatement().partition(_SETTINGS_NOTE)[2]))
+
+
 def shifted(model: PipelineModel, degrees: float) -> PipelineModel:
     """The same model with ``degrees`` added to every estimate. The shift is saved with it."""
     statement = f"SELECT * EXCEPT ({_ESTIMATE}), {_ESTIMATE} + {float(degrees)}D AS {_ESTIMATE} FROM __THIS__"
     return PipelineModel([*model.stages, SQLTransformer(statement=statement)])
 
 
-def _input_stages(names: list[str]) -> tuple[SQLTransformer, VectorAssembler]:
+def _input_stages(names: list[str], settings: TreeSettings) -> list:
     missing = f"{MISSING_INPUT}D"
     filled = ", ".join(f"nanvl(coalesce(`{name}`, {missing}), {missing}) AS `{_FILLED}{name}`" for name in names)
-    return (
-        SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
-        VectorAssembler(inputCols=[_FILLED + name for name in names], outputCol=_VECTOR),
-    )
-
-
-def _n_tasks(spark: SparkSession, n_rows: int) -> int:
-    """One task per core, unless the tasks would be too small to be worth starting or too large for memory."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_TASK_ROWS))
-    return max(worthwhile, math.ceil(n_rows / MAX_TASK_ROWS))
+    return [
+        SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__{_SETTINGS_NOTE}{json.dumps(asdict(settings))}"),
+        VectorAssembler(inputCols=[_FILLED + name for name in names], outputCol=INPUT_VECTOR),
+    ]
