@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from heatwise.config import PLANT, Plant
 from heatwise.functions.clock import epoch_seconds, seconds_between
-from heatwise.functions.numbers import correlation, steady_mean, steady_std, varies
-from heatwise.functions.outcome import DEVIATION_LABELS, deviation_bin, stop_cost
+from heatwise.functions.numbers import correlation, first_known, steady_mean, steady_std, varies
+from heatwise.functions.outcome import DEVIATION_LABELS, deviation_bin, status, stop_cost
+from heatwise.operators.audit import recover_heats
 from heatwise.operators.distribution import Distribution
 from heatwise.operators.heats import with_predecessors
 from heatwise.operators.joins import lookup_join
 from heatwise.operators.series import Series
-from heatwise.schema import HEAT, UNIT
-from heatwise.session import checkpoint, small_table
+from heatwise.schema import HEAT, READING_ORDER, UNIT
+from heatwise.session import checkpoint, materialize, small_table
 
 # The timing, gas and outcome columns that are correlated with one another.
 CORRELATED_COLUMNS = (
@@ -118,15 +119,19 @@ def carry_over(heats: DataFrame, depth: int = 5) -> DataFrame:
     )
 
 
-def gas_curves(readings: DataFrame, heats: DataFrame, max_minutes: int = 20) -> DataFrame:
+def gas_curves(readings: DataFrame, plant: Plant = PLANT) -> DataFrame:
     """The good gas readings by minute of the heat, for heats that ended cold, on target and hot.
 
-    Where the curves part, an early warning becomes possible. ``max_minutes`` stands for that many or more.
+    Where the curves part, an early warning becomes possible. What a stuck counter filed under one number is split
+    into the heats that really ran, each with its own start and its own first temperature.
     """
-    starts = _labelled(heats).select(*HEAT, "min_time", "status")
-    minute = F.least(F.floor(seconds_between("min_time", "datetime_corrected") / 60), F.lit(max_minutes))
+    part = [*HEAT, "part_no"]
+    rows = materialize(recover_heats(readings.select("id", *HEAT, "datetime", "gas1", "end_t")))
+    ending = status(first_known("end_t", READING_ORDER), plant).alias("status")
+    starts = rows.groupBy(*part).agg(F.min("datetime").alias("start_time"), ending).dropna(subset="status")
+    minute = F.floor(seconds_between("start_time", "datetime") / 60)
     return (
-        lookup_join(readings.where(F.col("gas1") != 0), starts, HEAT, spread_by=["id"])
+        lookup_join(rows.where(F.col("gas1") != 0), starts, part, spread_by=["id"])
         .groupBy("status", minute.cast("int").alias("minute"))
         .agg(
             F.count("*").alias("n_values"),

@@ -46,16 +46,17 @@ def recovered_heats(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.heat_parts(read_table(spark, data_dir, "measurements"))
 
 
-RECOVERED_HEATS_SQL = """
+HEAT_PARTS_SQL = """
 WITH paused AS (
     SELECT *, coalesce(epoch(datetime - lag(datetime) OVER heat) > 300, true) AS begins
     FROM measurements WINDOW heat AS (PARTITION BY unit_id, heatid ORDER BY datetime, id)
-), parts AS (
-    SELECT *, count(*) FILTER (begins) OVER (PARTITION BY unit_id, heatid ORDER BY datetime, id) AS part_no FROM paused
 )
+SELECT *, count(*) FILTER (begins) OVER (PARTITION BY unit_id, heatid ORDER BY datetime, id) AS part_no FROM paused
+"""
+RECOVERED_HEATS_SQL = f"""
 SELECT unit_id, heatid, part_no, min(datetime) AS start_time, max(datetime) AS end_time, count(*) AS n_readings,
     first(end_t ORDER BY datetime, id) FILTER (end_t IS NOT NULL) AS end_t
-FROM parts GROUP BY unit_id, heatid, part_no
+FROM ({HEAT_PARTS_SQL}) GROUP BY unit_id, heatid, part_no
 """
 
 

@@ -1,7 +1,6 @@
 """Queries that fit, evaluate and use models of the end temperature.
 
-Every level of every tree is a Spark job, so these queries grow the ``COMPACT`` ensemble unless they are given
-other settings. ``STANDARD`` and ``BASELINE`` are the full-size ones.
+Where a query leaves the size of the ensemble open, it grows the ``COMPACT`` one unless it is given another.
 """
 
 from dataclasses import replace
@@ -10,9 +9,9 @@ from datetime import date
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from heatwise.modeling import cost_aware, linear, stop_policy, tuning
+from heatwise.modeling import cost_aware, early_warning, linear, stop_policy, tuning
 from heatwise.modeling.registry import ModelStore
-from heatwise.modeling.regressor import COMPACT, TreeSettings, fit_regressor
+from heatwise.modeling.regressor import BASELINE, COMPACT, TreeSettings, fit_regressor
 from heatwise.modeling.tuning import SETTING_DRAWS, Search
 from heatwise.operators.features import point_in_time_table
 from heatwise.operators.splits import holdout_rows, training_rows
@@ -24,8 +23,7 @@ from heatwise.queries.heats import heat_summary
 from heatwise.session import materialize, scratch_folder, side_by_side
 from heatwise.sources.readers import read_table
 
-# The cost of a search depends on what it draws. This seed's draws are on the small side.
-DEPTH_SEARCH = Search(shared=COMPACT, seed=15)
+DEPTH_SEARCH = Search(shared=COMPACT)
 FULL_SEARCH = replace(DEPTH_SEARCH, vary=tuple(SETTING_DRAWS))
 WEEKLY_CUTOFFS = (date(2023, 1, 8), date(2023, 1, 15), date(2023, 1, 22), date(2023, 1, 29))
 
@@ -49,7 +47,7 @@ def search_params(spark: SparkSession, data_dir: str, search: Search = FULL_SEAR
     return tuning.trials_table(spark, *tuning.tune(training_rows(training_table(spark, data_dir)), search))
 
 
-def baseline_holdout(spark: SparkSession, data_dir: str, settings: TreeSettings = COMPACT) -> DataFrame:
+def baseline_holdout(spark: SparkSession, data_dir: str, settings: TreeSettings = BASELINE) -> DataFrame:
     """Fit untuned trees on the training period and score every later reading beside its actual temperature."""
     return training.baseline_holdout(training_table(spark, data_dir), settings)
 
@@ -119,6 +117,11 @@ def stop_time_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return stop_policy.stop_time_policy(read_table(spark, data_dir, "measurements"))
 
 
+def status_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each heat, five and ten minutes into it, the chances that it will end cold, on target or hot."""
+    return early_warning.status_warnings(read_table(spark, data_dir, "measurements"))
+
+
 def saved_model(spark: SparkSession, data_dir: str, settings: TreeSettings = COMPACT) -> ModelStore:
     """A scratch model store that holds one model, fitted on the training period."""
     models = _new_model_store(spark)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatwise.operators import outcomes
 from heatwise.operators.summary import heat_outcomes
+from heatwise.queries.audit import HEAT_PARTS_SQL, RECOVERED_HEATS_SQL
+from heatwise.queries.features import STATUS_SQL
 from heatwise.queries.heats import HEAT_SUMMARY_SQL, heat_summary
 from heatwise.queries.profiling import BINS_SQL, BOX_SQL
 from heatwise.sources.readers import read_table
@@ -107,13 +109,14 @@ WHERE heats_back BETWEEN 1 AND 5 AND heat.end_t IS NOT NULL AND earlier.end_t IS
 
 def gas_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the gas develops, minute by minute, in heats that end cold, on target and hot."""
-    return outcomes.gas_curves(read_table(spark, data_dir, "measurements"), _heats(spark, data_dir))
+    return outcomes.gas_curves(read_table(spark, data_dir, "measurements"))
 
 
 GAS_CURVES_SQL = f"""
-SELECT status, least(floor(epoch(datetime_corrected - min_time) / 60), 20)::INT AS minute,
+SELECT {STATUS_SQL.format("part.end_t")} AS status, floor(epoch(datetime - start_time) / 60)::INT AS minute,
     count(*) AS n_values, avg(gas1) AS mean_gas1, stddev_samp(gas1) AS std_gas1
-FROM measurements JOIN ({HEAT_SUMMARY_SQL}) USING (unit_id, heatid) WHERE gas1 <> 0 AND status IS NOT NULL GROUP BY ALL
+FROM ({HEAT_PARTS_SQL}) JOIN ({RECOVERED_HEATS_SQL}) part USING (unit_id, heatid, part_no)
+WHERE gas1 <> 0 AND part.end_t IS NOT NULL GROUP BY ALL
 """
 
 

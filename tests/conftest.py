@@ -17,6 +17,12 @@ from tests.made_up import write_awkward_tables
 AS_IF_HUGE = {BLOCK_ROWS_SETTING: 3, BROADCAST_ROWS_SETTING: -1, "spark.sql.optimizer.windowGroupLimitThreshold": -1}
 
 
+def sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -33,13 +39,13 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def month_dir() -> str:
     """Enough heats for a model to learn something."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

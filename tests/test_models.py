@@ -1,31 +1,41 @@
 """Models are held to held-out accuracy, to exact round trips and to the bookkeeping around them."""
 
+import inspect
 import json
 import math
+import re
 from dataclasses import replace
 from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pytest import approx
 
 from heatwise.config import FEATURES
-from heatwise.modeling import tuning
+from heatwise.modeling import early_warning, stop_policy, tuning
 from heatwise.modeling.linear import GAS_STATISTICS, fit_linear
 from heatwise.modeling.registry import ModelNotFoundError, ModelStore
-from heatwise.modeling.regressor import TREES_STAGE, TreeSettings, fit_regressor, score, shifted
-from heatwise.operators.features import running_features, training_table
-from heatwise.operators.splits import training_rows
+from heatwise.modeling.regressor import COMPACT, TREES_STAGE, TreeSettings, fit_regressor, fitted_with, score, shifted
+from heatwise.operators.features import measured_points, running_features, training_table
+from heatwise.operators.splits import holdout_rows, training_rows
 from heatwise.plans import training
 from heatwise.plans.deployment import Deployment
 from heatwise.queries import models
-from heatwise.queries.features import ASOF_FEATURES_SQL, BACKTEST_FEATURES_SQL, GROUP_FOLDS_SQL, TRAINING_ROWS_SQL
+from heatwise.queries.features import (
+    ASOF_FEATURES_SQL,
+    BACKTEST_FEATURES_SQL,
+    GROUP_FOLDS_SQL,
+    RUNNING_FEATURES_SQL,
+    TRAINING_ROWS_SQL,
+)
 from heatwise.queries.heats import HEAT_SUMMARY_SQL
 from heatwise.queries.ingestion import INGEST_CSV_FILES_SQL
 from heatwise.session import materialize
 from heatwise.sources.readers import read_table
 from tests.compare import ask, assert_same_rows, column, run_sql
+from tests.conftest import sample_tables
 
 STUMPS = TreeSettings(n_trees=2, max_depth=2)
 SHORT_SEARCH = replace(models.DEPTH_SEARCH, shared=STUMPS)
@@ -43,6 +53,10 @@ def mean_label(month_dir) -> float:
     return ask(f"SELECT avg(end_t) {TRAINING_ROWS_SQL}", month_dir)
 
 
+def cost_of(temperatures) -> float:
+    return np.where(temperatures < 1680, 100, 10 * ((temperatures - 1680) // 10)).mean()
+
+
 def error_against_the_mean(rows, mean_label: float) -> float:
     """The squared error, averaged per heat and then over heats, as a share of that of always saying the mean."""
     frame = rows.toPandas().dropna(subset="actual")
@@ -51,8 +65,27 @@ def error_against_the_mean(rows, mean_label: float) -> float:
     return model / mean
 
 
+def test_the_queries_default_to_the_full_baseline_and_the_default_seed():
+    for function in (models.baseline_holdout, training.baseline_holdout):
+        default = inspect.signature(function).parameters["settings"].default
+        assert (default.n_trees, default.max_depth, default.learning_rate) == (500, 10, 0.01)
+    assert models.DEPTH_SEARCH.seed == models.FULL_SEARCH.seed == tuning.Search().seed
+
+
+def test_a_fit_is_the_same_on_any_number_of_cores(spark, month_prepared, month_models, configure, monkeypatch):
+    settings, estimates = replace(STUMPS, max_depth=4, subsample=0.7), []
+    for n_cores in (2, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        configure("spark.sql.shuffle.partitions", n_cores)
+        model = fit_regressor(training_rows(month_prepared).repartition(n_cores), settings)
+        estimates.append(score(model, holdout_rows(month_prepared)))
+    assert_same_rows(*estimates)
+    assert fitted_with(month_models.load()) == COMPACT
+
+
 def test_baseline_beats_the_mean_on_later_readings(spark, month_dir, mean_label):
-    scored = models.baseline_holdout(spark, month_dir)
+    scored = models.baseline_holdout(spark, month_dir, COMPACT)
+    assert scored.select("n_trees", "max_depth", "learning_rate").distinct().collect() == [(8, 4, 0.6)]
     n_later = ask("SELECT count(*) FROM measurements WHERE datetime_corrected >= DATE '2023-01-29'", month_dir)
     assert scored.dropna(subset="pred").count() == n_later
     assert error_against_the_mean(scored, mean_label) < 0.5
@@ -109,6 +142,7 @@ def test_fold_scores_equal_brute_force_on_heats_that_the_model_never_saw(awkward
     [trial] = tuning.cross_validate(rows, [STUMPS])
     for fold in trial.folds:
         seen, model = fits[fold.fold]
+        assert not re.search("Join|Exchange", seen._jdf.queryExecution().executedPlan().toString())
         unseen = score(model, rows.join(seen, ["unit_id", "heatid"], "left_anti")).toPandas()
         costs = np.where(unseen.pred < 1680, 100, 10 * ((unseen.pred - 1680) // 10))
         misses = (unseen.pred - unseen.end_t).abs().groupby([unseen.unit_id, unseen.heatid]).mean()
@@ -137,6 +171,18 @@ def test_draws_follow_the_seed_and_cover_their_ranges():
     assert np.median([draw.learning_rate for draw in draws]) == approx(math.sqrt(0.001 * 0.3), rel=0.2)
 
 
+def test_a_draw_from_the_full_space_is_fitted_as_drawn(month_prepared, mean_label):
+    draws = replace(models.FULL_SEARCH, n_trials=200).candidates()
+    draw = min(draws, key=lambda settings: settings.n_trees * settings.max_depth)
+    model = fit_regressor(training_rows(month_prepared), draw)
+    trees = model.stages[TREES_STAGE]
+    assert (trees.getNumTrees, max(tree.depth for tree in trees.trees)) == (draw.n_trees, draw.max_depth)
+    assert (trees.getSubsamplingRate(), float(trees.getFeatureSubsetStrategy())) == (draw.subsample, draw.colsample)
+    assert (2 * trees.treeWeights[-1], trees.getMinInstancesPerNode()) == (draw.learning_rate, draw.min_leaf_rows)
+    scored = score(model, holdout_rows(month_prepared)).withColumnRenamed("end_t", "actual")
+    assert error_against_the_mean(scored, mean_label) < 0.5
+
+
 def test_a_search_can_minimise_the_error_instead(spark, awkward_dir):
     search = tuning.Search(("subsample", "colsample", "min_leaf_rows"), STUMPS, n_trials=3, objective="cv_mse")
     trials = models.search_params(spark, awkward_dir, search)
@@ -166,6 +212,11 @@ def test_the_newest_version_is_served_whatever_the_column_order(spark, tmp_path,
     assert_same_rows(served.select("id", "pred"), score(model, inputs).selectExpr("id", "pred - 2.5D AS pred"))
 
 
+def test_live_estimates_at_the_end_of_a_heat_beat_the_mean(spark, month_dir, month_models, mean_label):
+    ends = score(month_models.load(), measured_points(read_table(spark, month_dir, "measurements"))).toPandas()
+    assert ((ends.pred - ends.end_t) ** 2).mean() < 0.75 * ((mean_label - ends.end_t) ** 2).mean()
+
+
 def test_requests_get_estimates_that_follow_the_temperature(spark, month_dir, month_prepared):
     answers = models.predict_requests(spark, month_dir)
     assert_same_rows(answers.drop("prediction", "response"), run_sql(OUTCOMES_SQL, month_dir))
@@ -238,12 +289,62 @@ def test_the_cost_aware_model_halves_the_cost_of_held_out_decisions(spark, month
     assert heats.pred.corr(heats.actual) > 0.7
 
 
+def test_the_cost_aware_model_beats_the_plain_one_with_its_best_margin(spark):
+    heats = models.asymmetric_loss_model(spark, sample_tables("sf0.1")).toPandas()
+    stopped_at = 1680 + heats.actual - heats.plain_pred
+    assert heats.cost.mean() < min(cost_of(stopped_at + margin) for margin in np.arange(0, 30, 0.5))
+
+
 def test_the_stop_policy_beats_the_operators_on_held_out_heats(spark, month_dir):
     heats = models.stop_time_policy(spark, month_dir).where("NOT is_train").toPandas()
     advised = heats.dropna(subset=["recommended_mode", "actual_end_t"])
     assert heats.policy_cost.mean() < heats.actual_cost.mean()
     assert advised.expected_end_t.corr(advised.policy_end_t) > 0.7
-    assert heats[heats.unit_id == 1].recommended_mode.isna().all()
+    assert heats[heats.unit_id == 1].policy_cost.equals(heats[heats.unit_id == 1].actual_cost)
+
+
+def test_the_stop_policy_beats_the_best_constant_mode_on_held_out_heats(spark):
+    heats = models.stop_time_policy(spark, sample_tables("sf0.1")).toPandas()
+    replayed = heats[~heats.is_train & (heats.policy_end_t != heats.actual_end_t)].dropna()
+    rate = ((replayed.policy_end_t - replayed.actual_end_t) / (replayed.stop_after - replayed.elapsed)).median()
+    stop_times = heats[heats.is_train].groupby("actual_mode").elapsed.median()
+    constant = [cost_of(replayed.actual_end_t + rate * (seconds - replayed.elapsed)) for seconds in stop_times]
+    assert replayed.policy_cost.mean() < min(constant)
+
+
+def test_advice_does_not_depend_on_what_follows_the_decision(spark, month_dir):
+    readings, advice = read_table(spark, month_dir, "measurements"), ["recommended_mode", "expected_end_t"]
+    whole = stop_policy.stop_time_policy(readings)
+    decision = whole.where("is_train AND actual_mode = 1").agg(F.median("elapsed")).first()[0]
+    start = F.min("datetime_corrected").over(Window.partitionBy("unit_id", "heatid"))
+    known = f"start < DATE '2023-01-29' OR datetime_corrected <= start + make_dt_interval(0, 0, 0, {decision})"
+    cut_short = materialize(readings.withColumn("start", start).where(known))
+    assert cut_short.count() < readings.count()
+    so_far = stop_policy.stop_time_policy(cut_short)
+    assert_same_rows(so_far.select("unit_id", "heatid", *advice), whole.select("unit_id", "heatid", *advice))
+
+
+def test_warnings_beat_the_training_shares_on_later_heats(spark):
+    warnings = models.status_warnings(spark, sample_tables("sf0.1"))
+    frame = warnings.toPandas().dropna(subset="status")
+    for quality in early_warning.warning_quality(warnings).collect():
+        rows = frame[frame.at_seconds == quality.at_seconds]
+        happened = rows.status.to_numpy()[:, None] == early_warning.STATUSES
+        chances, later = rows[["p_lower", "p_equal", "p_higher"]].to_numpy(), rows.is_holdout.to_numpy()
+        brier, baseline = (((said - happened)[later] ** 2).sum(1).mean() for said in (chances, happened[~later].mean(0)))
+        assert (quality.brier, quality.baseline_brier) == approx((brier, baseline)) and brier < 0.85 * baseline
+        assert chances.sum(axis=1) == approx(1)
+        assert rows.warning.tolist() == np.take(early_warning.STATUSES, chances.argmax(axis=1)).tolist()
+
+
+def test_a_warning_comes_at_the_first_reading_due_and_needs_training_heats(awkward_dir, awkward_readings):
+    warnings = early_warning.status_warnings(awkward_readings, [300, 100_000])
+    sql = f"""
+    SELECT unit_id, heatid, at_seconds, first(id ORDER BY datetime, id) AS reading_id, at_seconds = 300 AS is_given
+    FROM ({RUNNING_FEATURES_SQL}), (VALUES (300), (100000)) times (at_seconds) WHERE elapsed >= at_seconds GROUP BY ALL
+    """
+    expected = run_sql(sql, awkward_dir)
+    assert_same_rows(warnings.selectExpr("*", "warning IS NOT NULL AS is_given").select(expected.column_names), expected)
 
 
 def test_the_stop_policy_covers_every_heat_however_odd(spark, awkward_dir):
