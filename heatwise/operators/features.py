@@ -1,16 +1,19 @@
 """Model inputs, as training sees them (the whole heat) and as live serving sees them (the heat so far)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatwise.config import FEATURES, PLANT, FeatureSet, Plant
-from heatwise.functions.clock import instant, seconds_between
+from heatwise.functions.clock import hour_start, instant, seconds_between
+from heatwise.functions.numbers import last_known, sort_key
 from heatwise.functions.outcome import status
-from heatwise.operators.heats import backfill_labels, previous_labels
-from heatwise.operators.joins import asof_join
+from heatwise.operators.heats import backfill_labels, label_rows, previous_labels, with_previous_labels
+from heatwise.operators.joins import asof_join, lookup_join, top_rows
 from heatwise.operators.repair import repair_around, repair_dropouts
 from heatwise.operators.running import First, Lags, Last, Max, Min, Moments, Next, Opening, Overall, Running
-from heatwise.operators.selection import current_heat, latest_readings, select_heats
+from heatwise.operators.selection import latest_readings, select_heats
 from heatwise.operators.series import Layout, Series
 from heatwise.operators.splits import holdout_rows
 from heatwise.schema import HEAT, READING_ORDER, UNIT
@@ -21,17 +24,22 @@ MATCHED = {"id": "matched_id", "heatid": "matched_heatid", "datetime": "matched_
 
 
 def training_table(
-    readings: DataFrame, plant: Plant = PLANT, features: FeatureSet = FEATURES, repair: str = "unit"
+    readings: DataFrame,
+    plant: Plant = PLANT,
+    features: FeatureSet = FEATURES,
+    repair: str = "unit",
+    identity: Sequence[str] = ("id",),
 ) -> DataFrame:
     """Prepare every reading for training: repaired gas, whole-heat inputs, label, status and corrected time.
 
-    ``repair`` is the scope of :func:`heatwise.operators.repair.repair_dropouts`.
+    ``repair`` is the scope of :func:`heatwise.operators.repair.repair_dropouts`. ``identity`` names the columns of
+    ``readings`` by which the result tells its rows apart.
     """
     layout = Layout.of(readings)
     scope = {"unit": layout.unit, "heat": layout.heat}.get(repair, repair)
     repaired = repair_dropouts(readings, scope, features.sensor)
     previous = previous_labels(readings, layout.sequence, "first", features)
-    return prepare_heats(repaired, layout.heat, previous, plant, features)
+    return _labelled(with_whole_heat_inputs(repaired, layout.heat, previous, features), plant, features, identity)
 
 
 def prepare_heats(
@@ -58,8 +66,28 @@ def measured_points(readings: DataFrame, features: FeatureSet = FEATURES) -> Dat
 
 
 def latest_features(readings: DataFrame, features: FeatureSet = FEATURES) -> DataFrame:
-    """Each converter's current model input. Only its current heat goes through the windows."""
-    served = _serve(readings, features, only=current_heat(readings))
+    """Each converter's current model input, from one aggregation and the last few readings of its current heat."""
+    sensor, label = features.sensor, features.label
+    parts = checkpoint(label_rows(readings, label, latest=F.max("datetime")))
+    heats = parts.groupBy(*HEAT).agg(F.max("latest").alias("latest"), last_known(label, READING_ORDER).alias(label))
+    previous = with_previous_labels(heats, Series.of(parts, UNIT, ["heatid"]), features)
+    # Heats may tie for the latest time. The id decides among them at the end.
+    newest = parts.groupBy(*UNIT).agg(F.max("latest").alias("latest"))
+    current = select_heats(readings, parts.join(newest, [*UNIT, "latest"]))
+    rows = checkpoint(current.select(*IDENTITY, sensor))
+
+    statistics = rows.groupBy(*HEAT).agg(
+        Moments(sensor).aggregate(sensor).alias("_moments"),
+        F.max(sensor).alias("_max"),
+        F.min(sensor).alias("_min"),
+        F.min_by(sensor, sort_key(READING_ORDER)).alias("_first"),
+        F.min("datetime").alias("_start"),
+    )
+    tail = F.sort_array(F.collect_list(F.struct("place", *READING_ORDER, sensor)))
+    tails = top_rows(rows, HEAT, READING_ORDER, features.n_lags + 1, last=True).groupBy(*HEAT)
+    ends = tails.agg(tail[0].alias("last"), F.slice(tail[sensor], 2, features.n_lags).alias("_lags"))
+    joined = ends.select(*HEAT, "last.*", "_lags").join(statistics, HEAT).join(previous, HEAT)
+    served = _with_inputs(joined, features, first=F.col("_first"), last=F.col(sensor))
     return latest_readings(served).select(*UNIT, "id", "heatid", "datetime", *features.names)
 
 
@@ -75,9 +103,11 @@ def match_readings(requests: DataFrame, readings: DataFrame) -> DataFrame:
 def asof_features(requests: DataFrame, readings: DataFrame, features: FeatureSet = FEATURES) -> DataFrame:
     """Add to each request the :func:`running_features` of the reading that :func:`match_readings` finds.
 
-    Matching moves only key columns, and inputs are then built only for heats that were asked about.
+    Matching moves only the keys of readings that can be a match, and inputs are then built only for heats that
+    were asked about.
     """
-    matches = checkpoint(match_readings(checkpoint(requests), readings.select(*IDENTITY)))
+    requests = checkpoint(requests)
+    matches = checkpoint(match_readings(requests, checkpoint(_possible_matches(requests, readings))))
     found = matches.where(F.col("matched_id").isNotNull())
     asked_about = select_heats(readings, found.withColumnRenamed("matched_heatid", "heatid"))
     served = _serve(readings, features, only=asked_about)
@@ -95,7 +125,7 @@ def replay_history(readings: DataFrame, plant: Plant = PLANT, features: FeatureS
     recent = repair_around(readings, readings.where(is_recent), features.sensor).where(is_recent)
     # Labels are passed back in order of raw time, which need not agree with corrected time.
     other_labels = readings.where(~is_recent & F.col(features.label).isNotNull())
-    filled = backfill_labels(recent.select(*readings.columns).union(other_labels), features.label)
+    filled = backfill_labels(checkpoint(recent.select(*readings.columns).union(other_labels)), features.label)
     return filled.where(is_recent).withColumn("datetime", F.col("datetime_corrected"))
 
 
@@ -190,6 +220,23 @@ def with_running_inputs(
     return _with_inputs(heat.join(scanned, previous), features, first=F.col("_first.value"), last=F.col(sensor))
 
 
+def _possible_matches(requests: DataFrame, readings: DataFrame) -> DataFrame:
+    """The readings of the requested minutes and, of each stretch of an hour between those, only the last."""
+    low, high, latest = requests.agg(F.min("unit_id"), F.max("unit_id"), F.max("cutoff").cast("string")).first()
+    in_reach = F.col("unit_id").between(low, high) & (F.col("datetime") <= F.lit(latest).cast("timestamp_ntz"))
+    hours = requests.groupBy(*UNIT, hour_start("cutoff").alias("hour"))
+    asked = hours.agg(F.expr("bit_or(shiftleft(1L, minute(cutoff)))").alias("minutes"))
+    timed = readings.where(in_reach).select(*IDENTITY, hour_start("datetime").alias("hour"))
+    minutes_ahead = F.expr("shiftright(minutes, minute(datetime))")
+    own_id = F.when(minutes_ahead % 2 == 1, F.col("id"))
+    return (
+        lookup_join(timed, asked, [*UNIT, "hour"], spread_by=["id"], how="left")
+        .groupBy(*UNIT, "hour", F.bit_count(minutes_ahead), own_id)
+        .agg(F.max(F.struct(*READING_ORDER, "heatid")).alias("last"))
+        .select("last.id", *UNIT, "last.heatid", "last.datetime")
+    )
+
+
 def _seeds(last_rows: DataFrame, features: FeatureSet) -> DataFrame:
     mean, std, high, low, _, first = map(F.col, features.statistics)
     n = F.col("n_values")
@@ -226,10 +273,10 @@ def _serve(readings: DataFrame, features: FeatureSet, only: DataFrame | None = N
     return with_running_inputs(readings if only is None else only, layout.heat, previous, features, **also)
 
 
-def _labelled(rows: DataFrame, plant: Plant, features: FeatureSet) -> DataFrame:
+def _labelled(rows: DataFrame, plant: Plant, features: FeatureSet, identity: Sequence[str] = ("id",)) -> DataFrame:
     """Give each reading the label that it led to, and switch to corrected time."""
     return rows.select(
-        "id",
+        *identity,
         *HEAT,
         F.col("datetime_corrected").alias("datetime"),
         *features.names,

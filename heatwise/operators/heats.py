@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatwise.config import FEATURES, FeatureSet
@@ -24,17 +24,39 @@ def backfill_labels(readings: DataFrame, label: str = "end_t", into: str | None
     return heat.scan(readings, **{into or label: Next(label)}).drop(heat.block)
 
 
+def label_rows(readings: DataFrame, label: str = "end_t", **tallies: Column) -> DataFrame:
+    """Each labelled reading, and one row of nulls for all the other readings of its heat, with the given aggregates.
+
+    Picking a first or last label makes Spark sort its input. This hash aggregation leaves it few rows to sort.
+    """
+    measured = [F.when(F.col(label).isNotNull(), F.col(name)).alias(name) for name in (*READING_ORDER, label)]
+    aggregates = {"n_readings": F.count("*")} | tallies
+    return readings.groupBy(*HEAT, *measured).agg(*[tally.alias(name) for name, tally in aggregates.items()])
+
+
 def heat_labels(readings: DataFrame) -> DataFrame:
     """Each heat's first and last temperature, and how many of its readings no temperature follows."""
-    filled = backfill_labels(readings, into="filled")
-    first, last = first_known("end_t", READING_ORDER), last_known("end_t", READING_ORDER)
-    return filled.groupBy(*HEAT).agg(
-        F.count("end_t").alias("n_labels"),
-        first.alias("first_end_t"),
-        last.alias("last_end_t"),
-        F.max(F.when(F.col("end_t").isNotNull(), F.col("datetime"))).alias("label_time"),
-        (~first.eqNullSafe(last)).alias("labels_differ"),
-        F.count_if(F.col("filled").isNull()).alias("unfilled_rows"),
+    position = F.struct(*READING_ORDER)
+    labels = {
+        "n_labels": F.count("*"),
+        "first_end_t": first_known("end_t", READING_ORDER),
+        "last_end_t": last_known("end_t", READING_ORDER),
+        "last": F.max(position),
+    }
+    labelled = readings.where("end_t IS NOT NULL").groupBy(*HEAT).agg(*labels.values()).toDF(*HEAT, *labels)
+    heats = (
+        lookup_join(readings, labelled, HEAT, spread_by=["id"], how="left")
+        .groupBy(*HEAT, *labels)
+        .agg(F.count_if(F.col("last").isNull() | (position > F.col("last"))).alias("unfilled_rows"))
+    )
+    return heats.select(
+        *HEAT,
+        F.zeroifnull("n_labels").alias("n_labels"),
+        "first_end_t",
+        "last_end_t",
+        F.col("last.datetime").alias("label_time"),
+        (~F.col("first_end_t").eqNullSafe(F.col("last_end_t"))).alias("labels_differ"),
+        "unfilled_rows",
     )
 
 
@@ -58,7 +80,7 @@ def previous_labels(
 ) -> DataFrame:
     """For each heat, the ``"first"`` or ``"last"`` labels of the heats before it, as model inputs."""
     label = LABEL_CHOICES[choice](features.label, READING_ORDER).alias(features.label)
-    heats = with_previous_labels(readings.groupBy(*HEAT).agg(label), sequence, features)
+    heats = with_previous_labels(label_rows(readings, features.label).groupBy(*HEAT).agg(label), sequence, features)
     return heats.select(*HEAT, *features.previous)
 
 
@@ -85,7 +107,8 @@ def previous_heats(readings: DataFrame, depth: int = 5) -> DataFrame:
 
 def latest_heat_labels(readings: DataFrame, features: FeatureSet = FEATURES) -> DataFrame:
     """Give every reading the first labels of the heats before its converter's highest-numbered heat."""
-    heats = readings.groupBy(*HEAT).agg(first_known(features.label, READING_ORDER).alias("label"))
+    first_label = first_known(features.label, READING_ORDER).alias("label")
+    heats = label_rows(readings, features.label).groupBy(*HEAT).agg(first_label)
     newest = top_rows(heats, UNIT, ["heatid"], features.n_previous + 1, last=True)
     per_unit = newest.groupBy(*UNIT).agg(
         F.max("heatid").alias("newest_heatid"),

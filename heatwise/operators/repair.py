@@ -45,7 +45,7 @@ def repair_around(readings: DataFrame, wanted: DataFrame, sensor: str = "gas1")
     """
     spans = wanted.groupBy(*UNIT).agg(F.min("id").alias("from_id"), F.max("id").alias("to_id"))
     good_id, from_id, to_id = F.when(F.col(sensor) != 0, F.col("id")), F.col("from_id"), F.col("to_id")
-    anchored = (
+    anchored = checkpoint(
         lookup_join(readings, spans, UNIT, spread_by=["id"])
         .groupBy(*UNIT)
         .agg(
@@ -53,8 +53,10 @@ def repair_around(readings: DataFrame, wanted: DataFrame, sensor: str = "gas1")
             F.coalesce(F.min(F.when(good_id >= to_id, good_id)), F.max(to_id)).alias("to_id"),
         )
     )
-    stretches = lookup_join(readings, anchored, UNIT, spread_by=["id"]).where(F.col("id").between(from_id, to_id))
-    return repair_dropouts(stretches.select(*readings.columns), "unit", sensor)
+    # Unlike the bounds of each converter, these literal ones reach the scan.
+    in_reach = readings.where(F.col("id").between(*anchored.agg(F.min(from_id), F.max(to_id)).first()))
+    stretches = lookup_join(in_reach, anchored, UNIT, spread_by=["id"]).where(F.col("id").between(from_id, to_id))
+    return repair_dropouts(checkpoint(stretches.select(*readings.columns)), "unit", sensor)
 
 
 def interpolate(rows: DataFrame, series: Series, name: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from heatwise.operators.running import FROM_END, Running, whole
 from heatwise.schema import HEAT, READING_ORDER, UNIT
-from heatwise.session import computed_once
+from heatwise.session import checkpoint, computed_once
 
 BLOCK_ROWS_SETTING = "spark.heatwise.blockRows"
 DEFAULT_BLOCK_ROWS = 25_000
@@ -156,17 +156,23 @@ class Series:
 
 
 class KeySample:
-    """A bounded sample of some columns of a table, from which any series over them can be cut."""
+    """A bounded sample of some columns of a table, from which any series over them can be cut.
+
+    The table is read once, at the rate that the smallest blocks need. The size of that sample tells the size of
+    the table, and so how far the sample must be thinned before it is collected.
+    """
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
         rows = rows.select(*columns)
-        total = rows.count()
+        rate = min(SAMPLES_PER_BLOCK / block_rows(rows.sparkSession, 0), 1.0)
+        drawn = checkpoint(rows.sample(rate, seed=0))
+        total = round(drawn.count() / rate)
         per_block = block_rows(rows.sparkSession, total)
         self._types = rows.schema
         self._stride = min(SAMPLES_PER_BLOCK, per_block)
         self._sample = None
         if total > UNCUT_BLOCKS * per_block:
-            self._sample = rows.sample(self._stride / per_block, seed=0).toArrow()
+            self._sample = drawn.sample(min(self._stride / per_block / rate, 1.0), seed=1).toArrow()
 
     def series(self, keys: Sequence[str], order: Sequence[str]) -> Series:
         """Cut every long series after each block's worth of sampled rows."""
