@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from heatwise.config import PLANT
-from heatwise.operators import evaluation
+from heatwise.operators import evaluation, stop_rules
 from heatwise.queries.features import STATUS_SQL
 from heatwise.queries.profiling import BINS_SQL
 from heatwise.sources.readers import read_table
@@ -33,6 +33,34 @@ FROM (
 """
 
 
+def stop_rule_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stopping at the first mode where the live estimate reaches a threshold would have saved."""
+    probes = read_table(spark, data_dir, "stop_temperatures")
+    return stop_rules.stop_rule_savings(*_log_and_readings(spark, data_dir), probes)
+
+
+STOP_RULE_SAVINGS_SQL = f"""
+WITH points AS (
+    FROM stop_temperatures WHERE isfinite(temperature) AND mode_no BETWEEN 1 AND 4
+    QUALIFY row_number() OVER (PARTITION BY unit_id, heatid, mode_no ORDER BY datetime DESC, probe_id DESC) = 1
+), estimated AS (
+    SELECT model_version, unit_id, heatid, mode_no, temperature, actual,
+        last(pred ORDER BY log.datetime, log_id) FILTER (log.datetime <= points.datetime) AS estimate
+    FROM ({_USABLE_SQL}) log JOIN points USING (unit_id, heatid) JOIN ({_ACTUALS_SQL}) USING (unit_id, heatid)
+    WHERE actual IS NOT NULL GROUP BY ALL
+), stopped AS (
+    SELECT model_version, threshold, actual, arg_min(temperature, mode_no) FILTER (estimate >= threshold) AS signalled,
+        coalesce(signalled, arg_max(temperature, mode_no)) AS pred
+    FROM estimated, (VALUES (1670), (1680), (1690)) thresholds (threshold)
+    GROUP BY model_version, threshold, unit_id, heatid, actual HAVING count(*) = 4
+)
+SELECT model_version, threshold, count(*) AS n_heats, count(signalled) AS n_signalled,
+    count(*) FILTER (pred < 1680) AS n_restarts, sum({COST_SQL}) AS replayed_cost,
+    sum({COST_SQL.replace("pred", "actual")}) AS actual_cost, actual_cost - replayed_cost AS saving
+FROM stopped GROUP BY model_version, threshold
+"""
+
+
 def error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model version's mean squared and mean absolute error, with one point per heat."""
     return evaluation.error_metrics(final_predictions(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     DataType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -50,6 +51,9 @@ PREDICTION_LOG = _table(
     log_id=_WHOLE, model_version=_TEXT, unit_id=_WHOLE, heatid=_WHOLE, datetime=_TIME, pred=_NUMBER
 )
 HEAT_PICKS = _table(list_name=_TEXT, unit_id=_WHOLE, heatid=_WHOLE)
+STOP_TEMPERATURES = _table(
+    probe_id=_WHOLE, unit_id=_WHOLE, heatid=_WHOLE, mode_no=IntegerType(), datetime=_TIME, temperature=_NUMBER
+)
 
 TABLES = {
     "measurements": MEASUREMENTS,
@@ -58,4 +62,5 @@ TABLES = {
     "prediction_requests": PREDICTION_REQUESTS,
     "prediction_log": PREDICTION_LOG,
     "heat_picks": HEAT_PICKS,
+    "stop_temperatures": STOP_TEMPERATURES,
 }

@@ -63,6 +63,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         prediction_requests=_requests(chance, readings),
         prediction_log=_estimates(chance, readings),
         heat_picks=_picks(chance, readings),
+        stop_temperatures=_probes(chance, readings),
     )
 
 
@@ -166,5 +167,19 @@ def _picks(chance: random.Random, readings: list[dict]) -> list[dict]:
     ]
 
 
+def _probes(chance: random.Random, readings: list[dict]) -> list[dict]:
+    return [
+        dict(
+            probe_id=probe_id,
+            unit_id=stored["unit_id"],
+            heatid=stored["heatid"],
+            mode_no=chance.randint(1, 5),
+            datetime=stored["datetime"],
+            temperature=chance.choice([None, float("nan"), 1650.0, 1679.5, 1680.0, 1689.5, 1690.0, 1712.0]),
+        )
+        for probe_id, stored in enumerate(chance.choices(readings, k=700))
+    ]
+
+
 def _arrow(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name]))
