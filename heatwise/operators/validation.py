@@ -1,10 +1,12 @@
 """Checking readings and requests. A bad row becomes data with a reason; it never fails the job."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField
 
 from heatwise.config import PLANT, Plant
 from heatwise.functions.cells import is_blank, is_unmeasured, parse_number, parse_time, parse_whole_number
@@ -64,14 +66,29 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(~is_accepted()).drop("typed")
 
 
-def valid_measurements(readings: DataFrame) -> DataFrame:
-    """Keep the typed readings that have all required values, finite. A NaN temperature becomes null."""
-    required = [F.col(name).isNotNull() for name in MEASUREMENTS.names if name not in OPTIONAL_CELLS]
-    return (
-        readings.withColumn("end_t", F.when(~F.isnan("end_t"), F.col("end_t")))
-        .where(reduce(and_, required))
-        .where(is_finite("gas1") & (F.col("end_t").isNull() | is_finite("end_t")))
-    )
+def stored_faults() -> dict[str, Column]:
+    """For each column of a typed reading, what is wrong with it, or null. A NaN temperature is just unmeasured."""
+
+    def fault(column: StructField) -> Column:
+        value, is_optional = F.col(column.name), column.name in OPTIONAL_CELLS
+        is_invalid = ~is_finite(value) if column.dataType == DoubleType() else F.lit(False)
+        if is_optional:
+            return F.when(is_invalid & ~F.isnan(value), f"{column.name}:invalid")
+        return F.when(value.isNull(), f"{column.name}:missing").when(is_invalid, f"{column.name}:invalid")
+
+    return {column.name: fault(column) for column in MEASUREMENTS}
+
+
+def valid_measurements(readings: DataFrame, columns: Sequence[str] = tuple(MEASUREMENTS.names)) -> DataFrame:
+    """The typed readings that have no fault in the given columns. A NaN temperature becomes null."""
+    faults = stored_faults()
+    kept = readings.where(reduce(and_, [faults[name].isNull() for name in columns], F.lit(True)))
+    return kept.withColumn("end_t", F.when(~F.isnan("end_t"), F.col("end_t")))
+
+
+def invalid_measurements(readings: DataFrame) -> DataFrame:
+    """The typed readings that :func:`valid_measurements` skips, with their ``reasons``."""
+    return readings.withColumn("reasons", F.concat_ws(",", *stored_faults().values())).where(~is_accepted())
 
 
 def check_requests(requests: DataFrame) -> DataFrame:

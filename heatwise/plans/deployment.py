@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from heatwise.config import PLANT, Plant
 from heatwise.modeling.registry import ModelStore
 from heatwise.modeling.tuning import Search
-from heatwise.operators.validation import valid_measurements
 from heatwise.plans.loading import ingest_uploads
 from heatwise.plans.preparation import prepare
 from heatwise.plans.serving import answer_requests
 from heatwise.plans.training import train_model
+from heatwise.sources.readers import screen
 from heatwise.sources.store import MeasurementStore
 from heatwise.sources.table import Table
 
@@ -39,7 +39,7 @@ class Deployment:
     def train(self, search: Search) -> None:
         """Prepare the stored readings, then tune and save a model."""
         if not self.prepared.exists():
-            prepare(valid_measurements(self.store.read()), self.prepared.path, self.plant)
+            prepare(screen(self.store.read()).valid, self.prepared.path, self.plant)
         if not self.models.versions():
             train_model(self.prepared.read(), self.models, search, self.plant)
 

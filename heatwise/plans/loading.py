@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 
 from heatwise.config import PLANT, Plant
 from heatwise.functions.numbers import last_known
+from heatwise.operators.running import RowNumber
 from heatwise.operators.selection import day_span
+from heatwise.operators.series import Series
 from heatwise.operators.validation import accepted, check_cells, is_accepted, rejected
-from heatwise.schema import HEAT
-from heatwise.session import checkpoint, materialized
+from heatwise.schema import HEAT, MEASUREMENTS
+from heatwise.session import checkpoint, materialize, materialized
 from heatwise.sources.csv import upload_lines
-from heatwise.sources.readers import check_csv_files
+from heatwise.sources.readers import check_csv_files, screen_lines
 from heatwise.sources.store import PROVENANCE, MeasurementStore
 from heatwise.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 READING_KEY = [*HEAT, "datetime"]
+FILE_ORDER = ["datetime", *HEAT, "copy_no"]
 READING_VALUES = ["datetime_corrected", "end_t", "gas1"]
 
 
@@ -60,7 +63,7 @@ def ingest_files(
     ``unit_id`` names the converter for files that have no such column.
     """
     checked = _told_apart(check_csv_files(spark, path, unit_id))
-    return _load(checked, ["datetime", *HEAT, "copy_no"], store, quarantine, label, plant)
+    return _load(checked, FILE_ORDER, store, quarantine, label, plant)
 
 
 def append_raw(
@@ -70,6 +73,20 @@ def append_raw(
     return _load(_told_apart(check_cells(raw)), ["row_id", "copy_no"], store, quarantine, label, plant)
 
 
+def readings_of_uploads(uploads: DataFrame, quarantine: Table | None = None, plant: Plant = PLANT) -> DataFrame:
+    """The readings that :func:`ingest_uploads` would put in a new store, with their upload and line."""
+    readings = screen_lines(check_cells(upload_lines(uploads)), plant, quarantine)
+    return materialize(_numbered(readings, PROVENANCE).select(*MEASUREMENTS.names, *PROVENANCE))
+
+
+def readings_of_files(
+    spark: SparkSession, path: str, unit_id: int | None = None, quarantine: Table | None = None, plant: Plant = PLANT
+) -> DataFrame:
+    """The readings that :func:`ingest_files` would put in a new store."""
+    readings = screen_lines(_told_apart(check_csv_files(spark, path, unit_id)), plant, quarantine)
+    return materialize(_numbered(readings, FILE_ORDER).select(*MEASUREMENTS.names))
+
+
 class KeyedStore:
     """One row per converter, heat and time, in which later versions of a reading correct earlier ones.
 
@@ -136,6 +153,10 @@ def _quarantine_invalid(checked: DataFrame, quarantine: Table, label: str | None
     return report
 
 
+def _numbered(readings: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
+    return Series.of(readings, [], arrival_order).scan(readings, id=RowNumber())
+
+
 def _told_apart(rows: DataFrame) -> DataFrame:
     """Break ties among identical rows. The numbers are fixed when the rows are materialized."""
     return rows.withColumn("copy_no", F.monotonically_increasing_id())

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from heatwise.config import FEATURES, PLANT, FeatureSet, Plant
 from heatwise.operators.features import point_in_time_table, training_table
 from heatwise.operators.splits import split_name, training_rows
+from heatwise.plans.loading import readings_of_uploads
+from heatwise.sources.store import PROVENANCE
 from heatwise.sources.table import Table, publish
 
 
@@ -13,6 +15,14 @@ def prepare(readings: DataFrame, path: str, plant: Plant = PLANT, features: Feat
     return publish(training_table(readings, plant, features), path)
 
 
+def prepare_uploads(
+    uploads: DataFrame, path: str, quarantine: Table, plant: Plant = PLANT, features: FeatureSet = FEATURES
+) -> DataFrame:
+    """Write the training table of uploaded CSV files, without a store. Rows are named by upload and line."""
+    readings = readings_of_uploads(uploads, quarantine, plant)
+    return publish(training_table(readings, plant, features, identity=PROVENANCE), path)
+
+
 def prepare_point_in_time(
     readings: DataFrame, path: str, plant: Plant = PLANT, features: FeatureSet = FEATURES
 ) -> DataFrame:

@@ -7,10 +7,11 @@ from heatwise.operators import features, splits
 from heatwise.operators.heats import backfill_labels
 from heatwise.operators.validation import request_cutoffs
 from heatwise.plans import preparation
-from heatwise.queries.ingestion import VALIDATE_REQUESTS_SQL
+from heatwise.queries.ingestion import INGEST_CSV_FILES_SQL, VALIDATE_REQUESTS_SQL
 from heatwise.queries.repair import REPAIRED_SQL
 from heatwise.session import scratch_folder
 from heatwise.sources.readers import read_readings, read_table
+from heatwise.sources.table import Table
 
 STATUS_SQL = "CASE WHEN {0} < 1670 THEN 'lower' WHEN {0} > 1690 THEN 'higher' WHEN {0} IS NOT NULL THEN 'equal' END"
 
@@ -56,6 +57,20 @@ TRAINING_TABLE_SQL = f"WITH readings AS ({REPAIRED_SQL}) SELECT {_LABELLED_SQL}
 TRAINING_ROWS_SQL = f"FROM ({TRAINING_TABLE_SQL}) WHERE datetime < DATE '2023-01-29' AND end_t IS NOT NULL"
 
 
+def prepare_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the uploaded CSV exports for modelling directly, write the result and read it back."""
+    uploads, folder = read_table(spark, data_dir, "csv_uploads"), scratch_folder(spark, "prepared")
+    return preparation.prepare_uploads(uploads, f"{folder}/table", Table(spark, f"{folder}/quarantine"))
+
+
+PREPARE_FROM_CSV_SQL = f"""
+WITH measurements AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY upload_id, line_no) AS id, * FROM ({INGEST_CSV_FILES_SQL})
+)
+SELECT upload_id, line_no, prepared.* EXCLUDE (id) FROM ({TRAINING_TABLE_SQL}) prepared JOIN measurements USING (id)
+"""
+
+
 def running_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every reading, the inputs that live serving would use, from its heat so far."""
     return features.running_features(read_table(spark, data_dir, "measurements"))

@@ -5,13 +5,15 @@ files that arrive inside a table. So the lines are split with column functions i
 """
 
 from collections.abc import Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwise.functions.text import csv_cells, csv_places, csv_value
 from heatwise.operators.joins import lookup_join
-from heatwise.session import spread
+from heatwise.session import checkpoint, scratch_folder, spread
+from heatwise.sources.folder import Folder
 
 READING_CELLS = ("heatid", "datetime", "gas1", "end_t")
 EXPORT_CELLS = ("unit_id", *READING_CELLS)
@@ -44,27 +46,24 @@ def upload_lines(uploads: DataFrame, chunk_lines: int = 2_000) -> DataFrame:
 def read_csv_lines(spark: SparkSession, path: str, names: Sequence[str] = EXPORT_CELLS) -> DataFrame:
     """The named cells of the data lines of headed CSV files, with the ``file`` they came from.
 
-    Each file may order its columns differently and may repeat its header line. Large files are split among tasks.
+    Each file may order its columns differently. Every non-empty line but the first is a data line, even a repeated
+    header. Large files are split among tasks.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
+    lines = _text_lines(spark, path)
     # One task reads a split from front to back, so the lowest id in a file's first split marks the header.
-    headers = (
+    headers = checkpoint(
         lines.where(F.col("split_start") == 0)
         .withColumn("position", F.monotonically_increasing_id())
         .groupBy("file")
         .agg(F.min_by("line", "position").alias("header"))
         .withColumn("places", csv_places("header", names))
     )
-    return (
-        lookup_join(lines, headers, ["file"], spread_by=["split_start"])
-        .where((F.col("line") != F.col("header")) & (F.col("line") != ""))
-        .withColumn("cells", csv_cells("line"))
-        .select("file", *_named_cells(names))
-    )
+    placed = lookup_join(lines.where(F.col("line") != ""), headers, ["file"], spread_by=["split_start"])
+    like_header, columns = F.col("line") == F.col("header"), ["file", "places", "line"]
+    counted = placed.where(like_header).groupBy(*columns).count().where(F.col("count") > 1)
+    repeats = counted.withColumn("copy_no", F.explode(F.sequence(F.lit(2), "count")))
+    data = placed.where(~like_header).select(*columns).union(repeats.select(*columns))
+    return data.withColumn("cells", csv_cells("line")).select("file", *_named_cells(names))
 
 
 def write_csv(readings: DataFrame, path: str) -> None:
@@ -73,5 +72,22 @@ def write_csv(readings: DataFrame, path: str) -> None:
     writer.csv(path, header=True)
 
 
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all files. Spark will not read those that it takes for hidden, so it is given copies of them."""
+
+    def read(source: str, file: Column) -> DataFrame:
+        lines = spark.read.text(source).select(file, "_metadata.file_block_start", "value")
+        return lines.toDF("file", "split_start", "line")
+
+    lines, hidden = read(path, F.col("_metadata.file_path")), Folder(spark, path).hidden_files()
+    if not hidden:
+        return lines
+    copies = Folder(spark, scratch_folder(spark, "exports"))
+    for number, file in enumerate(hidden):
+        copies.copy_in(file, f"{number}{PurePosixPath(file).suffix}")
+    number = F.substring_index("_metadata.file_name", ".", 1).cast("int")
+    return lines.union(read(copies.path, F.get(F.lit(hidden), number)))
+
+
 def _named_cells(names: Sequence[str]) -> list[Column]:
     return [csv_value(F.get("cells", F.col("places")[index])).alias(name) for index, name in enumerate(names)]

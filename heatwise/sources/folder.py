@@ -1,10 +1,13 @@
 """The few folder operations that jobs need, on any file system that Spark can write to."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 FINISHED_MARK = "_SUCCESS"
+# Names that Spark's readers skip although they are no marks, checksums or half-copied files.
+_HIDDEN_DATA = re.compile(r"_(?!SUCCESS$|started_|committed_).*(?<!\._COPYING_)|\.(?!_).*\.csv", re.IGNORECASE)
 
 
 class Folder:
@@ -12,7 +15,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -25,6 +29,18 @@ class Folder:
         marks = self._files.globStatus(self._hadoop_path(self._root, f"{prefix}*/{FINISHED_MARK}"))
         return sorted(mark.getPath().getParent().getName() for mark in marks or [])
 
+    def hidden_files(self) -> list[str]:
+        """The data files at this path, or directly in it, that Spark skips because of their names."""
+        patterns = [self._root, self._hadoop_path(self._root, "[_.]*")]
+        found = [entry for pattern in patterns for entry in self._files.globStatus(pattern) or [] if entry.isFile()]
+        paths = [entry.getPath() for entry in found]
+        return sorted(path.toString() for path in paths if _HIDDEN_DATA.fullmatch(path.getName()))
+
+    def copy_in(self, file: str, name: str) -> None:
+        """Copy a file from any file system into this folder. The original stays."""
+        source, target, settings = self._hadoop_path(file), self._hadoop_path(self._root, name), self._files.getConf()
+        self._hadoop.FileUtil.copy(source.getFileSystem(settings), source, self._files, target, False, settings)
+
 
 class ScratchFolder(Folder):
     """A new, uniquely named folder inside ``parent``. It is removed on ``close``, or when the application ends."""

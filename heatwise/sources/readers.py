@@ -1,16 +1,31 @@
 """One way in for every kind of source, always with the declared schema."""
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heatwise.config import PLANT, Plant
-from heatwise.operators.validation import accepted, check_cells, valid_measurements
-from heatwise.schema import MEASUREMENTS, TABLES
+from heatwise.operators.validation import (
+    accepted,
+    check_cells,
+    invalid_measurements,
+    rejected,
+    stored_faults,
+    valid_measurements,
+)
+from heatwise.schema import HEAT, MEASUREMENTS, TABLES
+from heatwise.session import materialize
 from heatwise.sources.csv import read_csv_lines
 from heatwise.sources.database import Database
 from heatwise.sources.store import MeasurementStore
+from heatwise.sources.table import Table
+
+log = logging.getLogger(__name__)
 
+LOGGED_EXAMPLES = 20
 SOURCE_KINDS = ("store", "parquet", "csv", "database")
 
 
@@ -37,24 +52,71 @@ def check_csv_files(spark: SparkSession, path: str, unit_id: int | None = None)
     return check_cells(lines)
 
 
-def read_readings(spark: SparkSession, kind: str, location: str | Database, plant: Plant = PLANT) -> DataFrame:
+class Screening(NamedTuple):
+    """Stored readings after validation: the valid ones, the skipped ones with their reasons, and their numbers."""
+
+    valid: DataFrame
+    skipped: DataFrame
+    rows_read: int
+    rows_kept: int
+
+    def report(self) -> DataFrame:
+        """One row per skipped reading, with both numbers."""
+        numbers = [F.lit(getattr(self, name)).cast("bigint").alias(name) for name in ("rows_read", "rows_kept")]
+        return self.skipped.select("id", *HEAT, "datetime", "reasons", *numbers)
+
+
+def screen(stored: DataFrame, quarantine: Table | None = None) -> Screening:
+    """Validate typed readings that do not change. Skipped rows are logged, and become the content of ``quarantine``.
+
+    One pass counts the faults. Only columns that have any are tested again, so later scans can leave out the rest.
+    """
+    faults = stored_faults()
+    tallies = [F.count("*"), F.count(F.coalesce(*faults.values())), *map(F.count, faults.values())]
+    rows_read, n_skipped, *per_column = stored.agg(*tallies).first()
+    failing = {name: count for name, count in zip(faults, per_column) if count}
+    skipped = invalid_measurements(stored if n_skipped else stored.limit(0))
+    if n_skipped:
+        examples = [tuple(row) for row in skipped.select("id", "reasons").take(LOGGED_EXAMPLES)]
+        log.warning("Skipped %d of %d stored rows, by column %s, such as %s", n_skipped, rows_read, failing, examples)
+    if quarantine is not None:
+        quarantine.replace(skipped)
+    return Screening(valid_measurements(stored, list(failing)), skipped, rows_read, rows_read - n_skipped)
+
+
+def read_readings(
+    spark: SparkSession, kind: str, location: str | Database, plant: Plant = PLANT, quarantine: Table | None = None
+) -> DataFrame:
     """The valid readings of a source, in the schema of the measurements table. Read errors are raised.
 
     Args:
         spark: The session.
-        kind: One of ``SOURCE_KINDS``. CSV files carry no ids, so theirs are null; load them into a store to
-            have them numbered.
+        kind: One of ``SOURCE_KINDS``. CSV files carry no ids, so theirs are null; see
+            :func:`heatwise.plans.loading.readings_of_files` to have them numbered.
         location: A path; for a database, its JDBC address or a :class:`Database`.
         plant: Gives the sensor delay for sources that lack the corrected time.
+        quarantine: Receives the invalid rows with their reasons. Their number is logged in any case.
     """
     match kind:
         case "store":
-            return valid_measurements(MeasurementStore(spark, location).read())
+            return screen(MeasurementStore(spark, location).read(), quarantine).valid
         case "parquet":
-            return valid_measurements(read_parquet(spark, location, MEASUREMENTS))
+            return screen(read_parquet(spark, location, MEASUREMENTS), quarantine).valid
         case "csv":
-            readings = accepted(check_csv_files(spark, location), plant)
+            readings = screen_lines(check_csv_files(spark, location), plant, quarantine)
             return readings.withColumn("id", F.lit(None).cast("bigint")).select(*MEASUREMENTS.names)
         case "database":
-            return (location if isinstance(location, Database) else Database(location)).read(spark)
+            # Jobs read their input several times, and a live table would change in between.
+            database = location if isinstance(location, Database) else Database(location)
+            return screen(materialize(database.read(spark)), quarantine).valid
     raise ValueError(f"Unknown kind of source {kind!r}; choose one of {', '.join(SOURCE_KINDS)}.")
+
+
+def screen_lines(checked: DataFrame, plant: Plant = PLANT, quarantine: Table | None = None) -> DataFrame:
+    """The valid ones of checked text lines, parsed once. The others are reported as by :func:`screen`."""
+    checked = materialize(checked)
+    if n_rejected := rejected(checked).count():
+        log.warning("Skipped %d of %d lines", n_rejected, checked.count())
+    if quarantine is not None:
+        quarantine.replace(rejected(checked))
+    return accepted(checked, plant)

@@ -28,8 +28,8 @@ STORED = StructType(
 class MeasurementStore:
     """Readings with their ids, their raw and their corrected time. Stored rows are never rewritten."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, STORED, partition_by=["reading_date"])
+    def __init__(self, spark: SparkSession, path: str, exclusive: bool = False):
+        self.table = Table(spark, path, STORED, partition_by=["reading_date"], exclusive=exclusive)
 
     def append(self, readings: DataFrame, label: str | None = None) -> None:
         """Add readings that already have their ids, which must lie above all stored ones."""

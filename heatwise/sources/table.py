@@ -64,6 +64,8 @@ class Table:
         partition_by: Columns that become subfolders. In a keyed table they must follow from the key.
         gather: Whether to shuffle each partition's rows together, which saves many small files where there are
             many partitions.
+        exclusive: Whether nothing else writes the table once this object has. It then remembers the batches
+            rather than listing the folder again, which keeps a long-running job from slowing down.
     """
 
     def __init__(
@@ -74,6 +76,7 @@ class Table:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         gather: bool = True,
+        exclusive: bool = False,
     ):
         self.spark = spark
         self._folder = Folder(spark, path)
@@ -81,6 +84,8 @@ class Table:
         self._key = list(key)
         self._partition_by = list(partition_by)
         self._gather = gather
+        self._exclusive = exclusive
+        self._remembered: list[Batch] | None = None
 
     @property
     def path(self) -> str:
@@ -114,6 +119,10 @@ class Table:
         """The rows that were written under ``label``."""
         return self._combine([self._batches()[self.labels().index(label)]])
 
+    def folder_of(self, label: str) -> str:
+        """The path of the files that were written under ``label``."""
+        return f"{self.path}/{self._batches()[self.labels().index(label)].folder}"
+
     def read_newest_first(self) -> Iterator[DataFrame]:
         """The batches that make up the current content, one by one."""
         return (self._combine([batch]) for batch in reversed(_live(self._batches())))
@@ -134,7 +143,7 @@ class Table:
         return [f"{self.path}/{batch.folder}" for batch in batches if batch not in live]
 
     def _batches(self) -> list[Batch]:
-        return [Batch.from_folder(name) for name in self._folder.finished_children(f"{BATCH}=")]
+        return self._remembered or [Batch.from_folder(name) for name in self._folder.finished_children(f"{BATCH}=")]
 
     def _write(self, rows: DataFrame, batches: list[Batch], label: str | None, replaces_from: int | None = None):
         number = batches[-1].number + 1 if batches else 0
@@ -148,7 +157,10 @@ class Table:
             # Unlike a repartition, this splits a large partition among tasks and merges small ones.
             rows = rows.hint("rebalance", *self._partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        # A write that raises may have finished all the same, and only the folder can tell.
+        self._remembered = None
         writer.partitionBy(*self._partition_by).parquet(f"{self.path}/{batch.folder}")
+        self._remembered = [*batches, batch] if self._exclusive else None
         self._schema = self._schema or rows.schema
 
     def _scan(self, batches: list[Batch]) -> DataFrame:

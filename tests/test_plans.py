@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from heatwise.operators import series
+from heatwise.operators.evaluation import heat_actuals
 from heatwise.operators.features import training_table
 from heatwise.queries import audit, features, heats, outcomes, profiling, repair, selection
+from heatwise.sources.readers import read_readings
 
 
 @pytest.fixture
@@ -33,6 +36,18 @@ def test_only_the_needed_columns_are_read(spark, small_dir, plan, query, columns
     assert set(re.findall(r"(\w+):", ",".join(schemas))) == columns
 
 
+def test_the_layout_of_validated_readings_is_sampled_from_the_key_columns(spark, small_dir, plan, monkeypatch):
+    sampled = []
+    monkeypatch.setattr(series, "checkpoint", lambda rows: sampled.append(plan(rows)) or rows)
+    series.Layout.of(read_readings(spark, "parquet", f"{small_dir}/measurements.parquet"))
+    [schema] = re.findall(r"ReadSchema: struct<(.*)>", "".join(sampled))
+    assert set(re.findall(r"(\w+):", schema)) == {"id", "unit_id", "heatid", "datetime"}
+
+
+def test_readings_are_not_sorted_to_find_their_labels(awkward_readings, plan):
+    assert "Sort" not in plan(heat_actuals(awkward_readings)).rpartition("Exchange")[2]
+
+
 def test_tails_are_trimmed_before_the_shuffle(spark, small_dir, plan):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan(selection.heat_tail(spark, small_dir)))
 

@@ -186,6 +186,28 @@ def test_csv_files_may_each_have_their_own_column_order(spark, tmp_path, store,
     assert quarantine.read().first().reasons == "unit_id:invalid,datetime:missing"
 
 
+def test_repeated_headers_and_hidden_files_are_accounted_for(spark, tmp_path, store, quarantine):
+    (folder := tmp_path / "drop").mkdir()
+    header = "heatid,datetime,gas1\n"
+    (folder / "a.csv").write_text(f"{header}1,{at(1)},8\n{header}{header}1,{at(2)},9\n")
+    (folder / "_b.csv").write_text(f"{header}1,{at(3)},10\n1,{at(4)},\n")
+    (folder / "_SUCCESS").write_text("{\n}")
+    assert loading.ingest_files(spark, str(folder), store, quarantine, unit_id=3) == (3, 3)
+    assert column(store.read(), "gas1") == [8, 9, 10]
+    assert sorted(Path(row.file).name for row in quarantine.read().collect()) == ["_b.csv", "a.csv", "a.csv"]
+    assert column(loading.readings_of_files(spark, str(folder / "_b.csv"), unit_id=3), "gas1") == [10]
+
+
+def test_invalid_stored_rows_are_counted_and_reported(spark, store, quarantine, caplog):
+    nan, infinity = float("nan"), float("inf")
+    rows = [reading(1, 1, at(1), 9, nan), reading(2, None, at(2), nan), reading(3, 1, at(3), 9, infinity)]
+    store.append(table(spark, "measurements", rows))
+    valid = read_readings(spark, "store", store.table.path, quarantine=quarantine)
+    assert valid.select("id", "end_t").collect() == [(1, None)]
+    assert column(quarantine.read(), "reasons") == ["heatid:missing,gas1:invalid", "end_t:invalid"]
+    assert "Skipped 2 of 3 stored rows" in caplog.text
+
+
 def test_database_round_trip_with_sparse_ids_and_a_repeated_append(spark, awkward_readings):
     spark.sparkContext.setSystemProperty("derby.stream.error.file", os.devnull)
     database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", rows_per_task=60)
@@ -194,7 +216,7 @@ def test_database_round_trip_with_sparse_ids_and_a_repeated_append(spark, awkwar
     database.append(awkward_readings)
     read_back = read_readings(spark, "database", database)
     assert_same_rows(read_back, awkward_readings)
-    assert read_back.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 60
+    assert database.read(spark).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 60
 
 
 def test_unreadable_sources_are_errors(spark, tmp_path):
