@@ -7,7 +7,6 @@ from heatwise.config import PLANT, Plant
 from heatwise.plans.loading import ingest_uploads
 from heatwise.schema import CSV_UPLOADS
 from heatwise.sources.store import PROVENANCE, MeasurementStore
-from heatwise.sources.table import Table
 from heatwise.streaming.job import LiveJob
 
 
@@ -31,8 +30,8 @@ class LiveIngest(LiveJob):
     def __init__(self, spark: SparkSession, folder: str, plant: Plant = PLANT):
         super().__init__(spark, folder)
         self.plant = plant
-        self.store = MeasurementStore(spark, f"{folder}/store")
-        self.quarantine = Table(spark, f"{folder}/quarantine")
+        self.store = MeasurementStore(spark, f"{folder}/store", exclusive=True)
+        self.quarantine = self.own_table("quarantine")
         self.table = self.store.table
 
     def write_batch(self, rows: DataFrame, label: str) -> None:

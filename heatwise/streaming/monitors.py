@@ -13,7 +13,6 @@ from heatwise.functions.numbers import finite, last_known
 from heatwise.functions.outcome import status
 from heatwise.operators.evaluation import cost_measures, first_signal
 from heatwise.schema import HEAT, MEASUREMENTS, MODEL_HEAT, PREDICTION_LOG, READING_ORDER
-from heatwise.sources.table import Table
 from heatwise.streaming.job import LiveJob
 
 
@@ -26,7 +25,7 @@ class LiveAggregate(LiveJob):
     def __init__(self, spark: SparkSession, folder: str, plant: Plant = PLANT):
         super().__init__(spark, folder)
         self.plant = plant
-        self.table = Table(spark, f"{folder}/table", key=self.key)
+        self.table = self.own_table("table", key=self.key)
 
     def write_batch(self, rows: DataFrame, label: str) -> None:
         if label in self.table.labels():

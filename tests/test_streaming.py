@@ -1,10 +1,14 @@
 """Live jobs give the batch result, whatever the batches and wherever they are interrupted."""
 
 import json
+import random
+from datetime import timedelta
+from statistics import fmean, stdev
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from heatwise.config import FEATURES
 from heatwise.modeling.registry import ModelNotFoundError, ModelStore
 from heatwise.modeling.regressor import score
 from heatwise.operators.features import running_features
@@ -12,17 +16,37 @@ from heatwise.plans.serving import answer_requests
 from heatwise.queries.features import RUNNING_FEATURES_SQL
 from heatwise.queries.ingestion import INGEST_CSV_FILES_SQL
 from heatwise.queries.streams import HEAT_STATUS_SQL
+from heatwise.sources.folder import Folder
 from heatwise.sources.readers import read_table
+from heatwise.sources.store import MeasurementStore
 from heatwise.sources.table import Table
 from heatwise.streaming.answers import LiveAnswers
 from heatwise.streaming.features import LiveFeatures, LivePredictions
 from heatwise.streaming.ingest import LiveFileIngest, LiveIngest, watch_csv_files
 from heatwise.streaming.job import watch_folder
 from heatwise.streaming.monitors import HeatBoard
+from heatwise.streaming.service import LiveService, arrivals
 from tests.compare import assert_same_rows, column, run_sql
 from tests.made_up import at, reading, request, table
 
 
+def asking_about(time) -> str:
+    return json.dumps({"gas1": 1, "heatid": 1, "datetime": str(time)})
+
+
+def inputs_by_hand(history: list[dict]) -> tuple:
+    """The outcome, the size of the last heat and the model inputs of the last reading of an ordered history."""
+    if not history:
+        return "no_history", *[None] * 18
+    heat = [row for row in history if row["heatid"] == history[-1]["heatid"]]
+    gas, padding = [row["gas1"] for row in heat], [None] * 5
+    labels = {row["heatid"]: row["end_t"] for row in history if row["end_t"]}
+    earlier = sorted({row["heatid"] for row in history if row["heatid"] < heat[0]["heatid"]}, reverse=True)
+    statistics = [fmean(gas), stdev(gas) if len(gas) > 1 else None, max(gas), min(gas), gas[-1], gas[0]]
+    elapsed = (heat[-1]["datetime"] - heat[0]["datetime"]).total_seconds()
+    return "ok", len(heat), *(gas[::-1] + padding)[:6], *statistics, *map(labels.get, (earlier + padding)[:4]), elapsed
+
+
 def deliver(job, rows=None) -> None:
     """Drop rows into the job's inbox, and run it until it has caught up."""
     inbox = f"{job.folder}/inbox"
@@ -85,6 +109,36 @@ def test_a_batch_rewrites_only_the_rows_that_it_changes(spark, tmp_path):
         assert_same_rows(job.read(), running_features(table(spark, "measurements", arrived)))
 
 
+def test_a_late_reading_opens_no_older_day_and_lists_no_batches(spark, tmp_path, monkeypatch):
+    day = 86_400
+    stuck = [reading(id, 1, at(id // 3 * day + 10 * id), 8 + id % 4) for id in range(9)]
+    late = [reading(20, 1, at(2 * day + 1), 30), reading(21, 1, at(2 * day + 65), 5)]
+    job = LiveFeatures(spark, tmp_path)
+    job.write_batch(table(spark, "measurements", stuck), "history")
+    assert (older := list(tmp_path.glob("features/*/day=2023-01-0[12]/*.parquet")))
+    for path in older:
+        path.write_text("spoilt on purpose, so that reading it would fail")
+    monkeypatch.setattr(Folder, "finished_children", None)
+    for row in late:
+        job.write_batch(table(spark, "measurements", [row]), f"late_{row['id']}")
+    expected = running_features(table(spark, "measurements", stuck + late)).where("id >= 6")
+    assert_same_rows(job.table.read().where("day = DATE '2023-01-03'").select(expected.columns), expected)
+
+
+def test_a_stopped_backfill_resumes(spark, tmp_path, awkward_dir, awkward_readings, monkeypatch):
+    write_batch = HeatBoard.write_batch
+
+    def crash_in_the_second_batch(job, rows, label):
+        write_batch(job, rows, label)
+        if label == "stream_1":
+            raise OSError("a crash made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        patch.setattr(HeatBoard, "write_batch", crash_in_the_second_batch)
+        HeatBoard(spark, tmp_path).backfill(awkward_readings, "id")
+    assert_same_rows(HeatBoard(spark, tmp_path).backfill(awkward_readings, "id"), run_sql(HEAT_STATUS_SQL, awkward_dir))
+
+
 def test_live_estimates_equal_scoring_at_once(spark, tmp_path, awkward_readings, month_models):
     live = LivePredictions(spark, tmp_path, month_models).backfill(awkward_readings, "id", n_batches=4)
     assert_same_rows(live, score(month_models.load(), running_features(awkward_readings)).select(live.columns))
@@ -109,9 +163,62 @@ def test_a_request_finds_a_reading_from_days_before(spark, tmp_path, month_model
     assert column(job.read(), "matched_id", by="request_id") == [None, 2, 3, 4]
 
 
+def test_a_reading_appended_between_two_batches_is_matched_in_the_second(spark, tmp_path, month_models):
+    store, payload = MeasurementStore(spark, tmp_path / "store"), asking_about(at(60))
+    store.append(table(spark, "measurements", [reading(1, 1, at(0), 9)]))
+    job = LiveAnswers(spark, tmp_path, store.read, month_models)
+    deliver(job, table(spark, "prediction_requests", [request(1, payload)]))
+    assert LiveAnswers(spark, tmp_path, store.read, month_models).history.inputFiles() == job.history.inputFiles()
+    store.append(table(spark, "measurements", [reading(2, 1, at(30), 11)]))
+    deliver(job, table(spark, "prediction_requests", [request(2, payload)]))
+    assert column(job.read(), "matched_id", by="request_id") == [1, 2]
+
+
+def test_the_service_answers_from_what_had_been_received(spark, tmp_path, month_models):
+    chance, stored, raw, known = random.Random(7), [], [], []
+    for number in range(500):
+        # Converter 1 is stuck. Of the other, a long run of heats arrives days late and a few heats overlap.
+        unit_id, heat = 1 + (number % 3 > 0), chance.randrange(40)
+        time = at(heat * 7000 + chance.choice([0, 0, 60, 300, 301, 900, 4000, 9000]))
+        row = reading(number, heat * (unit_id - 1), time, chance.randrange(99) / 8, None, unit_id)
+        row["end_t"] = chance.choice([None, None, None, 1600.0 + number])
+        delay = 200_000 if 8 < heat < 24 else chance.choice([None, None, -50, 0, 1000, 90_000])
+        if delay is None:
+            stored.append(row)
+        else:
+            row["received_at"] = time + timedelta(seconds=delay)
+            cells = {name: str(row[name] or "") for name in ("datetime", "end_t")}
+            raw.append(row | cells | {"row_id": number, "heatid": str(row["heatid"]), "gas1": str(row["gas1"])})
+        known.append(row)
+    raw += [raw[0], raw[1] | {"row_id": 999, "gas1": "broken on purpose"}]
+    known.append(known[raw[0]["row_id"]])
+    known.sort(key=lambda row: (row["datetime"], "received_at" in row, row["id"]))
+
+    asked, expected = [request(-1, "not JSON")], {-1: ("invalid", *[None] * 18)}
+    for request_id in range(150):
+        unit_id, cutoff = chance.choice([1, 2, 2, 2, 9]), at(chance.randrange(-1, 42) * 7000 + chance.choice([0, 300]))
+        received = cutoff + timedelta(seconds=chance.choice([-5000, 0, 1000, 100_000]))
+        asked.append(request(request_id, asking_about(cutoff), unit_id) | {"received_at": received})
+        seen = [row for row in known if row["datetime"] <= cutoff and row.get("received_at", received) <= received]
+        expected[request_id] = inputs_by_hand([row for row in seen if row["unit_id"] == unit_id])
+
+    job = LiveService(spark, tmp_path, table(spark, "measurements", stored), month_models)
+    both = arrivals(table(spark, "raw_readings", raw), table(spark, "prediction_requests", asked * 2))
+    job.backfill(both, "received_at", n_batches=2)
+    job.write_batch(both.where("request_id IS NOT NULL"), "requests_again")
+    answers = score(month_models.load(), job.read()).collect()
+    for answer in answers:
+        found = [answer[name] for name in ("outcome", "n_readings", *FEATURES.names)]
+        assert found == pytest.approx(expected.pop(answer.request_id))
+        assert answer.prediction == (answer.pred if answer.outcome == "ok" else None)
+    assert not expected and column(job.quarantine.read(), "row_id", "row_id") == [999]
+
+
 def test_live_jobs_refuse_to_start_without_a_model(spark, tmp_path, awkward_readings):
     empty = ModelStore(spark, f"{tmp_path}/model")
     with pytest.raises(ModelNotFoundError):
         LivePredictions(spark, tmp_path, empty)
     with pytest.raises(ModelNotFoundError):
         LiveAnswers(spark, tmp_path, awkward_readings, empty)
+    with pytest.raises(ModelNotFoundError):
+        LiveService(spark, tmp_path, awkward_readings, empty)
