@@ -7,12 +7,14 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heatwise import schema
 from heatwise.config import PLANT, Plant
+from heatwise.modeling.early_warning import status_warnings, warning_quality
 from heatwise.modeling.registry import ModelStore
 from heatwise.modeling.regressor import BASELINE, COMPACT, STANDARD
 from heatwise.modeling.tuning import SETTING_DRAWS, Search
@@ -20,16 +22,17 @@ from heatwise.operators.features import replay_history
 from heatwise.plans import backtesting, exploration, loading, preparation, serving, training
 from heatwise.plans.deployment import Deployment
 from heatwise.plans.refresh import refresh_heat_summary, refresh_training_table
-from heatwise.session import build_session, materialize, scratch_folder
+from heatwise.session import build_session, scratch_folder
 from heatwise.sources.database import Database
-from heatwise.sources.readers import read_parquet, read_readings
+from heatwise.sources.readers import SOURCE_KINDS, read_parquet, read_readings
 from heatwise.sources.store import MeasurementStore
-from heatwise.sources.table import Table
+from heatwise.sources.table import Table, publish
 from heatwise.streaming.answers import LiveAnswers
 from heatwise.streaming.features import LiveFeatures, LivePredictions
 from heatwise.streaming.ingest import LiveFileIngest, LiveIngest, watch_csv_files
 from heatwise.streaming.job import LiveJob, watch_folder
 from heatwise.streaming.monitors import CostMonitor, HeatBoard, StopAlerts
+from heatwise.streaming.service import LiveService, arrivals
 
 TREES = {"standard": STANDARD, "baseline": BASELINE, "compact": COMPACT}
 STAGES = ["load", "train", "serve"]
@@ -43,7 +46,10 @@ OPTIONS = {
     "requests": {"required": True, "help": "Parquet table of JSON prediction requests"},
     "inbox": {"required": True, "help": "folder in which Parquet files arrive"},
     "readings": {"required": True, "help": "path or JDBC address of the measurements"},
-    "source": {"choices": ["store", "parquet", "database"], "default": "store", "help": "what --readings is"},
+    "source": {"choices": [*SOURCE_KINDS, "uploads"], "default": "store", "help": "what --readings is"},
+    "skipped": {"help": "folder for the rows of --readings that fail validation"},
+    "table": {"default": "measurements", "help": "name of the database's table"},
+    "properties": {"help": "file of JDBC properties, such as user and password, one name=value per line"},
     "store": {"required": True, "help": "folder of the store"},
     "quarantine": {"required": True, "help": "folder for rejected rows"},
     "model": {"required": True, "help": "folder of the saved model versions"},
@@ -56,6 +62,7 @@ OPTIONS = {
     "point_in_time": {"action": "store_true", "help": "use the inputs of live serving"},
     "trees": {"choices": TREES, "default": "standard", "help": "size of the ensemble"},
     "seed": {"type": int, "default": 0, "help": "seed of the draws and of the trees"},
+    "tasks": {"type": int, "default": STANDARD.n_tasks, "help": "tasks per fit; changes the trees as the seed does"},
     "trials": {"type": int, "default": 2, "help": "number of settings to try"},
     "folds": {"type": int, "default": 2, "help": "number of cross-validation folds"},
     "vary": {"nargs": "+", "choices": SETTING_DRAWS, "default": ["max_depth"], "help": "settings to search"},
@@ -69,8 +76,9 @@ OPTIONS = {
 COMPOSED = {
     "spark": [],
     "plant": [],
-    "readings": ["readings", "source"],
-    "search": ["trees", "seed", "trials", "folds", "vary", "objective"],
+    "readings": ["readings", "source", "skipped", "unit", "table", "properties"],
+    "reread": ["readings", "source", "skipped", "unit", "table", "properties"],
+    "search": ["trees", "seed", "tasks", "trials", "folds", "vary", "objective"],
 }
 COMMANDS: dict[str, Callable] = {}
 
@@ -112,11 +120,11 @@ def merge(spark: SparkSession, plant: Plant, raw: str, store: str, quarantine: s
 
 
 @command
-def export(spark: SparkSession, readings: DataFrame, database: str, create: bool):
+def export(spark: SparkSession, readings: DataFrame, database: Database, create: bool):
     """Copy to the plant's database the readings that it does not have yet."""
     if create:
-        Database(database).create_table(spark)
-    Database(database).append(readings)
+        database.create_table(spark)
+    database.append(readings)
 
 
 @command
@@ -147,9 +155,9 @@ def train(spark: SparkSession, plant: Plant, readings: DataFrame, model: str, se
 
 
 @command
-def retrain(readings: DataFrame, output: str, cutoffs: list[date], trees: str, seed: int):
+def retrain(readings: DataFrame, output: str, cutoffs: list[date], trees: str, seed: int, tasks: int):
     """Fit and measure one model version per cutoff day."""
-    return training.retrain(readings, output, cutoffs, replace(TREES[trees], seed=seed))
+    return training.retrain(readings, output, cutoffs, replace(TREES[trees], seed=seed, n_tasks=tasks))
 
 
 @command
@@ -173,6 +181,12 @@ def predict(spark: SparkSession, requests: str, readings: DataFrame, model: str,
     return serving.answer_requests(rows, readings, ModelStore(spark, model), output).groupBy("outcome").count()
 
 
+@command
+def warn(plant: Plant, readings: DataFrame, output: str):
+    """Write each heat's early and late warning, and report how good they were after the training period."""
+    return warning_quality(publish(status_warnings(readings, plant=plant), output))
+
+
 @command
 def deploy(
     spark: SparkSession, plant: Plant, uploads: str, requests: str, output: str, stages: list[str], search: Search
@@ -212,9 +226,18 @@ def live_predict(spark: SparkSession, inbox: str, model: str, output: str, every
 
 
 @command
-def live_answer(spark: SparkSession, inbox: str, readings: DataFrame, model: str, output: str, every: str | None):
-    """Answer requests as they arrive."""
-    _follow(LiveAnswers(spark, output, readings, ModelStore(spark, model)), inbox, every)
+def live_answer(spark: SparkSession, inbox: str, reread: Callable, model: str, output: str, every: str | None):
+    """Answer requests as they arrive, from the readings that are stored by then."""
+    _follow(LiveAnswers(spark, output, reread, ModelStore(spark, model)), inbox, every)
+
+
+@command
+def live_serve(plant: Plant, readings: DataFrame, raw: str, requests: str, model: str, output: str, every: str | None):
+    """Take in raw readings and answer requests as both arrive, each from the history known when it came in."""
+    spark = readings.sparkSession
+    streams = watch_folder(spark, raw, schema.RAW_READINGS), watch_folder(spark, requests, schema.PREDICTION_REQUESTS)
+    job = LiveService(spark, output, readings, ModelStore(spark, model), plant)
+    job.start(arrivals(*streams), every).awaitTermination()
 
 
 @command
@@ -234,6 +257,12 @@ def read_plant(path: str) -> Plant:
     return Plant(**{name: convert[name](value) if name in convert else value for name, value in settings.items()})
 
 
+def read_properties(path: str) -> dict[str, str]:
+    """The ``name=value`` lines of a file. Other lines, and those that start with ``#``, are skipped."""
+    entries = [line.strip().partition("=") for line in Path(path).read_text().splitlines()]
+    return {name.strip(): value.strip() for name, equals, value in entries if equals and not name.startswith("#")}
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="heatwise", description=__doc__)
     parser.add_argument("--plant", type=read_plant, default=PLANT, help="JSON file that overrides plant settings")
@@ -252,22 +281,42 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("heatwise").setLevel(logging.INFO)
     given.spark = spark or build_session(f"heatwise {given.command}")
+    function = COMMANDS[given.command]
+    parameters = inspect.signature(function).parameters
     if "readings" in given:
-        given.readings = read_readings(given.spark, given.source, given.readings, given.plant)
-        if given.source == "database":
-            # Jobs read their input several times, and a live table would change in between.
-            given.readings = materialize(given.readings)
+        given.reread = partial(_read_source, given, given.readings)
+    if "readings" in parameters:
+        given.readings = given.reread()
+    if "database" in given:
+        given.database = _database(given, given.database)
     if "trials" in given:
-        shared = TREES[given.trees]
+        shared = replace(TREES[given.trees], n_tasks=given.tasks)
         given.search = Search(tuple(given.vary), shared, given.trials, given.folds, given.objective, given.seed)
 
-    function = COMMANDS[given.command]
-    result = function(**{name: getattr(given, name) for name in inspect.signature(function).parameters})
+    result = function(**{name: getattr(given, name) for name in parameters})
     if isinstance(result, DataFrame):
         result.show(truncate=False)
     elif result is not None:
         print(result)
 
 
+def _read_source(given: argparse.Namespace, location: str) -> DataFrame:
+    spark, plant = given.spark, given.plant
+    skipped = Table(spark, given.skipped) if given.skipped else None
+    match given.source:
+        case "csv":
+            return loading.readings_of_files(spark, location, given.unit, skipped, plant)
+        case "uploads":
+            uploads = read_parquet(spark, location, schema.CSV_UPLOADS)
+            return loading.readings_of_uploads(uploads, skipped, plant).select(*schema.MEASUREMENTS.names)
+        case "database":
+            return read_readings(spark, "database", _database(given, location), plant, skipped)
+    return read_readings(spark, given.source, location, plant, skipped)
+
+
+def _database(given: argparse.Namespace, address: str) -> Database:
+    return Database(address, given.table, read_properties(given.properties) if given.properties else {})
+
+
 def _follow(job: LiveJob, inbox: str, every: str | None) -> None:
     job.start(watch_folder(job.spark, inbox, job.input_schema), every).awaitTermination()

@@ -1,6 +1,7 @@
 """The command line, from loading to answers."""
 
 import json
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -8,7 +9,8 @@ import pytest
 from heatwise import Plant, cli
 from heatwise.sources.readers import read_table
 from heatwise.sources.table import Table
-from tests.compare import ask
+from tests.compare import ask, column
+from tests.made_up import at
 
 
 @pytest.mark.parametrize("name", cli.COMMANDS)
@@ -41,6 +43,19 @@ def test_load_train_and_answer(spark, small_dir, tmp_path, capsys):
     assert Table(spark, tmp_path / "replay" / "errors").read().first().mse > 0
 
 
+def test_csv_files_go_to_a_named_table_and_are_prepared_from_there(spark, tmp_path):
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", os.devnull)
+    (tmp_path / "export.csv").write_text(f"heatid,datetime,gas1\n1,{at(0)},8\n1,{at(1)},0\n1,{at(2)},10\n1,soon,9\n")
+    (tmp_path / "login").write_text("# Made up for the test.\nuser = plant\npassword=a=b\ncreate=true\n")
+    address, login = f"jdbc:derby:memory:{tmp_path.name}", f"--table gas_log --properties {tmp_path}/login"
+    source = f"--readings {tmp_path}/export.csv --source csv --unit 4 --skipped {tmp_path}/skipped"
+    cli.main(f"export {source} --database {address} {login} --create".split(), spark)
+    cli.main(f"prepare --readings {address} --source database {login} --output {tmp_path}/prepared".split(), spark)
+    assert column(Table(spark, tmp_path / "prepared").read(), "gas1") == [8, 9, 10]
+    assert Table(spark, tmp_path / "skipped").read().first().reasons == "datetime:invalid"
+    assert cli.read_properties(tmp_path / "login") == {"user": "plant", "password": "a=b", "create": "true"}
+
+
 def test_a_monitor_catches_up_and_stops(spark, small_dir, tmp_path):
     estimates = read_table(spark, small_dir, "prediction_log")
     estimates.write.parquet(f"{tmp_path}/inbox")
