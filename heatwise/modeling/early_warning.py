@@ -53,7 +53,7 @@ def status_warnings(
             "is_holdout",
             "status",
             *[F.get("chances", index).alias(f"p_{name}") for index, name in enumerate(STATUSES)],
-            F.element_at(F.lit(STATUSES), likeliest).alias("warning"),
+            F.try_element_at(F.lit(STATUSES), likeliest).alias("warning"),
         )
     )
     for quality in warning_quality(warnings).collect():

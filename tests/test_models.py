@@ -331,7 +331,8 @@ def test_warnings_beat_the_training_shares_on_later_heats(spark):
         rows = frame[frame.at_seconds == quality.at_seconds]
         happened = rows.status.to_numpy()[:, None] == early_warning.STATUSES
         chances, later = rows[["p_lower", "p_equal", "p_higher"]].to_numpy(), rows.is_holdout.to_numpy()
-        brier, baseline = (((said - happened)[later] ** 2).sum(1).mean() for said in (chances, happened[~later].mean(0)))
+        shares = happened[~later].mean(axis=0)
+        brier, baseline = (((said - happened)[later] ** 2).sum(axis=1).mean() for said in (chances, shares))
         assert (quality.brier, quality.baseline_brier) == approx((brier, baseline)) and brier < 0.85 * baseline
         assert chances.sum(axis=1) == approx(1)
         assert rows.warning.tolist() == np.take(early_warning.STATUSES, chances.argmax(axis=1)).tolist()
@@ -343,10 +344,12 @@ def test_a_warning_comes_at_the_first_reading_due_and_needs_training_heats(awkwa
     SELECT unit_id, heatid, at_seconds, first(id ORDER BY datetime, id) AS reading_id, at_seconds = 300 AS is_given
     FROM ({RUNNING_FEATURES_SQL}), (VALUES (300), (100000)) times (at_seconds) WHERE elapsed >= at_seconds GROUP BY ALL
     """
-    expected = run_sql(sql, awkward_dir)
-    assert_same_rows(warnings.selectExpr("*", "warning IS NOT NULL AS is_given").select(expected.column_names), expected)
+    expected, found = run_sql(sql, awkward_dir), warnings.selectExpr("*", "warning IS NOT NULL AS is_given")
+    assert_same_rows(found.select(expected.column_names), expected)
 
 
 def test_the_stop_policy_covers_every_heat_however_odd(spark, awkward_dir):
     n_heats = ask("SELECT count(DISTINCT (unit_id, heatid)) FROM measurements", awkward_dir)
-    assert len(models.stop_time_policy(spark, awkward_dir).collect()) == n_heats
+    heats = models.stop_time_policy(spark, awkward_dir).collect()
+    assert len(heats) == n_heats
+    assert all((heat.stop_after is None) == (heat.recommended_mode is None) for heat in heats)
