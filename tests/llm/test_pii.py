@@ -28,7 +28,9 @@ def spans_by_plain_patterns(text: str) -> list[tuple]:
         luhn = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits))
         if kind == "ip":
             return all(int(part) <= 255 for part in value.split("."))
-        return {"email": True, "card": 13 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 13 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     matches = [(kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text)]
     return [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
