@@ -27,6 +27,16 @@ def pick_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     return packed.join(wanted.select("key"), "key").select("row.*")
 
 
+def hash_sample(rows: DataFrame, n: int, seed: int = 0) -> DataFrame:
+    """Up to ``n`` distinct rows, picked and sorted by their hashes, so that partitioning does not matter.
+
+    Only about twice as many leave the scan. A plain top-n would keep ``n`` rows of every task.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64("*", F.lit(seed)), 1)
+    drawn = rows.withColumn("_lot", lot).where(F.col("_lot") <= 2.0**63 * 2 * n / max(rows.count(), 1))
+    return drawn.distinct().orderBy("_lot").limit(n).drop("_lot")
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 

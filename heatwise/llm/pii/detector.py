@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from heatwise.llm.batches import annotate, valid_text
+from heatwise.llm.frames import hash_sample
 from heatwise.llm.pii.boosting import Trees, boost, sigmoid
 from heatwise.llm.pii.features import describe
 from heatwise.llm.pii.spans import KINDS, TRIGGER, Span, base_spans, candidate_spans
@@ -77,7 +77,7 @@ def fit_pii_model(examples: DataFrame, boosting: Boosting = Boosting()) -> PiiMo
     precision adds nothing to the base spans. Too few candidates to fit and calibrate on are an error.
     """
     passages = examples.select(valid_text().alias("text"), "spans")
-    sample = passages.orderBy(F.xxhash64("text"), "spans").limit(boosting.max_examples).collect()
+    sample = hash_sample(passages, boosting.max_examples).collect()
     rows, labels, _ = _labelled_candidates(row for number, row in enumerate(sample) if number % 4)
     trees = boost(rows, labels, boosting.n_trees, boosting.depth, boosting.rate)
 

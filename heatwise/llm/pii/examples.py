@@ -6,7 +6,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatwise.llm.frames import whole_text
+from heatwise.llm.frames import hash_sample, whole_text
 from heatwise.llm.pii.features import CUES, IMPERSONAL_CUES
 from heatwise.llm.pii.spans import TRIGGER, Span, digits_of, iban_remainder, luhn_remainder
 from heatwise.session import small_table
@@ -72,8 +72,7 @@ _EXCERPT_CHARS, _VALUES_PER_EXAMPLE = 200, 3
 def planted_examples(docs: DataFrame, n_examples: int = 2000, seed: int = 0) -> DataFrame:
     """Rows of ``text`` and the ``spans`` planted in it. The words come from at most ``n_examples`` short excerpts."""
     excerpt = F.make_valid_utf8(F.substring(whole_text(), 1, _EXCERPT_CHARS)).alias("excerpt")
-    lots = docs.select(F.xxhash64(whole_text(), F.lit(seed)).alias("lot"), excerpt)
-    excerpts = lots.orderBy("lot", "excerpt").limit(n_examples).collect()
+    excerpts = hash_sample(docs.select(excerpt), n_examples, seed).collect()
     # Whatever might be real personal data would be an unlabelled span.
     words = [word for row in excerpts for word in row.excerpt.split() if not re.search(TRIGGER, word)]
     chance = random.Random(seed)
