@@ -159,6 +159,8 @@ def test_draws_follow_the_seed_and_cover_their_ranges():
     search = replace(models.FULL_SEARCH, n_trials=3000)
     draws = search.candidates()
     assert draws == search.candidates() != replace(search, seed=search.seed + 1).candidates()
+    depths = [draw.max_depth for draw in replace(models.DEPTH_SEARCH, n_trials=11).candidates()]
+    assert sorted(depths[:10]) == list(range(3, 13)) and len(depths) == 11
     ranges = {name: sorted(getattr(draw, name) for draw in draws)[:: len(draws) - 1] for name in search.vary}
     assert ranges == {
         "max_depth": [3, 12],
