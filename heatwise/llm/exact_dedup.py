@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwise.llm.frames import pick_rows, settle, whole_text
+from heatwise.llm.lanes import join_in_lanes, lane_bit
 
 N_SALTS = 64
-# The members of a group fetch its result in up to this many tasks: one per bit of a long.
-_LANES = 64
 
 
 def exact_duplicates(docs: DataFrame, n_salts: int = N_SALTS, digest: Callable = F.xxhash64) -> DataFrame:
@@ -27,16 +26,12 @@ def exact_duplicates(docs: DataFrame, n_salts: int = N_SALTS, digest: Callable =
     one row of each group is kept, even where that row is repeated. Null and empty texts are equal. A null id loses
     to any other. No rows give no rows, and other columns are ignored.
     """
-    members = docs.select("doc_id", _sha256(_folded_text()).alias("text_sha256"), _lane().alias("lane"))
-    repeat = F.row_number().over(Window.partitionBy("text_sha256", "doc_id").orderBy("lane"))
-    used_lanes = F.filter(F.lit(list(range(_LANES))), lambda lane: F.getbit("lanes", lane) == 1)
-    groups = _groups(docs, n_salts, digest).withColumn("lane", F.explode(used_lanes))
+    members = docs.select("doc_id", _sha256(_folded_text()).alias("text_sha256"))
+    repeat = F.row_number().over(Window.partitionBy("text_sha256", "doc_id").orderBy("doc_id"))
+    groups = _groups(docs, n_salts, digest)
+    joined = join_in_lanes(members.withColumn("repeat", repeat), groups, ["text_sha256"], spread_by=["doc_id"])
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("repeat") == 1)
-    return (
-        members.withColumn("repeat", repeat)
-        .join(groups, ["text_sha256", "lane"])
-        .select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
-    )
+    return joined.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame, n_salts: int = N_SALTS) -> DataFrame:
@@ -52,7 +47,7 @@ def _groups(docs: DataFrame, n_salts: int, digest: Callable) -> DataFrame:
         (F.spark_partition_id() % n_salts).alias("salt"),
         F.col("doc_id").alias("keep_id"),
         F.lit(1).alias("group_size"),
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), _lane()).alias("lanes"),
+        lane_bit("doc_id").alias("lanes"),
     )
     merges = {"keep_id": F.max, "group_size": F.sum, "lanes": F.bit_or}
     merged = [merge(name).alias(name) for name, merge in merges.items()]
@@ -73,9 +68,5 @@ def _sha256(text: Column) -> Column:
     return F.coalesce(F.sha2(text, 256), F.lit(""))
 
 
-def _lane() -> Column:
-    return F.hash("doc_id").bitwiseAND(_LANES - 1)
-
-
 def _identity(doc_id: Column, text_sha256: Column) -> Column:
     return F.struct(doc_id.alias("doc_id"), text_sha256.alias("text_sha256"))
