@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatwise.llm.frames import settle
+from heatwise.llm.lanes import spread_join, with_totals
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From two columns of linked nodes to each ``node`` and its ``root``, the smallest node that it can reach.
 
-    Roots themselves get no row. Both steps are a pre-aggregated minimum and a join, so no task gathers the
-    neighbours of a hub. A chain of n nodes takes about log n passes, each written to the shared folder.
+    Roots themselves get no row. Both steps are a pre-aggregated minimum and a join in lanes, so no task gathers
+    the neighbours of a hub. A chain of n nodes takes about log n passes, each written to the shared folder.
     """
     ends = links.columns
     edges = settle(_proper(links.select(F.greatest(*ends), F.least(*ends))))
@@ -21,15 +22,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand the larger neighbours of each node on to its smallest neighbour."""
-    smallest = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    return _proper(edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root")))
+    handed = spread_join(edges, edges.toDF("root", "smallest"), ["root"], spread_by=["node"], how="left")
+    return _proper(handed.select("node", F.coalesce("smallest", "root")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
     tied = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return _proper(edges.join(smallest, "node").select(tied, "smallest"))
+    return _proper(with_totals(edges, ["node"], spread_by=["root"], smallest=F.min("root")).select(tied, "smallest"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -5,7 +5,8 @@
 3. Groups are cut into *tiles* of bounded size. Within a pair of tiles, hashed bitmaps bound each overlap from
    above, and what they leave is settled by intersecting sorted arrays.
 
-Only step 3 moves whole sets, and only those of grouped classes. Candidate pairs never leave their task.
+Only step 3 moves whole sets, and only those of grouped classes. Candidate pairs never leave their task. Joins on
+a class, a bucket, a group or a component run in lanes, since any of these may hold much of the corpus.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from heatwise.llm.batches import annotate
 from heatwise.llm.components import connected_components
 from heatwise.llm.frames import pick_rows, row_key, settle
+from heatwise.llm.lanes import spread_join, with_totals
 from heatwise.llm.shingles import shingle_set, similar_sets
 from heatwise.operators.joins import semi_join
 
@@ -84,7 +86,7 @@ class JaccardJoin:
 
     def membership(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``class_id``, the smallest id with the same set."""
-        rows = self._sketches.join(self._classes.select("digest", "class_id"), "digest", "left")
+        rows = self._per_document(self._classes.select("digest", "class_id"))
         return rows.select("key.doc_id", "n_shingles", F.coalesce("class_id", "key.doc_id").alias("class_id"))
 
     def links(self) -> DataFrame:
@@ -92,9 +94,10 @@ class JaccardJoin:
         members = self._members.selectExpr("*", "node AS label", "size AS n_open", "true AS is_open")
         cells, threshold = self._cells(self._tile_pairs(members)), self._similarity.threshold
         columns = "node bigint, other bigint, n_shared bigint, n_union bigint"
-        found = cells.applyInArrow(lambda cell: _all_links(threshold, cell), columns).distinct()
+        found = settle(cells.applyInArrow(lambda cell: _all_links(threshold, cell), columns).distinct())
         names = self._classes.select("node", "class_id")
-        named = found.join(names, "node").join(names.toDF("other", "other_id"), "other")
+        half_named = spread_join(found, names, ["node"], spread_by=["other"])
+        named = spread_join(half_named, names.toDF("other", "other_id"), ["other"], spread_by=["node"])
         ids = ["class_id", "other_id"]
         return named.select(F.least(*ids), F.greatest(*ids), "n_shared", "n_union").toDF(*ids, "n_shared", "n_union")
 
@@ -121,7 +124,9 @@ class JaccardJoin:
         either. So these can go, and with them the boilerplate that would put unrelated documents in one group.
         """
         postings = self._sketches.select(F.col("row").alias("node"), F.explode("prefix").alias("shingle"))
-        repeated = postings.groupBy("shingle").count().where(F.col("count") > 1)
+        # Lanes would copy a count for nearly every posting. Adaptive execution splits the hot shingles instead,
+        # which it does only if no aggregation lies between the shuffle and the join.
+        repeated = settle(postings.groupBy("shingle").count().where(F.col("count") > 1)).hint("merge")
         rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
         shared = postings.join(repeated, "shingle").groupBy("node").agg(rarest_first.alias("shingles"))
         smallest_partner = self._least_overlap(F.col("n_shingles"))
@@ -138,9 +143,10 @@ class JaccardJoin:
         """
         bands = F.sequence(_band(self._least_overlap(F.col("n_shingles"))), _band(F.col("n_shingles")))
         entries = settle(self._telling_shingles().select("node", "shingle", F.explode(bands).alias("band")))
-        buckets = entries.groupBy("shingle", "band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-        members = entries.join(buckets.where("leader < last"), ["shingle", "band"]).select(*GROUP, "node").distinct()
-        return settle(members.join(members.groupBy(*GROUP).agg(F.count("node").alias("size")), GROUP))
+        ends = {"leader": F.min("node"), "last": F.max("node")}
+        buckets = with_totals(entries, ["shingle", "band"], spread_by=["node"], **ends).where("leader < last")
+        members = buckets.select(*GROUP, "node").distinct()
+        return settle(with_totals(members, GROUP, spread_by=["node"], size=F.count("node")))
 
     @cached_property
     def _sets(self) -> DataFrame:
@@ -171,7 +177,7 @@ class JaccardJoin:
         labelled = settle(large.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node")))
         parts = labelled.groupBy(*GROUP, "label").count()
         largest = parts.groupBy(*GROUP).agg(F.max(F.struct("count", "label")).alias("largest"))
-        split = labelled.join(largest, GROUP).withColumns(
+        split = spread_join(labelled, largest, GROUP, spread_by=["node"]).withColumns(
             {"n_open": F.col("size") - F.col("largest.count"), "is_open": F.col("label") != F.col("largest.label")}
         )
         merges = settle(self._merges(self._tile_pairs(split.where("n_open > 0"))))
@@ -197,12 +203,14 @@ class JaccardJoin:
     def _by_component(self) -> DataFrame:
         """Per document: its ``key``, ``n_shingles``, the ``root`` row of its component and the ``component_id``."""
         classes = self._classes.join(self._roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        names = classes.groupBy("root").agg(F.min("class_id").alias("component_id"))
-        named = classes.join(names, "root").select("digest", "root", "component_id")
-        return self._sketches.join(named, "digest", "left").withColumns(
+        named = with_totals(classes, ["root"], spread_by=["node"], component_id=F.min("class_id"))
+        return self._per_document(named.select("digest", "root", "component_id")).withColumns(
             {"root": F.coalesce("root", "row"), "component_id": F.coalesce("component_id", "key.doc_id")}
         )
 
+    def _per_document(self, per_class: DataFrame) -> DataFrame:
+        return spread_join(self._sketches, per_class, ["digest"], spread_by=["row"], how="left")
+
     def _least_overlap(self, size: Column) -> Column:
         return F.ceil(size * self._similarity.percent / 100)
 

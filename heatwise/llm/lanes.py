@@ -37,9 +37,12 @@ def with_totals(rows: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str
 def spread_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join of ``rows`` with a table of any size that has few rows per key."""
-    used = rows.groupBy(*keys).agg(F.bit_or(lane_bit(*spread_by)).alias("lanes"))
-    return join_in_lanes(rows, used.join(lookup, list(keys)), keys, spread_by=spread_by, how=how)
+    """An inner or left join with a table of any size. Where a key repeats in it, each column gives its least value."""
+    used = rows.select(*keys, lane_bit(*spread_by).alias("lanes"))
+    both = used.unionByName(lookup.withColumn("is_listed", F.lit(True)), allowMissingColumns=True)
+    values = [F.min(name).alias(name) for name in both.columns if name not in used.columns]
+    groups = both.groupBy(*keys).agg(F.bit_or("lanes").alias("lanes"), *values)
+    return join_in_lanes(rows, groups.where("is_listed").drop("is_listed"), keys, spread_by=spread_by, how=how)
 
 
 def join_in_lanes(
