@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatwise.llm.frames import settle, whole_text
+from heatwise.llm.lanes import spread_join, with_totals
 
 BITS = 64
 TERM_BREAK = r"[^\p{L}\p{N}]+"
@@ -81,10 +82,14 @@ class HammingSearch:
         fingerprint, other = F.col("fingerprint"), F.col("other")
         return pairs.where(fingerprint < other).withColumn("distance", hamming(fingerprint, other))
 
-    def with_link_counts(self, prints: DataFrame) -> DataFrame:
-        """Add or replace ``n_links``, the number of other distinct fingerprints in reach, without listing pairs."""
+    def with_link_counts(self, prints: DataFrame, spread_by: Sequence[str] = ("doc_id",)) -> DataFrame:
+        """Add or replace ``n_links``, the number of other distinct fingerprints in reach, without listing pairs.
+
+        The copies of one fingerprint are shared among tasks by the columns in ``spread_by``.
+        """
         counts = self._neighbours(prints).groupBy("fingerprint").agg(F.sum(F.size("others")).alias("n_links"))
-        return prints.drop("n_links").join(counts, "fingerprint", "left").fillna({"n_links": 0})
+        counted = spread_join(prints.drop("n_links"), counts, ["fingerprint"], spread_by=spread_by, how="left")
+        return counted.fillna({"n_links": 0})
 
     @property
     def _masks(self) -> Column:
@@ -100,9 +105,9 @@ class HammingSearch:
         entries = distinct.select("fingerprint", F.posexplode(self._masks).alias("table", "mask")).select(
             "fingerprint", "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key")
         )
-        buckets = entries.groupBy("table", "key").count().where(F.col("count") > 1)
         return (
-            entries.join(buckets, ["table", "key"])
+            with_totals(entries, ["table", "key"], spread_by=["fingerprint"], count=F.count("*"))
+            .where(F.col("count") > 1)
             .withColumn("n_tiles", F.ceil(F.col("count") / self.tile_size))
             .withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "n_tiles"))
             .repartition("table", "key", "tile")

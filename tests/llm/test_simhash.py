@@ -45,10 +45,11 @@ def test_the_tables_find_every_fingerprint_in_reach_once(spark, search):
     centres = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(3))]
     flips = (sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 4))) for _ in range(400))
     values = [signed(chance.choice(centres) ^ flip) for flip in flips]
-    prints = small_table(spark, [{"fingerprint": value} for value in [*values, None]], "fingerprint bigint")
+    records = [{"doc_id": doc_id, "fingerprint": value} for doc_id, value in enumerate([*values, None])]
+    prints = small_table(spark, records, "doc_id bigint, fingerprint bigint")
 
     pairs = [pair for pair in combinations(sorted(set(values)), 2) if distance(*pair) <= search.radius]
     assert sorted(search.links(prints).collect()) == [(*pair, distance(*pair)) for pair in pairs]
     n_links = Counter(value for pair in pairs for value in pair)
     counted = Counter(map(tuple, search.with_link_counts(prints).collect()))
-    assert counted == Counter((value, n_links[value]) for value in [*values, None])
+    assert counted == Counter((value, doc_id, n_links[value]) for doc_id, value in enumerate([*values, None]))
