@@ -113,7 +113,7 @@ def heat_sequence_audit(readings: DataFrame) -> DataFrame:
 def late_readings(readings: DataFrame) -> DataFrame:
     """The readings that arrived after a newer one of their converter, or that repeat an earlier arrival."""
     content = ["heatid", "datetime", "gas1", "end_t"]
-    sample = KeySample(readings, [*UNIT, *content, "id"])
+    sample = KeySample.of(readings, [*UNIT, *content, "id"])
     # Sorted by content, copies lie next to each other, however many there are.
     by_content = sample.series(UNIT, [*content, "id"])
     timed = sample.series(UNIT, ["id"]).scan(readings, newest=Max("datetime"))

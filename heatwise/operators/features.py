@@ -9,7 +9,13 @@ from heatwise.config import FEATURES, PLANT, FeatureSet, Plant
 from heatwise.functions.clock import hour_start, instant, seconds_between
 from heatwise.functions.numbers import last_known, sort_key
 from heatwise.functions.outcome import status
-from heatwise.operators.heats import backfill_labels, label_rows, previous_labels, with_previous_labels
+from heatwise.operators.heats import (
+    backfill_labels,
+    label_rows,
+    layout_and_labels,
+    previous_labels,
+    with_previous_labels,
+)
 from heatwise.operators.joins import asof_join, lookup_join, top_rows
 from heatwise.operators.repair import repair_around, repair_dropouts
 from heatwise.operators.running import First, Lags, Last, Max, Min, Moments, Next, Opening, Overall, Running
@@ -35,10 +41,10 @@ def training_table(
     ``repair`` is the scope of :func:`heatwise.operators.repair.repair_dropouts`. ``identity`` names the columns of
     ``readings`` by which the result tells its rows apart.
     """
-    layout = Layout.of(readings)
+    layout, labels = layout_and_labels(readings, features.label)
     scope = {"unit": layout.unit, "heat": layout.heat}.get(repair, repair)
     repaired = repair_dropouts(readings, scope, features.sensor)
-    previous = previous_labels(readings, layout.sequence, "first", features)
+    previous = previous_labels(labels, layout.sequence, "first", features)
     return _labelled(with_whole_heat_inputs(repaired, layout.heat, previous, features), plant, features, identity)
 
 
@@ -152,8 +158,9 @@ def train_serve_skew(readings: DataFrame, features: FeatureSet = FEATURES, toler
 
     Both versions are built on the same rows in one pass, so no join of two wide tables is needed.
     """
-    layout, sensor = Layout.of(readings), features.sensor
-    first, last = (previous_labels(readings, layout.sequence, choice, features) for choice in ("first", "last"))
+    sensor = features.sensor
+    layout, labels = layout_and_labels(readings, features.label)
+    first, last = (previous_labels(labels, layout.sequence, choice, features) for choice in ("first", "last"))
     trained = with_whole_heat_inputs(repair_dropouts(readings, layout.unit, sensor), layout.heat, first, features)
     set_aside = trained.withColumn("trained", F.struct(*features.names)).drop(*features.names)
     both = with_running_inputs(set_aside.withColumnRenamed(f"{sensor}_raw", sensor), layout.heat, last, features)
@@ -268,8 +275,8 @@ def _with_inputs(scanned: DataFrame, features: FeatureSet, first: Column, last:
 
 def _serve(readings: DataFrame, features: FeatureSet, only: DataFrame | None = None, **also: Running) -> DataFrame:
     """Add running inputs to all readings, or ``only`` to some whole heats of them."""
-    layout = Layout.of(readings)
-    previous = previous_labels(readings, layout.sequence, "last", features)
+    layout, labels = layout_and_labels(readings, features.label)
+    previous = previous_labels(labels, layout.sequence, "last", features)
     return with_running_inputs(readings if only is None else only, layout.heat, previous, features, **also)
 
 

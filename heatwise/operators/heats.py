@@ -9,7 +9,7 @@ from heatwise.config import FEATURES, FeatureSet
 from heatwise.functions.numbers import first_known, last_known
 from heatwise.operators.joins import lookup_join, top_rows
 from heatwise.operators.running import Lags, Next, RowNumber
-from heatwise.operators.series import Series
+from heatwise.operators.series import KeySample, Layout, Series
 from heatwise.operators.summary import heat_summary
 from heatwise.schema import HEAT, READING_ORDER, UNIT
 from heatwise.session import checkpoint
@@ -34,6 +34,15 @@ def label_rows(readings: DataFrame, label: str = "end_t", **tallies: Column) ->
     return readings.groupBy(*HEAT, *measured).agg(*[tally.alias(name) for name, tally in aggregates.items()])
 
 
+def layout_and_labels(readings: DataFrame, label: str = "end_t") -> tuple[Layout, DataFrame]:
+    """From one pass over the readings: their layout, and a few rows that keep every heat and every label."""
+    lot = F.shiftrightunsigned(F.xxhash64(*HEAT, *READING_ORDER), 32)
+    is_drawn = lot < KeySample.rate(readings.sparkSession) * 2**32
+    kept = [F.when(is_drawn | F.col(label).isNotNull(), F.col(name)).alias(name) for name in READING_ORDER]
+    rows = checkpoint(readings.select(*HEAT, *kept, label, is_drawn.alias("is_drawn")).distinct())
+    return Layout.from_sample(KeySample(rows.where("is_drawn").select(*HEAT, *READING_ORDER))), rows.drop("is_drawn")
+
+
 def heat_labels(readings: DataFrame) -> DataFrame:
     """Each heat's first and last temperature, and how many of its readings no temperature follows."""
     position = F.struct(*READING_ORDER)

@@ -87,7 +87,7 @@ def sample_heats(readings: DataFrame, n: int = 3, seed: int = 2) -> DataFrame:
 def sort_readings(readings: DataFrame) -> DataFrame:
     """Number all readings by heat and time (``heat_order_no``) and by time alone (``time_order_no``)."""
     rows = readings.select("id", *HEAT, "datetime")
-    sample = KeySample(rows, rows.columns)
+    sample = KeySample.of(rows, rows.columns)
     by_heat = sample.series([], [*HEAT, *READING_ORDER]).scan(rows, heat_order_no=RowNumber())
     by_time = sample.series([], READING_ORDER).scan(by_heat, time_order_no=RowNumber())
     return by_time.select(*rows.columns, "heat_order_no", "time_order_no")

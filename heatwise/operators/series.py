@@ -69,7 +69,7 @@ class Series:
     @staticmethod
     def of(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
         """Measure ``rows``, which should be cheap to read again, and cut their long series."""
-        return KeySample(rows, [*keys, *order]).series(keys, order)
+        return KeySample.of(rows, [*keys, *order]).series(keys, order)
 
     @property
     def block(self) -> str:
@@ -162,18 +162,27 @@ class KeySample:
     the table, and so how far the sample must be thinned before it is collected.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
-        rows = rows.select(*columns)
-        rate = min(SAMPLES_PER_BLOCK / block_rows(rows.sparkSession, 0), 1.0)
-        drawn = checkpoint(rows.sample(rate, seed=0))
+    def __init__(self, drawn: DataFrame):
+        """Take rows that were drawn at :meth:`rate` and are cheap to read again."""
+        rate = self.rate(drawn.sparkSession)
         total = round(drawn.count() / rate)
-        per_block = block_rows(rows.sparkSession, total)
-        self._types = rows.schema
+        per_block = block_rows(drawn.sparkSession, total)
+        self._types = drawn.schema
         self._stride = min(SAMPLES_PER_BLOCK, per_block)
         self._sample = None
         if total > UNCUT_BLOCKS * per_block:
             self._sample = drawn.sample(min(self._stride / per_block / rate, 1.0), seed=1).toArrow()
 
+    @staticmethod
+    def rate(spark: SparkSession) -> float:
+        """The share of the rows to draw."""
+        return min(SAMPLES_PER_BLOCK / block_rows(spark, 0), 1.0)
+
+    @staticmethod
+    def of(rows: DataFrame, columns: Sequence[str]) -> "KeySample":
+        """Draw the sample in a pass of its own."""
+        return KeySample(checkpoint(rows.select(*columns).sample(KeySample.rate(rows.sparkSession), seed=0)))
+
     def series(self, keys: Sequence[str], order: Sequence[str]) -> Series:
         """Cut every long series after each block's worth of sampled rows."""
         keys, order = list(keys), list(order)
@@ -205,7 +214,10 @@ class Layout:
 
     @staticmethod
     def of(readings: DataFrame) -> "Layout":
-        sample = KeySample(readings, [*HEAT, *READING_ORDER])
+        return Layout.from_sample(KeySample.of(readings, [*HEAT, *READING_ORDER]))
+
+    @staticmethod
+    def from_sample(sample: KeySample) -> "Layout":
         return Layout(
             unit=sample.series(UNIT, ["id"]),
             heat=sample.series(HEAT, READING_ORDER),
