@@ -23,8 +23,18 @@ def row_key(*more: str) -> Column:
 
 def pick_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for every row of ``wanted`` whose column ``key`` names it."""
-    packed = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return packed.join(wanted.select("key"), "key").select("row.*")
+    return fetch_columns(docs, key, wanted.select("key"), F.struct("*").alias("row")).select("row.*")
+
+
+def fetch_columns(docs: DataFrame, key: Column, wanted: DataFrame, *columns: Column) -> DataFrame:
+    """Add to every row of ``wanted`` the ``columns`` of one row of ``docs`` that its column ``key`` names.
+
+    Both keys get one type first, so that the documents are shuffled once. A struct read from Parquet has nullable
+    fields, and the cast that the join would add hides that the rows are already partitioned by it.
+    """
+    key_type = wanted.schema["key"].dataType.simpleString()
+    distinct = docs.select(key.cast(key_type).alias("key"), *columns).dropDuplicates(["key"])
+    return distinct.join(wanted.withColumn("key", F.col("key").cast(key_type)), "key")
 
 
 def hash_sample(rows: DataFrame, n: int, seed: int = 0) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatwise.llm.batches import bounds_of
-from heatwise.llm.frames import WORD, laid_end_to_end, pick_rows, row_key, settle, whole_text
+from heatwise.llm.frames import WORD, fetch_columns, laid_end_to_end, pick_rows, row_key, settle, whole_text
 from heatwise.session import small_table
 
 # One total per source is collected and broadcast; more sources than this are an error.
@@ -89,8 +89,8 @@ class Mix:
 
         Only the last block of a source, and the last one drawn from it, can be short.
         """
-        texts = self._docs.select(row_key("source").alias("key"), whole_text().alias("text")).dropDuplicates(["key"])
-        split = self._placed.join(texts, "key").withColumn("all", F.regexp_extract_all("text", F.lit(WORD), 0))
+        texts = fetch_columns(self._docs, row_key("source"), self._placed, whole_text().alias("text"))
+        split = texts.withColumn("all", F.regexp_extract_all("text", F.lit(WORD), 0))
         words = F.slice("all", (F.col("first") + 1).cast("int"), (F.col("end") - F.col("first")).cast("int"))
         in_order = F.sort_array(F.collect_list(F.struct("start", "words")))["words"]
         pieces = self._cut(split).select("source_no", "source", "block", "start", words.alias("words"))
