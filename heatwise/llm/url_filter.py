@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwise.llm.frames import settle
-from heatwise.operators.joins import lookup_join
+from heatwise.operators.joins import lookup_join, semi_join
+from heatwise.session import spread
 
 ALLOW, BLOCK = "allow", "block"
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-# The item that marks the transactions of blocked URLs. Every token holds a colon, so none equals it.
-_BLOCKED = "blocked"
 
 
 def url_host() -> Column:
@@ -62,8 +61,8 @@ class Mining:
         min_urls: Least number of such URLs.
         min_confidence: Least share of blocked ones among the labelled URLs that have the tokens.
         max_tokens: Most tokens in a rule.
-        transaction_tokens: A URL with more tokens is mined as several overlapping transactions, because FP-growth
-            lists every subset of a frequent transaction. Support and confidence are then counted on whole URLs.
+        transaction_tokens: Most tokens in a transaction, because FP-growth lists every subset of a frequent one.
+            A longer URL becomes several that hold all its combinations, so this changes the cost but not the rules.
     """
 
     min_support: float = 0.002
@@ -80,17 +79,25 @@ class Mining:
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """From rows of ``url`` and ``blocked`` to rules: sorted ``tokens``, their ``support`` and their ``confidence``.
 
-    A rule that only extends another is left out. Null labels are ignored, repeated rows count as often as they
-    occur, and no labels give no rules.
+    Every combination is counted on whole URLs, however far apart its tokens lie. A rule that only extends another is
+    left out. Null labels are ignored, repeated rows count as often as they occur, and no labels give no rules.
     """
-    urls = settle(labelled.where(F.col("blocked").isNotNull()).select(url_tokens().alias("held"), "blocked"))
+    known = labelled.where(F.col("blocked").isNotNull()).select(url_tokens().alias("held"), "blocked")
+    urls = settle(known.withColumn("url_no", F.monotonically_increasing_id()))
     n_urls = urls.count()
     least = max(mining.min_urls, math.ceil(mining.min_support * n_urls))
-    matches = _rule_matches(urls, _minimal(settle(_confident_sets(urls, least, mining))))
-    counts = matches.groupBy("tokens").agg(F.count("*").alias("n"), F.count_if("blocked").alias("hits"))
-    confidence = F.col("hits") / F.col("n")
-    rules = counts.where((F.col("hits") >= least) & (confidence >= mining.min_confidence))
-    return settle(rules.select("tokens", (F.col("hits") / n_urls).alias("support"), confidence.alias("confidence")))
+    confident = F.col("confidence") >= mining.min_confidence
+
+    postings = urls.select("url_no", "blocked", F.explode("held").alias("token"))
+    singles = settle(_supported(postings.withColumn("tokens", F.array("token")), least))
+    # Each token of a longer rule has enough support, but is no rule by itself.
+    usable = singles.where(~confident).select(F.explode("tokens").alias("token"))
+    kept = semi_join(postings.where("blocked"), usable, ["token"], spread_by=["url_no"])
+    baskets = settle(kept.groupBy("url_no").agg(F.sort_array(F.collect_list("token")).alias("held")))
+    longer = _supported(_rule_matches(urls, _candidate_sets(baskets, least, mining)), least)
+
+    rules = singles.unionByName(longer).where(confident)
+    return _minimal(settle(rules.select("tokens", (F.col("hits") / n_urls).alias("support"), "confidence")))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -132,31 +139,45 @@ def _list_matches(urls: DataFrame, listed: DataFrame) -> DataFrame:
     return met.where(F.startswith("url_path", "path")).groupBy("page").agg(F.max("listed").alias("listed"))
 
 
-def _confident_sets(urls: DataFrame, least: int, mining: Mining) -> DataFrame:
-    """The sets of ``tokens`` that FP-growth finds frequent among blocked URLs and rare among the others."""
-    step = mining.transaction_tokens - mining.max_tokens + 1
-    starts = F.sequence(F.lit(1), F.greatest(F.size("held") - mining.max_tokens + 1, F.lit(1)), F.lit(step))
-    tokens = F.slice("held", F.col("start"), mining.transaction_tokens)
-    items = F.when(F.col("blocked"), F.array_append(tokens, _BLOCKED)).otherwise(tokens)
-    transactions = urls.withColumn("start", F.explode(starts)).select(items.alias("items"))
+def _supported(matches: DataFrame, least: int) -> DataFrame:
+    """The sets of ``tokens`` that match ``least`` or more blocked URLs, with those ``hits`` and the ``confidence``."""
+    hits = F.count_if("blocked")
+    counts = matches.groupBy("tokens").agg(hits.alias("hits"), (hits / F.count("*")).alias("confidence"))
+    return counts.where(F.col("hits") >= least)
+
+
+def _candidate_sets(baskets: DataFrame, least: int, mining: Mining) -> DataFrame:
+    """All sets of 2 to ``max_tokens`` sorted ``tokens`` that ``least`` or more baskets hold, and maybe rarer ones.
+
+    Several transactions of one basket can hold the same set, so FP-growth's counts are only upper bounds.
+    """
+    transactions = _transactions(spread(baskets, "url_no"), mining)
     support = min(1.0, (least - 0.5) / max(transactions.count(), 1))
-    n_tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frequent = FPGrowth(minSupport=support, numPartitions=n_tasks).fit(transactions).freqItemsets
+    sized = frequent.where(F.size("items").between(2, mining.max_tokens))
+    return settle(sized.select(F.sort_array("items").alias("tokens")))
 
-    hits = F.max(F.when(F.array_contains("items", _BLOCKED), F.col("freq")))
-    return (
-        frequent.withColumn("tokens", F.sort_array(F.array_remove("items", _BLOCKED)))
-        .where(F.size("tokens").between(1, mining.max_tokens))
-        .groupBy("tokens")
-        .agg((hits / F.max("freq")).alias("confidence"))
-        .where(F.col("confidence") >= mining.min_confidence)
-        .select("tokens")
-    )
+
+def _transactions(baskets: DataFrame, mining: Mining) -> DataFrame:
+    """Arrays of ``items`` such that any ``max_tokens`` tokens ``held`` by a basket meet in at least one.
+
+    A short basket is one transaction. A long one is cut into blocks and gives every union of ``max_tokens`` of them.
+    """
+    size, most = F.size("held"), mining.transaction_tokens
+    width = F.when(size <= most, most).otherwise(most // mining.max_tokens)
+    n_blocks = F.greatest(F.ceil(size / width).cast("int"), F.lit(mining.max_tokens))
+    unions = baskets.select("held", F.lit(0).alias("block"), F.array().cast("array<string>").alias("items"))
+    for still_to_pick in reversed(range(mining.max_tokens)):
+        unions = unions.withColumn("block", F.explode(F.sequence(F.col("block") + 1, n_blocks - still_to_pick)))
+        unions = unions.withColumn("items", F.concat("items", F.slice("held", (F.col("block") - 1) * width + 1, width)))
+    return unions.select("items")
 
 
 def _minimal(rules: DataFrame) -> DataFrame:
     """Drop the rules that contain a shorter one."""
-    extended = _rule_matches(rules.toDF("held"), rules).where(F.size("held") > F.size("tokens"))
+    sets = rules.select("tokens")
+    extended = _rule_matches(sets.toDF("held"), sets).where(F.size("held") > F.size("tokens"))
     return settle(rules.join(extended.select(F.col("held").alias("tokens")), "tokens", "left_anti"))
 
 

@@ -3,8 +3,9 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
+import pytest
 from pyspark.sql import functions as F
 
 from heatwise.llm import queries
@@ -56,6 +57,53 @@ def test_a_frequent_url_of_many_tokens_is_mined_to_its_end(spark):
     assert rules.collect() == [(["path:casino"], 1 / 3, 1.0)]
 
 
+def test_a_rule_joins_the_host_to_the_end_of_a_long_path(spark):
+    # The URLs are made up for the test.
+    urls = [f"https://{host}.test/a/b/c/d/e/f/g/h/i/{end}" for host, end in product(["bets", "news"], ["play", "read"])]
+    rows = [{"page_id": number, "url": url, "blocked": url == urls[0]} for number, url in enumerate(urls * 5)]
+    pages = small_table(spark, rows, "page_id bigint, url string, blocked boolean")
+    rules = mine_rules(pages)
+    assert rules.collect() == [(["host:bets", "path:play"], 0.25, 1.0)]
+    judged = judge_urls(pages, rule_list(spark, []), rules)
+    assert [row.url for row in judged.collect() if row.verdict == "block"] == urls[:1] * 5
+
+
+def test_a_pair_that_allowed_urls_hold_far_apart_hides_no_longer_rule(spark):
+    # The URLs are made up for the test.
+    paths = ["free/win/now", "free/a/b/c/d/e/f/g/h/i/j/k/win", "free/now", "win/now"]
+    rows = [{"url": f"https://x.test/{path}", "blocked": path == paths[0]} for path in paths] * 5
+    rules = mine_rules(small_table(spark, rows, "url string, blocked boolean"))
+    assert rules.collect() == [(["path:free", "path:now", "path:win"], 0.25, 1.0)]
+
+
+@pytest.mark.parametrize(
+    "mining, broadcast_rows",
+    [(Mining(), 500_000), (Mining(min_urls=6, min_confidence=0.8, max_tokens=2, transaction_tokens=5), -1)],
+)
+def test_the_rules_of_long_urls_are_those_of_a_full_search(spark, configure, mining, broadcast_rows):
+    configure(BROADCAST_ROWS_SETTING, broadcast_rows)
+    chance, rows, seen, hits = random.Random(9), [], Counter(), Counter()
+    # The URLs are made up for the test. The words that decide the label lie at least 12 places apart.
+    for _ in range(200):
+        host, page, key = map(chance.choice, [["bets", "news"], ["play", "read"], ["free", "win", "help"]])
+        slug, keys = (chance.sample("abcdefghijklmnop", chance.randint(11, 14)) for _ in range(2))
+        blocked = host == "bets" and (key == "win" or key == "free" and page == "play")
+        path, query = [*slug, page], [*keys, key]
+        rows.append({"url": f"https://{host}.test/{'/'.join(path)}?{'&'.join(query)}", "blocked": blocked})
+        parts = {"host": [host, "test"], "path": path, "query": query}
+        tokens = sorted(f"{part}:{word}" for part, words in parts.items() for word in words)
+        subsets = [subset for size in range(mining.max_tokens) for subset in combinations(tokens, size + 1)]
+        seen.update(subsets)
+        hits.update(subsets * blocked)
+    good = {subset for subset, n in hits.items() if n >= mining.min_urls and n / seen[subset] >= mining.min_confidence}
+    minimal = {rule for rule in good if all(good.isdisjoint(combinations(rule, n)) for n in range(1, len(rule)))}
+
+    rules = mine_rules(small_table(spark, rows, "url string, blocked boolean"), mining)
+    assert sorted(rules.collect()) == sorted(([*rule], hits[rule] / 200, hits[rule] / seen[rule]) for rule in minimal)
+    planted = [("host:bets", "query:win"), ("host:bets", "path:play", "query:free")]
+    assert {rule for rule in planted if len(rule) <= mining.max_tokens} <= minimal
+
+
 def test_verdicts_of_awkward_urls(spark, configure):
     configure(BROADCAST_ROWS_SETTING, -1)
     urls = [
