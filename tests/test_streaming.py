@@ -12,6 +12,8 @@ from heatwise.config import FEATURES
 from heatwise.modeling.registry import ModelNotFoundError, ModelStore
 from heatwise.modeling.regressor import score
 from heatwise.operators.features import running_features
+from heatwise.operators.known_history import Digests
+from heatwise.operators.series import BLOCK_ROWS_SETTING
 from heatwise.plans.serving import answer_requests
 from heatwise.queries.features import RUNNING_FEATURES_SQL
 from heatwise.queries.ingestion import INGEST_CSV_FILES_SQL
@@ -214,6 +216,38 @@ def test_the_service_answers_from_what_had_been_received(spark, tmp_path, month_
     assert not expected and column(job.quarantine.read(), "row_id", "row_id") == [999]
 
 
+def test_a_crowded_hour_is_not_merged_again_for_each_request(spark, tmp_path, month_models, configure, monkeypatch):
+    chance, stored, raw, known = random.Random(3), [], [], []
+    for number in range(600):
+        label = chance.choice([None, None, 1600.0 + number])
+        row = reading(number, int(number % 9 > 0), at(chance.randrange(900)), chance.randrange(1, 99) / 8, label)
+        if number % 2:
+            row["received_at"] = at(chance.randrange(900))
+            cells = {name: str(row[name]) for name in ("heatid", "datetime", "gas1")}
+            raw.append(row | cells | {"row_id": number, "end_t": str(label or "")})
+        else:
+            stored.append(row)
+        known.append(row)
+    known.sort(key=lambda row: (row["datetime"], "received_at" in row, row["id"]))
+
+    asked, expected = [], {}
+    for request_id in range(400):
+        cutoff, received = at(chance.randrange(-5, 1000)), at(chance.randrange(100, 1000))
+        asked.append(request(request_id, asking_about(cutoff)) | {"received_at": received})
+        seen = [row for row in known if row["datetime"] <= cutoff and row.get("received_at", received) <= received]
+        expected[request_id] = inputs_by_hand(seen)
+
+    merge, sizes = Digests.merge, []
+    monkeypatch.setattr(Digests, "merge", lambda self, rows, by: sizes.append(rows.count()) or merge(self, rows, by))
+    configure(BLOCK_ROWS_SETTING, 10)
+    job = LiveService(spark, tmp_path, table(spark, "measurements", stored), month_models)
+    job.write_batch(arrivals(table(spark, "raw_readings", raw), table(spark, "prediction_requests", asked)), "all")
+    for answer in job.read().collect():
+        found = [answer[name] for name in ("outcome", "n_readings", *FEATURES.names)]
+        assert found == pytest.approx(expected.pop(answer.request_id))
+    assert not expected and max(sizes) < 20 * len(asked)
+
+
 def test_live_jobs_refuse_to_start_without_a_model(spark, tmp_path, awkward_readings):
     empty = ModelStore(spark, f"{tmp_path}/model")
     with pytest.raises(ModelNotFoundError):
