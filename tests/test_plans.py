@@ -9,6 +9,7 @@ from heatwise.operators.evaluation import heat_actuals
 from heatwise.operators.features import training_table
 from heatwise.queries import audit, features, heats, outcomes, profiling, repair, selection
 from heatwise.sources.readers import read_readings
+from heatwise.streaming.features import LiveFeatures
 
 
 @pytest.fixture
@@ -62,3 +63,17 @@ def test_no_window_over_readings_spans_a_whole_long_series(spark, awkward_dir, a
 
 def test_the_training_table_stays_in_the_jvm_and_joins_on_keys(awkward_readings, as_if_huge, plan):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan(training_table(awkward_readings)))
+
+
+def shuffled_columns(rows, capsys) -> set[str]:
+    rows.explain("formatted")
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    return set(re.findall(r"(\w+)#", ",".join(inputs)))
+
+
+def test_live_feature_rows_are_written_without_another_shuffle(spark, tmp_path, awkward_readings, capsys, monkeypatch):
+    frame, written = type(awkward_readings), []
+    writer = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: written.append(rows) or writer(rows)))
+    LiveFeatures(spark, tmp_path).write_batch(awkward_readings, "all")
+    assert shuffled_columns(written[0], capsys) & {"gas1", "gas1_mean"} == {"gas1"}
