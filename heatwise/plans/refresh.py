@@ -67,7 +67,7 @@ def refresh_training_table(
 
     A new reading changes the whole-heat statistics on all rows of its heat, so stale heats are rewritten whole.
     """
-    table, sensor = Table(readings.sparkSession, path, key=["id"]), features.sensor
+    table, sensor = Table(readings.sparkSession, path, key=["id"], wide=True), features.sensor
 
     def revise(covered: int) -> DataFrame:
         heats = checkpoint(_heat_changes(readings, covered, features))

@@ -7,9 +7,11 @@ import pytest
 from heatwise.operators import series
 from heatwise.operators.evaluation import heat_actuals
 from heatwise.operators.features import training_table
+from heatwise.plans.refresh import refresh_training_table
 from heatwise.queries import audit, features, heats, outcomes, profiling, repair, selection
 from heatwise.sources.readers import read_readings
 from heatwise.streaming.features import LiveFeatures
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -77,3 +79,12 @@ def test_live_feature_rows_are_written_without_another_shuffle(spark, tmp_path,
     monkeypatch.setattr(frame, "write", property(lambda rows: written.append(rows) or writer(rows)))
     LiveFeatures(spark, tmp_path).write_batch(awkward_readings, "all")
     assert shuffled_columns(written[0], capsys) & {"gas1", "gas1_mean"} == {"gas1"}
+
+
+def test_a_refreshed_training_table_is_read_by_shuffling_only_keys(tmp_path, awkward_readings, configure, capsys):
+    [middle] = awkward_readings.approxQuantile("id", [0.5], 0)
+    refresh_training_table(awkward_readings.where(f"id <= {middle}"), tmp_path)
+    refreshed = refresh_training_table(awkward_readings, tmp_path)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert shuffled_columns(refreshed, capsys) & {"id", "gas1_mean"} == {"id"}
+    assert_same_rows(refreshed, training_table(awkward_readings))

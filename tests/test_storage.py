@@ -61,6 +61,14 @@ def test_the_latest_row_of_a_key_wins_before_and_after_compaction(spark, tmp_pat
     assert len(keyed.superseded()) == MERGE_FAN_IN
 
 
+def test_a_wide_table_drops_outdated_rows_wherever_they_lie_in_a_file(spark, tmp_path):
+    keyed, expected = Table(spark, tmp_path, key=["id"], wide=True), {}
+    for step in (1, 2, 7):
+        keyed.append(spark.range(0, 20_000, step, numPartitions=2).withColumn("version", F.lit(step)))
+        expected |= dict.fromkeys(range(0, 20_000, step), step)
+        assert sorted(keyed.read().collect()) == sorted(expected.items())
+
+
 def test_replacing_deletes_nothing(spark, tmp_path):
     numbers = Table(spark, tmp_path)
     numbers.append(spark.range(3))
