@@ -9,6 +9,7 @@ from heatwise.operators.evaluation import heat_actuals
 from heatwise.operators.features import training_table
 from heatwise.plans.refresh import refresh_training_table
 from heatwise.queries import audit, features, heats, outcomes, profiling, repair, selection
+from heatwise.sources import csv
 from heatwise.sources.readers import read_readings
 from heatwise.streaming.features import LiveFeatures
 from tests.compare import assert_same_rows
@@ -88,3 +89,14 @@ def test_a_refreshed_training_table_is_read_by_shuffling_only_keys(tmp_path, awk
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     assert shuffled_columns(refreshed, capsys) & {"id", "gas1_mean"} == {"id"}
     assert_same_rows(refreshed, training_table(awkward_readings))
+
+
+def test_csv_lines_are_not_sorted_to_find_the_headers(spark, tmp_path, configure, plan, monkeypatch):
+    (tmp_path / "a.csv").write_text("gas1,heatid\n" + "9,1\n" * 7)
+    (tmp_path / "b.csv").write_text("heatid,gas1\n" + "1,9\n" * 7)
+    configure("spark.sql.files.minPartitionNum", 1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    plans = []
+    monkeypatch.setattr(csv, "checkpoint", lambda rows: plans.append(plan(rows)) or rows)
+    assert csv.read_csv_lines(spark, str(tmp_path)).select("heatid", "gas1").collect() == [("1", "9")] * 14
+    assert plans and "Sort" not in "".join(plans)
