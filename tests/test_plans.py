@@ -100,3 +100,11 @@ def test_csv_lines_are_not_sorted_to_find_the_headers(spark, tmp_path, configure
     monkeypatch.setattr(csv, "checkpoint", lambda rows: plans.append(plan(rows)) or rows)
     assert csv.read_csv_lines(spark, str(tmp_path)).select("heatid", "gas1").collect() == [("1", "9")] * 14
     assert plans and "Sort" not in "".join(plans)
+
+
+def test_live_features_are_read_by_shuffling_only_keys(spark, tmp_path, awkward_dir, awkward_readings, capsys):
+    job = LiveFeatures(spark, tmp_path)
+    for number in range(3):
+        job.write_batch(awkward_readings.where(f"pmod(id, 3) = {number}"), f"part_{number}")
+    assert shuffled_columns(job.read(), capsys) & {"id", "gas1_mean"} == {"id"}
+    assert_same_rows(job.read(), features.running_features(spark, awkward_dir))
