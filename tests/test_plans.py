@@ -6,7 +6,7 @@ import pytest
 
 from heatwise.operators import series
 from heatwise.operators.evaluation import heat_actuals
-from heatwise.operators.features import training_table
+from heatwise.operators.features import train_serve_skew, training_table
 from heatwise.plans.refresh import refresh_training_table
 from heatwise.queries import audit, features, heats, outcomes, profiling, repair, selection
 from heatwise.sources import csv
@@ -102,6 +102,11 @@ def test_csv_lines_are_not_sorted_to_find_the_headers(spark, tmp_path, configure
     assert plans and "Sort" not in "".join(plans)
 
 
+def test_readings_are_sorted_once_for_training_and_live_inputs(awkward_readings, configure, plan):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert len(re.findall(r"Sort \[.*datetime#", plan(train_serve_skew(awkward_readings)))) == 1
+
+
 def test_live_features_are_read_by_shuffling_only_keys(spark, tmp_path, awkward_dir, awkward_readings, capsys):
     job = LiveFeatures(spark, tmp_path)
     for number in range(3):
