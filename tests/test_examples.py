@@ -1,11 +1,17 @@
 """Training rows are laid out once, hold each input once, and give the same models as plain rows."""
 
+from dataclasses import replace
+
 import pytest
 
+from heatwise.modeling import regressor
+from heatwise.modeling.registry import ModelStore
 from heatwise.modeling.regressor import INPUT_VECTOR, TreeSettings, fit_regressor, place_examples, score, shifted
+from heatwise.modeling.tuning import Search
 from heatwise.operators.features import training_table
 from heatwise.operators.splits import training_rows
-from heatwise.session import materialize
+from heatwise.plans.training import train_model
+from heatwise.session import checkpoint, materialize
 from tests.compare import column
 
 SMALL = TreeSettings(n_trees=2, max_depth=2, subsample=0.8, colsample=0.5)
@@ -22,3 +28,20 @@ def test_laid_out_rows_hold_the_inputs_once_and_score_like_plain_rows(prepared):
     assert placed.columns == ["id", "end_t", INPUT_VECTOR]
     model = shifted(fit_regressor(placed, SMALL), -2.5)
     assert column(score(model, placed), "pred", "id") == column(score(model, rows), "pred", "id")
+
+
+def test_tuning_and_the_refit_share_one_layout(spark, prepared, tmp_path, monkeypatch):
+    layouts = []
+    monkeypatch.setattr(regressor, "checkpoint", lambda rows: layouts.append(rows) or checkpoint(rows))
+    trained = train_model(prepared, ModelStore(spark, tmp_path), Search(("colsample",), SMALL))
+    assert len(layouts) == 1
+    rows = training_rows(prepared)
+    alone = score(fit_regressor(rows, trained.best.settings), rows)
+    assert column(score(trained.model, rows), "pred", "id") == column(alone, "pred", "id")
+    [expected_mse] = alone.selectExpr("avg(pow(pred - end_t, 2))").first()
+    assert trained.report().where("is_best").first().train_mse == pytest.approx(expected_mse)
+
+
+def test_a_few_deep_trees_are_grown_without_a_checkpoint(prepared):
+    model = fit_regressor(training_rows(prepared), replace(SMALL, max_depth=regressor.DEEP_TREES))
+    assert model.stages[regressor.TREES_STAGE].getCheckpointInterval() > SMALL.n_trees
