@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from heatwise.config import FEATURES
 from heatwise.modeling import regressor
 from heatwise.modeling.registry import ModelStore
 from heatwise.modeling.regressor import INPUT_VECTOR, TreeSettings, fit_regressor, place_examples, score, shifted
@@ -45,3 +46,15 @@ def test_tuning_and_the_refit_share_one_layout(spark, prepared, tmp_path, monkey
 def test_a_few_deep_trees_are_grown_without_a_checkpoint(prepared):
     model = fit_regressor(training_rows(prepared), replace(SMALL, max_depth=regressor.DEEP_TREES))
     assert model.stages[regressor.TREES_STAGE].getCheckpointInterval() > SMALL.n_trees
+
+
+def test_large_tasks_are_checkpointed_less_often_and_give_the_same_estimates(spark, monkeypatch):
+    settings = replace(SMALL, n_trees=regressor.FEW_TREES + 1, max_depth=regressor.DEEP_TREES, n_tasks=1)
+    inputs = [f"double(id % 3) AS {name}" for name in FEATURES.names]
+    rows = spark.range(80_000).selectExpr("id", "1670D + id % 6 AS end_t", *inputs)
+    placed = place_examples(rows, rows.count(), settings, keep=["end_t"])
+    few = placed.where("id < 100")
+    small, large = fit_regressor(few, settings), fit_regressor(placed, settings)
+    assert [model.stages[regressor.TREES_STAGE].getCheckpointInterval() for model in (small, large)] == [1, 2]
+    monkeypatch.setattr(regressor, "_trees_per_checkpoint", lambda *arguments: 1)
+    assert column(score(large, few), "pred", "id") == column(score(fit_regressor(placed, settings), few), "pred", "id")
